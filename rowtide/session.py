@@ -7,6 +7,7 @@ configuration always wins. `work_root` returns the shared folder named by
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -54,11 +55,18 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def work_root(spark: SparkSession) -> str:
-    """Shared folder for the sinks and checkpoints of job runs."""
+    """Shared folder for the sinks and checkpoints of job runs.
+
+    On a cluster this is spark.checkpoint.dir, which must be set. A local session
+    without one gets a fresh folder of its own, since all its tasks share one machine.
+    """
     directory = checkpoint_dir(spark)
     if not directory:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="rowtide-checkpoints-"))
+        directory = checkpoint_dir(spark)
     return directory.rstrip("/")
 
 

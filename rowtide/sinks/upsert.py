@@ -1,0 +1,149 @@
+"""An upserting Parquet table: the last record per key replaces the whole row.
+
+Parquet has no MERGE, so the table is copy-on-write per key bucket:
+
+    <path>/data/version=<v>/bucket=<b>/part-*.parquet   rows of bucket b as of version v
+    <path>/_manifest/mv=<v>/part-*.json                 (bucket, version, schema) per bucket
+
+Version v rewrites only the buckets its changes touch: each touched bucket's rows are
+the previous rows minus the changed keys, plus the changed rows. The manifest of v
+maps every bucket to the version holding its current rows. A write of version v reads
+only versions below v, so retrying a batch, or repeating it, rewrites the same files
+with the same rows, and readers of the previous manifest are never disturbed.
+
+The table is created on the first upsert, keyed by `key`, with every non-key column
+nullable. At most one row per bucket reaches the driver (the manifest).
+"""
+
+from __future__ import annotations
+
+import json
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from rowtide.operators.latest import last_record_by_key
+
+DEFAULT_BUCKETS = 16
+_MANIFEST_SCHEMA = T.StructType([
+    T.StructField("bucket", T.IntegerType()),
+    T.StructField("version", T.LongType()),
+    T.StructField("schema", T.StringType()),
+])
+
+
+def sink_schema(schema: T.StructType, key: str) -> T.StructType:
+    """The target's schema: the key required, every other column nullable."""
+    return T.StructType([T.StructField(f.name, f.dataType, f.name != key) for f in schema.fields])
+
+
+def sink_key_mapping(df: DataFrame, key: str, pk_name: str) -> DataFrame:
+    """Rename the record key to the target's primary-key column."""
+    return df.withColumnRenamed(key, pk_name)
+
+
+class UpsertTable:
+    """A keyed Parquet table written by versioned upserts."""
+
+    def __init__(self, spark: SparkSession, path: str, key: str, buckets: int = DEFAULT_BUCKETS):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.key = key
+        self.buckets = buckets
+
+    # -- manifest ----------------------------------------------------------------
+
+    def _newest(self, below: int | None) -> tuple[int | None, list]:
+        """(version, rows) of the newest manifest, optionally only versions below `below`."""
+        root = f"{self.path}/_manifest"
+        with_version = T.StructType(_MANIFEST_SCHEMA.fields + [T.StructField("mv", T.LongType())])
+        try:
+            table = self.spark.read.schema(with_version).json(root)
+            if below is not None:
+                table = table.where(F.col("mv") < F.lit(below))
+            newest = table.agg(F.max("mv").alias("mv")).first()["mv"]
+        except Exception as error:  # a missing folder means the table does not exist yet
+            if "PATH_NOT_FOUND" in str(error) or "does not exist" in str(error):
+                return None, []
+            raise
+        if newest is None:
+            return None, []
+        rows = self.spark.read.schema(_MANIFEST_SCHEMA).json(f"{root}/mv={newest}").collect()
+        return newest, rows
+
+    def exists(self) -> bool:
+        return self._newest(None)[0] is not None
+
+    def schema(self) -> T.StructType | None:
+        _, rows = self._newest(None)
+        return T.StructType.fromJson(json.loads(rows[0]["schema"])) if rows else None
+
+    # -- reads -------------------------------------------------------------------
+
+    def _paths(self, rows) -> list[str]:
+        return [f"{self.path}/data/version={r['version']}/bucket={r['bucket']}" for r in rows]
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """Current rows (or those as of `version`), one per key."""
+        newest, rows = self._newest(None if version is None else version + 1)
+        if not rows:
+            raise FileNotFoundError(f"no upsert table at {self.path}")
+        schema = T.StructType.fromJson(json.loads(rows[0]["schema"]))
+        live = [r for r in rows if r["version"] is not None and r["version"] >= 0]
+        if not live:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*self._paths(live))
+
+    # -- writes ------------------------------------------------------------------
+
+    def upsert(self, changes: DataFrame, version: int, order: list[str] | None = None) -> None:
+        """Apply `changes` as version `version`.
+
+        With `order`, the last change per key in that order wins; without it the
+        changes must hold one row per key.
+        """
+        columns = [c for c in changes.columns if c not in (order or [])]
+        if order:
+            changes = last_record_by_key(changes, self.key,
+                                         [c for c in columns if c != self.key], order)
+        changes = changes.select(*columns)
+        schema = sink_schema(changes.schema, self.key)
+        bucket = F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)).cast("int")
+        changes = changes.withColumn("bucket", bucket).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            self._write_version(changes, schema, bucket, version)
+        finally:
+            changes.unpersist()
+
+    def _write_version(self, changes: DataFrame, schema: T.StructType, bucket, version: int) -> None:
+        _, previous = self._newest(version)
+        mapping = {r["bucket"]: r["version"] for r in previous}
+        touched = sorted(r["bucket"] for r in changes.select("bucket").distinct().collect())
+        carried = [r for r in previous if r["bucket"] in touched and r["version"] >= 0]
+        if carried:
+            old = (self.spark.read.schema(schema).parquet(*self._paths(carried))
+                   .withColumn("bucket", bucket))
+            kept = old.join(changes.select(self.key), self.key, "left_anti")
+            merged = kept.unionByName(changes)
+        else:
+            merged = changes
+        if touched:
+            (merged.repartition("bucket").write.mode("overwrite")
+             .option("partitionOverwriteMode", "static").partitionBy("bucket")
+             .parquet(f"{self.path}/data/version={version}"))
+        for b in touched:
+            mapping[b] = version
+        schema_json = json.dumps(schema.jsonValue())
+        manifest = [(b, mapping.get(b, -1), schema_json) for b in range(self.buckets)]
+        (self.spark.createDataFrame(manifest, _MANIFEST_SCHEMA).coalesce(1)
+         .write.mode("overwrite").json(f"{self.path}/_manifest/mv={version}"))
+
+
+def upsert_sink(spark: SparkSession, changes: DataFrame, target: str, key: str, version: int,
+                order: list[str] | None = None, buckets: int = DEFAULT_BUCKETS) -> UpsertTable:
+    """Upsert `changes` into the table at `target`, creating it if missing."""
+    table = UpsertTable(spark, target, key, buckets)
+    table.upsert(changes, version, order)
+    return table
