@@ -3,7 +3,7 @@
 Parquet has no MERGE, so the table is copy-on-write per key bucket:
 
     <path>/data/version=<v>/bucket=<b>/part-*.parquet   rows of bucket b as of version v
-    <path>/_manifest/mv=<v>/part-*.json                 (bucket, version, schema) per bucket
+    <path>/_manifest/mv=<v>.json                        schema, and the version of each bucket
 
 Version v rewrites only the buckets its changes touch: each touched bucket's rows are
 the previous rows minus the changed keys, plus the changed rows. The manifest of v
@@ -12,7 +12,8 @@ only versions below v, so retrying a batch, or repeating it, rewrites the same f
 with the same rows, and readers of the previous manifest are never disturbed.
 
 The table is created on the first upsert, keyed by `key`, with every non-key column
-nullable. At most one row per bucket reaches the driver (the manifest).
+nullable. Manifests are small files read and written through the Hadoop FileSystem
+API; at most one entry per bucket reaches the driver.
 """
 
 from __future__ import annotations
@@ -27,11 +28,6 @@ from pyspark.sql import types as T
 from rowtide.operators.latest import last_record_by_key
 
 DEFAULT_BUCKETS = 16
-_MANIFEST_SCHEMA = T.StructType([
-    T.StructField("bucket", T.IntegerType()),
-    T.StructField("version", T.LongType()),
-    T.StructField("schema", T.StringType()),
-])
 
 
 def sink_schema(schema: T.StructType, key: str) -> T.StructType:
@@ -55,26 +51,56 @@ class UpsertTable:
 
     # -- manifest ----------------------------------------------------------------
 
+    def _filesystem(self):
+        jvm = self.spark.sparkContext._jvm
+        root = jvm.org.apache.hadoop.fs.Path(f"{self.path}/_manifest")
+        return jvm, root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), root
+
+    def _versions(self) -> list[int]:
+        """Committed manifest versions, listed without running a Spark job."""
+        _, fs, root = self._filesystem()
+        if not fs.exists(root):
+            return []
+        names = [status.getPath().getName() for status in fs.listStatus(root)]
+        return sorted(int(n[3:-5]) for n in names if n.startswith("mv=") and n.endswith(".json"))
+
     def _newest(self, below: int | None) -> tuple[int | None, list]:
         """(version, rows) of the newest manifest, optionally only versions below `below`."""
-        root = f"{self.path}/_manifest"
-        with_version = T.StructType(_MANIFEST_SCHEMA.fields + [T.StructField("mv", T.LongType())])
-        try:
-            table = self.spark.read.schema(with_version).json(root)
-            if below is not None:
-                table = table.where(F.col("mv") < F.lit(below))
-            newest = table.agg(F.max("mv").alias("mv")).first()["mv"]
-        except Exception as error:  # a missing folder means the table does not exist yet
-            if "PATH_NOT_FOUND" in str(error) or "does not exist" in str(error):
-                return None, []
-            raise
-        if newest is None:
+        found = [v for v in self._versions() if below is None or v < below]
+        if not found:
             return None, []
-        rows = self.spark.read.schema(_MANIFEST_SCHEMA).json(f"{root}/mv={newest}").collect()
+        newest = found[-1]
+        jvm, fs, root = self._filesystem()
+        stream = fs.open(jvm.org.apache.hadoop.fs.Path(root, f"mv={newest}.json"))
+        try:
+            text = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+        manifest = json.loads(text)
+        rows = [{"bucket": int(b), "version": v, "schema": manifest["schema"]}
+                for b, v in manifest["buckets"].items()]
         return newest, rows
 
-    def exists(self) -> bool:
-        return self._newest(None)[0] is not None
+    def _commit_manifest(self, version: int, mapping: dict[int, int], schema_json: str) -> None:
+        """Write the manifest of `version`; it becomes visible by a single rename."""
+        jvm, fs, root = self._filesystem()
+        fs.mkdirs(root)
+        final = jvm.org.apache.hadoop.fs.Path(root, f"mv={version}.json")
+        staged = jvm.org.apache.hadoop.fs.Path(root, f".mv={version}.json.tmp")
+        body = json.dumps({"schema": schema_json,
+                           "buckets": {str(b): mapping.get(b, -1) for b in range(self.buckets)}})
+        out = fs.create(staged, True)
+        try:
+            out.write(bytearray(body.encode("utf-8")))
+        finally:
+            out.close()
+        if fs.exists(final):
+            fs.delete(final, False)
+        fs.rename(staged, final)
+
+    def exists(self, below: int | None = None) -> bool:
+        """Whether any version (below `below`, if given) has been written."""
+        return self._newest(below)[0] is not None
 
     def schema(self) -> T.StructType | None:
         _, rows = self._newest(None)
@@ -85,9 +111,12 @@ class UpsertTable:
     def _paths(self, rows) -> list[str]:
         return [f"{self.path}/data/version={r['version']}/bucket={r['bucket']}" for r in rows]
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """Current rows (or those as of `version`), one per key."""
-        newest, rows = self._newest(None if version is None else version + 1)
+    def _bucket(self):
+        return F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)).cast("int")
+
+    def read(self, below: int | None = None) -> DataFrame:
+        """Current rows, one per key; with `below`, as of the newest version below it."""
+        _, rows = self._newest(below)
         if not rows:
             raise FileNotFoundError(f"no upsert table at {self.path}")
         schema = T.StructType.fromJson(json.loads(rows[0]["schema"]))
@@ -96,13 +125,32 @@ class UpsertTable:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*self._paths(live))
 
+    def read_keys(self, keys: DataFrame, below: int | None = None,
+                  schema: T.StructType | None = None) -> DataFrame:
+        """Rows of the keys in `keys` (a one-column DataFrame named like the key).
+
+        Only the buckets those keys hash to are read. A missing table, or one without
+        those buckets, yields no rows of `schema`.
+        """
+        _, rows = self._newest(below)
+        if not rows:
+            return self.spark.createDataFrame([], schema if schema is not None else T.StructType([]))
+        stored = T.StructType.fromJson(json.loads(rows[0]["schema"]))
+        wanted = {r["b"] for r in keys.select(self._bucket().alias("b")).distinct().collect()}
+        live = [r for r in rows if r["bucket"] in wanted and r["version"] >= 0]
+        if not live:
+            return self.spark.createDataFrame([], stored)
+        found = self.spark.read.schema(stored).parquet(*self._paths(live))
+        return found.join(keys.select(self.key).distinct(), self.key, "left_semi")
+
     # -- writes ------------------------------------------------------------------
 
-    def upsert(self, changes: DataFrame, version: int, order: list[str] | None = None) -> None:
-        """Apply `changes` as version `version`.
+    def upsert(self, changes: DataFrame, version: int, order: list[str] | None = None,
+               deletes: DataFrame | None = None) -> None:
+        """Apply `changes` (and remove the keys in `deletes`) as version `version`.
 
         With `order`, the last change per key in that order wins; without it the
-        changes must hold one row per key.
+        changes must hold one row per key. Only versions below `version` are read.
         """
         columns = [c for c in changes.columns if c not in (order or [])]
         if order:
@@ -110,35 +158,42 @@ class UpsertTable:
                                          [c for c in columns if c != self.key], order)
         changes = changes.select(*columns)
         schema = sink_schema(changes.schema, self.key)
-        bucket = F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)).cast("int")
-        changes = changes.withColumn("bucket", bucket).persist(StorageLevel.MEMORY_AND_DISK)
+        changes = changes.withColumn("bucket", self._bucket()).persist(StorageLevel.MEMORY_AND_DISK)
+        removed = None
+        if deletes is not None:
+            removed = (deletes.select(self.key).distinct().withColumn("bucket", self._bucket())
+                       .persist(StorageLevel.MEMORY_AND_DISK))
         try:
-            self._write_version(changes, schema, bucket, version)
+            self._write_version(changes, removed, schema, version)
         finally:
             changes.unpersist()
+            if removed is not None:
+                removed.unpersist()
 
-    def _write_version(self, changes: DataFrame, schema: T.StructType, bucket, version: int) -> None:
+    def _write_version(self, changes: DataFrame, removed: DataFrame | None,
+                       schema: T.StructType, version: int) -> None:
         _, previous = self._newest(version)
         mapping = {r["bucket"]: r["version"] for r in previous}
-        touched = sorted(r["bucket"] for r in changes.select("bucket").distinct().collect())
+        touched_rows = changes.select("bucket")
+        if removed is not None:
+            touched_rows = touched_rows.unionByName(removed.select("bucket"))
+        touched = sorted(r["bucket"] for r in touched_rows.distinct().collect())
         carried = [r for r in previous if r["bucket"] in touched and r["version"] >= 0]
+        merged = changes
         if carried:
             old = (self.spark.read.schema(schema).parquet(*self._paths(carried))
-                   .withColumn("bucket", bucket))
-            kept = old.join(changes.select(self.key), self.key, "left_anti")
-            merged = kept.unionByName(changes)
-        else:
-            merged = changes
+                   .withColumn("bucket", self._bucket()))
+            replaced = changes.select(self.key)
+            if removed is not None:
+                replaced = replaced.unionByName(removed.select(self.key))
+            merged = old.join(replaced, self.key, "left_anti").unionByName(changes)
         if touched:
             (merged.repartition("bucket").write.mode("overwrite")
              .option("partitionOverwriteMode", "static").partitionBy("bucket")
              .parquet(f"{self.path}/data/version={version}"))
         for b in touched:
             mapping[b] = version
-        schema_json = json.dumps(schema.jsonValue())
-        manifest = [(b, mapping.get(b, -1), schema_json) for b in range(self.buckets)]
-        (self.spark.createDataFrame(manifest, _MANIFEST_SCHEMA).coalesce(1)
-         .write.mode("overwrite").json(f"{self.path}/_manifest/mv={version}"))
+        self._commit_manifest(version, mapping, json.dumps(schema.jsonValue()))
 
 
 def upsert_sink(spark: SparkSession, changes: DataFrame, target: str, key: str, version: int,

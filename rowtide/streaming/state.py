@@ -1,0 +1,290 @@
+"""State kept between micro-batches by the continuous jobs.
+
+Every piece of state is an `UpsertTable` written at the micro-batch's version
+(`batch_id + 1`; the snapshot load is version 0) and read only below it, so a retried
+micro-batch recomputes from the same state and rewrites the same files. Arrival order
+does not matter: every merge below is placed by `seq`, so a late record lands where its
+position says and repeated deliveries have already been dropped by the stream.
+
+* `DimensionState`: per key, each column's last non-NULL value with the position that
+  set it, and the key's first position. Merging is a max-by-position per column.
+* `RollupState`: totals per dimension key plus the order records still waiting for
+  their key to become known. A late dimension record can move the key's first position
+  earlier, which makes waiting records count.
+* `OrderState`: each order's last record, and journals of dimension records for as-of
+  lookups. Records of a dimension that arrive behind later orders re-enrich only the
+  orders they precede.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from rowtide import schemas
+from rowtide.operators.asof import asof_lookup
+from rowtide.operators.latest import last_record_by_key
+from rowtide.plans.orders import ENRICHED_ORDER_COLUMNS, ORDER_FACT_COLUMNS
+from rowtide.plans.sales import Rollup
+from rowtide.sinks.logs import append_batch, read_log
+from rowtide.sinks.upsert import DEFAULT_BUCKETS, UpsertTable
+
+
+def _seq_col(column: str) -> str:
+    return f"_seq_{column}"
+
+
+class DimensionState:
+    """Latest non-NULL values per key of one dimension entity, placed by position."""
+
+    def __init__(self, spark: SparkSession, root: str, entity: schemas.Entity,
+                 buckets: int = DEFAULT_BUCKETS):
+        self.entity = entity
+        self.table = UpsertTable(spark, f"{root}/dims_{entity.name}", entity.key, buckets)
+
+    def _as_state(self, states: DataFrame) -> DataFrame:
+        e = self.entity
+        return states.where(F.col(e.key).isNotNull()).select(
+            e.key, *e.value_columns,
+            *[F.when(F.col(c).isNotNull(), F.col("seq")).alias(_seq_col(c)) for c in e.value_columns],
+            F.col("seq").alias("_first_seq"))
+
+    def _fold(self, rows: DataFrame) -> DataFrame:
+        e = self.entity
+        aggs = []
+        for c in e.value_columns:
+            aggs.append(F.max_by(c, _seq_col(c)).alias(c))
+            aggs.append(F.max(_seq_col(c)).alias(_seq_col(c)))
+        aggs.append(F.min("_first_seq").alias("_first_seq"))
+        return rows.groupBy(e.key).agg(*aggs)
+
+    def merge(self, states: DataFrame, version: int) -> DataFrame:
+        """Fold row states into the state; returns the changed keys' new rows.
+
+        The result has `_prev_first_seq`: the key's first position before this merge
+        (NULL for a key seen for the first time).
+        """
+        e = self.entity
+        batch = self._fold(self._as_state(states))
+        keys = batch.select(e.key)
+        old = self.table.read_keys(keys, below=version, schema=batch.schema)
+        merged = self._fold(old.unionByName(batch))
+        self.table.upsert(merged, version)
+        return merged.join(old.select(e.key, F.col("_first_seq").alias("_prev_first_seq")),
+                           e.key, "left")
+
+    def rows_for(self, keys: DataFrame, version: int) -> DataFrame:
+        """State rows of the given keys as of `version` (inclusive)."""
+        return self.table.read_keys(keys, below=version + 1)
+
+    def current(self, below: int | None = None) -> DataFrame:
+        return self.table.read(below).select(*self.entity.columns)
+
+
+class RollupState:
+    """Report rows per dimension key over counted order records, and the waiting records.
+
+    The report table holds, per key with counted records, the totals, the record count
+    and the key's current names. Order records whose key was unknown at their position
+    wait in the pending table (keyed by seq) until a dimension record placed before them
+    arrives.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, rollup: Rollup, dims: DimensionState,
+                 buckets: int = DEFAULT_BUCKETS):
+        self.spark = spark
+        self.rollup = rollup
+        self.dims = dims
+        self.pending = UpsertTable(spark, f"{root}/pending_{rollup.stage}", "seq", buckets)
+        self.report = UpsertTable(spark, f"{root}/report_{rollup.stage}", rollup.out_key, buckets)
+
+    def _facts(self, orders: DataFrame) -> DataFrame:
+        r = self.rollup
+        return orders.select("seq", F.col(r.fact_key).alias("id"),
+                             *[F.col(c).cast("long").alias(o) for o, c in r.measures.items()])
+
+    def apply(self, orders: DataFrame, dim_changes: DataFrame, version: int) -> DataFrame:
+        """Count new order records and revived waiting ones; returns changed report rows."""
+        r = self.rollup
+        key = r.dimension.key
+        measures = list(r.measures.keys())
+        batch_facts = self._facts(orders)
+        fact_schema = batch_facts.schema
+        lowered = dim_changes.where(F.col("_prev_first_seq").isNull()
+                                    | (F.col("_first_seq") < F.col("_prev_first_seq"))) \
+            .select(F.col(key).alias("id"))
+        if self.pending.exists(below=version):
+            waiting = (self.pending.read(below=version).select(*fact_schema.names)
+                       .join(lowered, "id", "left_semi"))
+        else:
+            waiting = self.spark.createDataFrame([], fact_schema)
+        candidates = batch_facts.unionByName(waiting).where(F.col("id").isNotNull())
+        keys = (candidates.select("id").unionByName(dim_changes.select(F.col(key).alias("id")))
+                .distinct().persist())
+        judged = None
+        try:
+            dim_rows = self.dims.rows_for(keys.select(F.col("id").alias(key)), version) \
+                .select(F.col(key).alias("id"), "_first_seq", *r.names)
+            judged = candidates.join(dim_rows.select("id", "_first_seq"), "id", "left").withColumn(
+                "_counts", F.coalesce(F.col("seq") >= F.col("_first_seq"), F.lit(False))).persist()
+            counted = judged.where("_counts")
+            sums = counted.groupBy("id").agg(*[F.sum(m).alias(m) for m in measures],
+                                             F.count(F.lit(1)).alias("_n"))
+            report_schema = ["id", *measures, "_n"]
+            old = self.report.read_keys(keys.select(F.col("id").alias(r.out_key)), below=version)
+            old_totals = (old.select(F.col(r.out_key).alias("id"), *measures, "_n")
+                          if old.columns else self.spark.createDataFrame([], sums.schema))
+            totals = (old_totals.select(*report_schema).unionByName(sums.select(*report_schema))
+                      .groupBy("id").agg(*[F.sum(m).alias(m) for m in measures],
+                                         F.sum("_n").alias("_n")))
+            rows = (totals.join(dim_rows.select("id", *r.names), "id", "left")
+                    .select(F.col("id").alias(r.out_key), *r.names, *measures, "_n"))
+            self.report.upsert(rows, version)
+
+            still_waiting = judged.where(~F.col("_counts")).join(
+                waiting.select("seq"), "seq", "left_anti").select(*fact_schema.names)
+            newly_waiting = still_waiting.unionByName(
+                self._facts(orders.where(F.col(r.fact_key).isNull())))
+            revived = counted.join(waiting.select("seq"), "seq", "left_semi").select("seq")
+            self.pending.upsert(newly_waiting, version, deletes=revived)
+            return rows.drop("_n")
+        finally:
+            keys.unpersist()
+            if judged is not None:
+                judged.unpersist()
+
+    def current(self, below: int | None = None) -> DataFrame:
+        """The report table: one row per key with counted records."""
+        r = self.rollup
+        return self.report.read(below).select(r.out_key, *r.names, *r.measures.keys())
+
+    def waiting(self, below: int | None = None) -> DataFrame:
+        """Order records whose key had no dimension record before them (so far)."""
+        return self.pending.read(below)
+
+
+class OrderState:
+    """Each order's last record, plus dimension journals for as-of enrichment."""
+
+    def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS):
+        self.spark = spark
+        self.root = root
+        self.last = UpsertTable(spark, f"{root}/orders_last", "order_number", buckets)
+        self.meta = UpsertTable(spark, f"{root}/meta", "name", 1)
+        self.target = UpsertTable(spark, f"{root}/enriched_orders", "order_number", buckets)
+
+    def journal_path(self, entity: schemas.Entity) -> str:
+        return f"{self.root}/journal_{entity.name}"
+
+    def journal(self, entity: schemas.Entity, batch_id: int) -> DataFrame:
+        """All states of `entity` journaled up to and including `batch_id`."""
+        log = read_log(self.spark, self.journal_path(entity))
+        return log.where(F.col("batch") <= F.lit(batch_id)).drop("batch")
+
+    def record(self, entity: schemas.Entity, states: DataFrame, batch_id: int) -> None:
+        append_batch(states, self.journal_path(entity), batch_id)
+
+    def high_water(self, version: int) -> int | None:
+        """The highest position processed before `version`."""
+        if not self.meta.exists():
+            return None
+        rows = self.meta.read(below=version).where(F.col("name") == "seq").collect()
+        return rows[0]["value"] if rows else None
+
+    def advance_high_water(self, frames: list[DataFrame], previous: int | None,
+                           version: int) -> None:
+        """Record the highest position seen so far, including this micro-batch."""
+        positions = frames[0].select("seq")
+        for frame in frames[1:]:
+            positions = positions.unionByName(frame.select("seq"))
+        top = positions.agg(F.max("seq")).first()[0]
+        values = [v for v in (top, previous) if v is not None]
+        if not values:
+            return
+        row = self.spark.createDataFrame([("seq", int(max(values)))], "name string, value long")
+        self.meta.upsert(row, version)
+
+    def enrich(self, facts: DataFrame, batch_id: int) -> DataFrame:
+        products = self.journal(schemas.PRODUCTS, batch_id)
+        customers = self.journal(schemas.CUSTOMERS, batch_id)
+        renamed = facts.withColumnRenamed("product_id", "order_product_id")
+        with_product = asof_lookup(renamed, products.join(
+            renamed.select(F.col("order_product_id").alias("id")).distinct(), "id", "left_semi"),
+            fact_key="order_product_id", dim_key="id",
+            columns={"product_id": "id", "product_name": "name"})
+        return asof_lookup(with_product, customers.join(
+            facts.select(F.col("purchaser").alias("id")).distinct(), "id", "left_semi"),
+            fact_key="purchaser", dim_key="id",
+            columns={"customer_id": "id", "customer_email": "email"})
+
+    def late_dimension_hits(self, facts_source, dims: dict[str, DataFrame],
+                            high_water: int | None) -> DataFrame | None:
+        """Facts at or after a dimension record that arrived behind them, or None.
+
+        Only dimension records below the high-water mark can precede facts already
+        processed; when a micro-batch has none, the stored facts are not read at all.
+        `facts_source` is called to produce the stored facts only when needed.
+        """
+        if high_water is None:
+            return None
+        hits = None
+        for column, states in dims.items():
+            late = (states.where(F.col("seq") < F.lit(high_water))
+                    .groupBy(F.col("id").alias(column)).agg(F.min("seq").alias("_late_seq")))
+            if late.isEmpty():
+                continue
+            found = (facts_source().join(F.broadcast(late), column)
+                     .where(F.col("seq") >= F.col("_late_seq")).drop("_late_seq"))
+            hits = found if hits is None else hits.unionByName(found)
+        return hits
+
+    def apply_orders(self, orders: DataFrame, products: DataFrame, customers: DataFrame,
+                     batch_id: int) -> DataFrame:
+        """Advance the order detail table; returns the changed rows."""
+        version = batch_id + 1
+        self.record(schemas.PRODUCTS, products, batch_id)
+        self.record(schemas.CUSTOMERS, customers, batch_id)
+        high = self.high_water(version)
+
+        facts = orders.select(*ORDER_FACT_COLUMNS).where(F.col("order_number").isNotNull())
+        keys = facts.select("order_number").distinct()
+        old = self.last.read_keys(keys, below=version, schema=facts.schema)
+        newest = last_record_by_key(old.unionByName(facts), "order_number",
+                                    [c for c in ORDER_FACT_COLUMNS if c != "order_number"], ["seq"])
+        changed = newest.join(old.select("order_number", F.col("seq").alias("_old_seq")),
+                              "order_number", "left") \
+            .where(F.col("_old_seq").isNull() | (F.col("seq") != F.col("_old_seq"))) \
+            .select(*ORDER_FACT_COLUMNS)
+        self.last.upsert(changed, version)
+
+        affected = changed
+        if self.last.exists(below=version):
+            hits = self.late_dimension_hits(lambda: self.last.read(below=version),
+                                            {"product_id": products, "purchaser": customers}, high)
+            if hits is not None:
+                affected = affected.unionByName(
+                    hits.join(changed.select("order_number"), "order_number", "left_anti")
+                    .select(*ORDER_FACT_COLUMNS)).distinct()
+        rows = self.enrich(affected, batch_id).select(*ENRICHED_ORDER_COLUMNS)
+        self.target.upsert(rows, version)
+        self.advance_high_water([orders, products, customers], high, version)
+        return rows
+
+    def apply_events(self, orders: DataFrame, products: DataFrame, customers: DataFrame,
+                     batch_id: int, events_path: str) -> None:
+        """Append enriched order records; late dimension records append corrections."""
+        version = batch_id + 1
+        self.record(schemas.PRODUCTS, products, batch_id)
+        self.record(schemas.CUSTOMERS, customers, batch_id)
+        facts = orders.select(*ORDER_FACT_COLUMNS)
+        self.record(schemas.ORDERS, facts, batch_id)
+        high = self.high_water(version)
+        affected = facts
+        if high is not None:
+            hits = self.late_dimension_hits(lambda: self.journal(schemas.ORDERS, batch_id - 1),
+                                            {"product_id": products, "purchaser": customers}, high)
+            if hits is not None:
+                affected = affected.unionByName(hits.select(*ORDER_FACT_COLUMNS)).distinct()
+        rows = self.enrich(affected, batch_id).select("seq", *ENRICHED_ORDER_COLUMNS)
+        append_batch(rows, events_path, batch_id, key="order_number", order="seq")
+        self.advance_high_water([orders, products, customers], high, version)
