@@ -11,8 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide import schemas
-from rowtide.operators.aggregates import number_rows
+from rowtide.operators.quality import (assign_keys, check_columns, check_unique,
+                                       greedy_unique_accept)
 from rowtide.plans.capture import ShopCapture
+from rowtide.session import run_folder
+from rowtide.sinks.logs import append_batch
+from rowtide.sinks.upsert import UpsertTable
 from rowtide.sources.tables import read_change_log, read_customer_import, read_snapshot
 
 TEXT_LIMIT = 255
@@ -24,39 +28,12 @@ def distinct_lines(staged: DataFrame) -> DataFrame:
     return staged.distinct()
 
 
-def check_columns(df: DataFrame, key: str, required: list[str], max_length: int) -> DataFrame:
-    """One row per row and column that is NULL or longer than `max_length` characters."""
-    problems = F.array(*[
-        F.struct(F.lit(c).alias("column_name"),
-                 F.when(F.col(c).isNull(), F.lit("null"))
-                 .when(F.char_length(c) > max_length, F.lit("too_long")).alias("problem"))
-        for c in required])
-    return (df.select(key, F.explode(problems).alias("p"))
-            .where(F.col("p.problem").isNotNull())
-            .select(key, "p.column_name", "p.problem"))
-
-
 def customer_import_column_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged lines that break NOT NULL or the 255-character limit."""
     lines = distinct_lines(read_customer_import(spark, data_dir))
     return check_columns(lines, "line_no", REQUIRED_TEXT, TEXT_LIMIT)
 
 
-def check_unique(rows: DataFrame, columns: list[str], flag: str) -> DataFrame:
-    """Values held by two or more rows, with at least one row where `flag` is true."""
-    frames = []
-    for c in columns:
-        frames.append(rows.where(F.col(c).isNotNull()).select(
-            F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"), flag))
-    values = frames[0]
-    for frame in frames[1:]:
-        values = values.unionByName(frame)
-    return (values.groupBy("column_name", "value")
-            .agg(F.count(F.lit(1)).alias("rows"), F.max(F.col(flag).cast("int")).alias("_any"))
-            .where((F.col("rows") >= 2) & (F.col("_any") == 1))
-            .select("column_name", "value", "rows"))
-
-
 def customer_import_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key and email values that loading the batch would duplicate."""
     lines = distinct_lines(read_customer_import(spark, data_dir)).select(
@@ -66,18 +43,6 @@ def customer_import_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_unique(lines.unionByName(existing), ["id", "email"], "staged")
 
 
-def assign_keys(df: DataFrame, key: str, order: str, floor: DataFrame) -> DataFrame:
-    """Give rows with a NULL `key` consecutive keys above `floor`'s single value `m`.
-
-    Rows without a key are numbered in `order` by a distributed numbering (no global
-    window); the one-row floor is cross-joined, which is a broadcast of one row.
-    """
-    missing = number_rows(df.where(F.col(key).isNull()), [F.col(order).asc()], "_n")
-    assigned = missing.crossJoin(F.broadcast(floor)).select(
-        *[(F.col("m") + F.col("_n")).alias(key) if c == key else F.col(c) for c in df.columns])
-    return df.where(F.col(key).isNotNull()).unionByName(assigned)
-
-
 def customer_import_assign_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged lines with their id as given, or the next free id in line order."""
     lines = distinct_lines(read_customer_import(spark, data_dir)).select("line_no", "id")
@@ -103,6 +68,53 @@ def order_foreign_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return found[0].unionByName(found[1])
 
 
+def bulk_load_plan(staged: DataFrame, existing: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(accepted, rejected) lines of a staged customer batch, as the source would load them.
+
+    Lines are taken once per line_no in line_no order. A line is rejected when a text
+    column is NULL or over 255 characters, when its id or email equals an existing
+    customer's, or when it equals those of an earlier accepted line; comparison is
+    exact. Accepted lines without an id get new ids above every id in the table and
+    the batch, in line order. Text is loaded unchanged.
+    """
+    lines = distinct_lines(staged).select("line_no", "id", *REQUIRED_TEXT)
+    problems = check_columns(lines, "line_no", REQUIRED_TEXT, TEXT_LIMIT) \
+        .groupBy("line_no").agg(F.min(F.concat_ws("_", "problem", "column_name")).alias("reason"))
+    taken_ids = existing.select(F.col("id").alias("_taken_id")).distinct()
+    taken_emails = existing.select(F.col("email").alias("_taken_email")).distinct()
+    checked = (lines.join(problems, "line_no", "left")
+               .join(taken_ids, F.col("id") == F.col("_taken_id"), "left")
+               .join(taken_emails, F.col("email") == F.col("_taken_email"), "left")
+               .select("line_no", "id", *REQUIRED_TEXT,
+                       F.when(F.col("reason").isNotNull(), F.col("reason"))
+                       .when(F.col("_taken_id").isNotNull(), F.lit("existing_id"))
+                       .when(F.col("_taken_email").isNotNull(), F.lit("existing_email"))
+                       .alias("reason")))
+    candidates = checked.where(F.col("reason").isNull())
+    decided = greedy_unique_accept(candidates, "line_no", ["id", "email"])
+    judged = candidates.join(decided, "line_no")
+    accepted = judged.where("accepted").select("line_no", "id", *REQUIRED_TEXT)
+    floor = existing.select("id").unionByName(lines.select("id")).agg(
+        F.coalesce(F.max("id"), F.lit(0)).cast("long").alias("m"))
+    loaded = assign_keys(accepted, "id", "line_no", floor)
+    rejected = (checked.where(F.col("reason").isNotNull()).select("line_no", "reason")
+                .unionByName(judged.where(~F.col("accepted")).select(
+                    "line_no", F.concat(F.lit("duplicate_"), F.col("clash")).alias("reason"))))
+    return loaded, rejected
+
+
+def customer_bulk_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the staged customers into the customers table; returns the accepted lines."""
+    existing = read_snapshot(spark, data_dir, schemas.CUSTOMERS)
+    loaded, rejected = bulk_load_plan(read_customer_import(spark, data_dir), existing)
+    run = run_folder(spark, "customer_bulk_load")
+    customers = UpsertTable(spark, f"{run}/customers", "id")
+    customers.upsert(existing, 0)
+    customers.upsert(loaded.select(*schemas.CUSTOMERS.columns), 1)
+    append_batch(rejected, f"{run}/rejects", 1)
+    return loaded.select("line_no", *schemas.CUSTOMERS.columns)
+
+
 CUSTOMER_IMPORT_COLUMN_CHECK_SQL = """WITH l AS (SELECT DISTINCT * FROM customer_import),
 c AS (SELECT line_no, 'first_name' AS column_name, first_name AS v FROM l
       UNION ALL SELECT line_no, 'last_name', last_name FROM l
