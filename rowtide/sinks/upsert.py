@@ -191,10 +191,20 @@ class UpsertTable:
             (merged.repartition("bucket").write.mode("overwrite")
              .option("partitionOverwriteMode", "static").partitionBy("bucket")
              .parquet(f"{self.path}/data/version={version}"))
+        written = self._written_buckets(version) if touched else set()
         for b in touched:
-            mapping[b] = version
+            # A bucket whose rows were all deleted has no folder: it is now empty.
+            mapping[b] = version if b in written else -1
         self._commit_manifest(version, mapping, json.dumps(schema.jsonValue()))
 
+    def _written_buckets(self, version: int) -> set[int]:
+        jvm, fs, _ = self._filesystem()
+        folder = jvm.org.apache.hadoop.fs.Path(f"{self.path}/data/version={version}")
+        if not fs.exists(folder):
+            return set()
+        names = [status.getPath().getName() for status in fs.listStatus(folder)]
+        return {int(n.split("=", 1)[1]) for n in names if n.startswith("bucket=")}
+
 
 def upsert_sink(spark: SparkSession, changes: DataFrame, target: str, key: str, version: int,
                 order: list[str] | None = None, buckets: int = DEFAULT_BUCKETS) -> UpsertTable:
