@@ -9,7 +9,7 @@ the corrupt-record column marks values that do not fit the schema.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,6 +32,22 @@ def decode_json(value: Column, schema: T.StructType) -> tuple[Column, Column]:
     return parsed, ok
 
 
+def with_decoded(df: DataFrame, value: str, schema: T.StructType, out: str,
+                 ok: str) -> DataFrame:
+    """`df` plus the decoded struct `out` and its decodes flag `ok`, parsed once per row.
+
+    The struct comes out of a one-element explode: the optimizer cannot copy the
+    parser into later filters and projections through it, so filtering on `ok` and
+    reading several fields does not parse the same text again.
+    """
+    parsed = F.from_json(F.col(value), _with_corrupt_field(schema),
+                         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD})
+    exploded = df.select("*", F.explode(F.array(parsed)).alias(out))
+    flag = (F.col(value).isNotNull() & F.col(out).isNotNull()
+            & F.col(out).getField(CORRUPT_FIELD).isNull())
+    return exploded.withColumn(ok, flag)
+
+
 def decoded_columns(parsed: Column, schema: T.StructType) -> list[Column]:
     """The declared fields of a decoded struct as top-level columns."""
     return [parsed.getField(f.name).alias(f.name) for f in schema.fields]

@@ -59,7 +59,7 @@ def order_foreign_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     orders = capture.states(schemas.ORDERS)
     found = []
     for column, parent in (("purchaser", schemas.CUSTOMERS), ("product_id", schemas.PRODUCTS)):
-        parents = capture.states(parent).select(F.col("id").alias(column)).distinct()
+        parents = capture.states(parent, unique=False).select(F.col("id").alias(column)).distinct()
         orphans = (orders.where(F.col(column).isNotNull())
                    .join(parents, column, "left_anti")
                    .select("order_number", "seq", F.lit(column).alias("column_name"),

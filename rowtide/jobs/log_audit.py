@@ -86,16 +86,16 @@ def busiest_keys(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
         .select("source_table", "position", "key", "records")
 
 
-def order_rows(capture: ShopCapture) -> DataFrame:
-    """Snapshot orders and decodable order inserts and updates, each seq once."""
-    return capture.states(schemas.ORDERS)
+def order_rows(capture: ShopCapture, unique: bool = True) -> DataFrame:
+    """Snapshot orders and decodable order inserts and updates (each seq once if unique)."""
+    return capture.states(schemas.ORDERS, unique)
 
 
 def buyers_per_product_approx(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct purchasers per product over all order rows (HyperLogLog++)."""
     orders = order_rows(ShopCapture(read_change_log(spark, data_dir), {
         "orders": spark.read.schema(schemas.SNAPSHOT_ORDERS).parquet(
-            f"{data_dir.rstrip('/')}/shop_orders.parquet")}))
+            f"{data_dir.rstrip('/')}/shop_orders.parquet")}), unique=False)
     return (orders.where(F.col("product_id").isNotNull()).groupBy("product_id")
             .agg(F.approx_count_distinct("purchaser", rsd).cast("double").alias("buyers")))
 
@@ -119,7 +119,8 @@ def ignored_deletes_plan(capture: ShopCapture, layout: ScanLayout | None = None)
             "seq", "source_table", ident.alias("id")))
         same_key.append(rows.where(F.col("op").isin("c", "u")).select(
             "source_table", ident.alias("id"), "seq"))
-    orders = capture.decoded(schemas.ORDERS).where("decodes")
+    orders = dedup_by_seq(capture.decoded(schemas.ORDERS).where("decodes")
+                          .select("seq", "purchaser", "product_id"))
     named = [orders.select(F.lit(schemas.CUSTOMERS.source_table).alias("source_table"),
                            F.col("purchaser").alias("id"), "seq"),
              orders.select(F.lit(schemas.PRODUCTS.source_table).alias("source_table"),
@@ -151,9 +152,8 @@ def ignored_deletes_plan(capture: ShopCapture, layout: ScanLayout | None = None)
 
 def ignored_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Captured deletes that downstream tables ignore, with later uses of the deleted row."""
-    capture = ShopCapture(read_change_log(spark, data_dir), {})
-    layout = ScanLayout.plan(captured(capture.change_log).select("seq"), 0)
-    return ignored_deletes_plan(capture, layout)
+    capture = ShopCapture.with_layout(read_change_log(spark, data_dir), {})
+    return ignored_deletes_plan(capture, capture.layout)
 
 
 LOG_DEDUP_SQL = "SELECT DISTINCT seq, source_table, op, key, after, source_ts, captured_at FROM change_log"

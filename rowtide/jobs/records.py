@@ -11,8 +11,7 @@ from rowtide.functions.dates import date_to_days, days_to_date
 from rowtide.functions.floats import widen_float
 from rowtide.functions.json_codec import decode_json
 from rowtide.jobs.capture_sql import with_capture
-from rowtide.operators.cdc import (cdc_unwrap, dedup_by_seq, key_id, log_scan,
-                                   route_tables, typed_columns)
+from rowtide.operators.cdc import cdc_unwrap, dedup_by_seq, key_id, log_scan, route_tables
 from rowtide.plans.capture import ShopCapture
 from rowtide.plans.rejects import rejects_log as rejects_plan
 from rowtide.session import run_folder
@@ -23,8 +22,7 @@ from rowtide.sources.tables import read_change_log, read_snapshot
 
 def decoded_records(capture: ShopCapture, entity: schemas.Entity) -> DataFrame:
     """Distinct-seq insert and update records of `entity` that decode, typed."""
-    return (capture.decoded(entity).where("decodes")
-            .select("seq", "op", *typed_columns(entity)))
+    return capture.log_states(entity)
 
 
 def decode_customer_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,10 +46,10 @@ def keyed_records(log: DataFrame, entity: schemas.Entity) -> DataFrame:
     Values are NULL for deletes and for `after` text that does not decode.
     """
     parsed, ok = decode_json(F.col("after"), entity.wire_schema)
-    rows = dedup_by_seq(log.where(F.col("source_table") == entity.source_table)
-                        .select("seq", "op", "key", "after"))
+    rows = log.where(F.col("source_table") == entity.source_table)
     values = [F.when(ok, parsed.getField(c)).alias(c) for c in entity.value_columns]
-    return rows.select("seq", "op", key_id(F.col("key"), entity).alias(entity.key), *values)
+    return dedup_by_seq(rows.select("seq", "op", key_id(F.col("key"), entity).alias(entity.key),
+                                    *values))
 
 
 def keyed_product_records(spark: SparkSession, data_dir: str) -> DataFrame:

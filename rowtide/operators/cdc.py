@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rowtide import schemas
 from rowtide.functions.dates import days_to_date
-from rowtide.functions.json_codec import decode_json, json_long_field
+from rowtide.functions.json_codec import json_long_field, with_decoded
 
 
 def dedup_by_seq(records: DataFrame) -> DataFrame:
@@ -53,10 +53,10 @@ def decode_entity(records: DataFrame, entity: schemas.Entity) -> DataFrame:
 
     Returns seq, op, after, the typed columns and `decodes`; dates stay day counts.
     """
-    parsed, ok = decode_json(F.col("after"), entity.wire_schema)
-    return (records.where((F.col("source_table") == entity.source_table)
+    rows = (records.where((F.col("source_table") == entity.source_table)
                           & F.col("op").isin("c", "u"))
-            .select("seq", "op", "after", parsed.alias("_v"), ok.alias("decodes"))
+            .select("seq", "op", "after"))
+    return (with_decoded(rows, "after", entity.wire_schema, "_v", "decodes")
             .select("seq", "op", "after", "decodes",
                     *[F.col("_v").getField(c).alias(c) for c in entity.columns]))
 

@@ -33,6 +33,16 @@ from rowtide.schemas import SNAPSHOT_SEQ
 
 # Rows per log-range bucket: a (key, bucket) group holds at most this many rows.
 DEFAULT_BUCKET_ROWS = 4_000_000
+# Inputs whose files total less than this are scanned without buckets: a whole key's
+# rows then fit one task anyway, and the split would only add stages.
+SPLIT_THRESHOLD_BYTES = 256 * 1024 * 1024
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of a DataFrame (file sizes for a scan); no job runs."""
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(size if isinstance(size, int) else size.toString())
+
 
 _AGGS = ("sum", "last", "min", "max")
 
@@ -56,6 +66,8 @@ class ScanLayout:
 
         Reads only the position column of the log: three numbers reach the driver.
         """
+        if start_rows < 0:
+            start_rows = 0
         stats = log_positions.where(F.col(order) > SNAPSHOT_SEQ).agg(
             F.count(F.lit(1)).alias("n"), F.min(order).alias("lo"), F.max(order).alias("hi")).first()
         n, lo, hi = stats["n"], stats["lo"], stats["hi"]

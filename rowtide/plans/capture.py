@@ -10,6 +10,12 @@ Every data product reads the same input model:
 * at one position, dimension rows (customers, products) come before orders.
 
 `ShopCapture` holds the inputs and hands out each entity's row states in that model.
+
+Records are decoded before they are deduplicated, so the dedup shuffles only the
+typed columns a product needs, never the raw JSON. Consumers whose result cannot
+change when a record repeats (latest values, last records, first positions, the
+dimension side of an as-of lookup) ask for states with `unique=False` and skip the
+dedup shuffle altogether.
 """
 
 from __future__ import annotations
@@ -23,7 +29,8 @@ from rowtide import schemas
 from rowtide.functions.dates import date_to_days, days_to_date
 from rowtide.functions.floats import widen_float
 from rowtide.operators.cdc import captured, decode_entity, dedup_by_seq
-from rowtide.operators.scan import DEFAULT_BUCKET_ROWS, ScanLayout
+from rowtide.operators.scan import (DEFAULT_BUCKET_ROWS, SPLIT_THRESHOLD_BYTES, ScanLayout,
+                                    estimated_bytes)
 from rowtide.sources.tables import read_change_log, read_snapshot
 
 LOG_COLUMNS = ["seq", "source_table", "op", "key", "after"]
@@ -38,16 +45,25 @@ class ShopCapture:
     layout: ScanLayout | None = None
 
     @classmethod
-    def load(cls, spark: SparkSession, data_dir: str,
-             bucket_rows: int = DEFAULT_BUCKET_ROWS) -> "ShopCapture":
+    def load(cls, spark: SparkSession, data_dir: str, bucket_rows: int = DEFAULT_BUCKET_ROWS,
+             split_bytes: int = SPLIT_THRESHOLD_BYTES) -> "ShopCapture":
         change_log = read_change_log(spark, data_dir)
         snapshots = {e.name: read_snapshot(spark, data_dir, e) for e in schemas.ENTITIES}
-        return cls.with_layout(change_log, snapshots, bucket_rows)
+        return cls.with_layout(change_log, snapshots, bucket_rows, split_bytes)
 
     @classmethod
     def with_layout(cls, change_log: DataFrame, snapshots: dict[str, DataFrame],
-                    bucket_rows: int = DEFAULT_BUCKET_ROWS) -> "ShopCapture":
-        """Plan the scan layout from the log's positions and the snapshot sizes."""
+                    bucket_rows: int = DEFAULT_BUCKET_ROWS,
+                    split_bytes: int = SPLIT_THRESHOLD_BYTES) -> "ShopCapture":
+        """Plan the scan layout from the log's positions and the snapshot sizes.
+
+        Small inputs (by the optimizer's file-size estimate) need no split and cost no
+        job; otherwise one aggregate over the snapshot sizes and the log's positions
+        sizes the buckets.
+        """
+        inputs = [change_log, *snapshots.values()]
+        if sum(estimated_bytes(df) for df in inputs) < split_bytes:
+            return cls(change_log, snapshots, None)
         start_rows = sum(df.count() for df in snapshots.values())
         layout = ScanLayout.plan(captured(change_log).select("seq"), start_rows, bucket_rows)
         return cls(change_log, snapshots, layout)
@@ -59,12 +75,16 @@ class ShopCapture:
         return dedup_by_seq(captured(self.change_log).select(*LOG_COLUMNS))
 
     def decoded(self, entity: schemas.Entity) -> DataFrame:
-        """Insert and update records of `entity`: seq, op, after, decodes, wire columns."""
-        return decode_entity(self.log(), entity)
+        """Insert and update records of `entity`: seq, op, after, decodes, wire columns.
+
+        Repeated deliveries are still present; project, then deduplicate.
+        """
+        return decode_entity(captured(self.change_log).select(*LOG_COLUMNS), entity)
 
     def rejected(self, entity: schemas.Entity) -> DataFrame:
-        """Insert and update records of `entity` whose `after` does not decode."""
-        return self.decoded(entity).where(~F.col("decodes")).select("seq", "op", "after")
+        """Insert and update records of `entity` whose `after` does not decode, each once."""
+        return dedup_by_seq(self.decoded(entity).where(~F.col("decodes"))
+                            .select("seq", "op", "after"))
 
     # -- row states ------------------------------------------------------------
 
@@ -80,15 +100,19 @@ class ShopCapture:
         return snap.select(F.lit(schemas.SNAPSHOT_SEQ).cast("long").alias("seq"),
                            F.lit("r").alias("op"), *cols)
 
-    def log_states(self, entity: schemas.Entity) -> DataFrame:
-        """Decodable insert and update records in the typed output form."""
+    def log_states(self, entity: schemas.Entity, unique: bool = True) -> DataFrame:
+        """Decodable insert and update records in the typed output form.
+
+        With `unique=False` repeated deliveries stay in, for idempotent consumers.
+        """
         cols = [days_to_date(c).alias(c) if (entity is schemas.ORDERS and c == "order_date")
                 else F.col(c) for c in entity.columns]
-        return self.decoded(entity).where(F.col("decodes")).select("seq", "op", *cols)
+        states = self.decoded(entity).where(F.col("decodes")).select("seq", "op", *cols)
+        return dedup_by_seq(states) if unique else states
 
-    def states(self, entity: schemas.Entity) -> DataFrame:
+    def states(self, entity: schemas.Entity, unique: bool = True) -> DataFrame:
         """Every row state of `entity` in log order: snapshot rows, then decodable records."""
-        return self.snapshot_states(entity).unionByName(self.log_states(entity))
+        return self.snapshot_states(entity).unionByName(self.log_states(entity, unique))
 
     def snapshot_payload(self, entity: schemas.Entity) -> DataFrame:
         """Snapshot rows with their row encoded as a change record's `after` text."""

@@ -15,7 +15,8 @@ def latest_table(capture: ShopCapture, entity: schemas.Entity) -> DataFrame:
 
     Deleted rows keep their last state; a NULL never overwrites a value.
     """
-    return latest_by_key(capture.states(entity), entity.key, entity.value_columns, ["seq"]) \
+    return latest_by_key(capture.states(entity, unique=False), entity.key, entity.value_columns,
+                         ["seq"]) \
         .select(*entity.columns)
 
 
@@ -33,7 +34,8 @@ def order_latest(capture: ShopCapture) -> DataFrame:
 
 def mirror_table(capture: ShopCapture, entity: schemas.Entity) -> DataFrame:
     """What an upserting sink holds: the whole row of each key's last record."""
-    return last_record_by_key(capture.states(entity), entity.key, entity.value_columns, ["seq"]) \
+    return last_record_by_key(capture.states(entity, unique=False), entity.key,
+                              entity.value_columns, ["seq"]) \
         .select(*entity.columns)
 
 

@@ -21,19 +21,19 @@ ORDER_FACT_COLUMNS = ["seq", "order_number", "order_date", "purchaser", "quantit
 
 def with_product_asof(capture: ShopCapture, facts: DataFrame, columns: dict[str, str],
                       fact_key: str = "product_id") -> DataFrame:
-    return asof_lookup(facts, capture.states(schemas.PRODUCTS), fact_key=fact_key, dim_key="id",
-                       columns=columns, layout=capture.layout)
+    return asof_lookup(facts, capture.states(schemas.PRODUCTS, unique=False), fact_key=fact_key,
+                       dim_key="id", columns=columns, layout=capture.layout)
 
 
 def with_customer_asof(capture: ShopCapture, facts: DataFrame, columns: dict[str, str],
                        fact_key: str = "purchaser") -> DataFrame:
-    return asof_lookup(facts, capture.states(schemas.CUSTOMERS), fact_key=fact_key,
+    return asof_lookup(facts, capture.states(schemas.CUSTOMERS, unique=False), fact_key=fact_key,
                        dim_key="id", columns=columns, layout=capture.layout)
 
 
-def order_records(capture: ShopCapture) -> DataFrame:
+def order_records(capture: ShopCapture, unique: bool = True) -> DataFrame:
     """Every order state: snapshot orders at seq 0 and decodable inserts and updates."""
-    return capture.states(schemas.ORDERS).select(*ORDER_FACT_COLUMNS)
+    return capture.states(schemas.ORDERS, unique).select(*ORDER_FACT_COLUMNS)
 
 
 def order_product_asof(capture: ShopCapture) -> DataFrame:
@@ -78,6 +78,6 @@ def enriched_orders(capture: ShopCapture) -> DataFrame:
     Only each order's last record is looked up: the whole-row replacement happens
     before the as-of joins, so their input is one row per order.
     """
-    last = last_record_by_key(order_records(capture), "order_number",
+    last = last_record_by_key(order_records(capture, unique=False), "order_number",
                               [c for c in ORDER_FACT_COLUMNS if c != "order_number"], ["seq"])
     return enrich_orders(capture, last).select(*ENRICHED_ORDER_COLUMNS)

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide import schemas
+from rowtide.operators.cdc import dedup_by_seq
 from rowtide.plans.capture import ShopCapture
 from rowtide.plans.sales import CUSTOMER_SPENT, PRODUCT_SALES, Rollup, with_known_flag
 
@@ -30,7 +31,7 @@ def decode_rejects(capture: ShopCapture) -> DataFrame:
 
 
 def order_payloads(capture: ShopCapture) -> DataFrame:
-    """Decoded order records with their `after` text."""
+    """Decoded order records with their `after` text (repeated deliveries included)."""
     snapshot = capture.snapshot_payload(schemas.ORDERS).select(
         "seq", "product_id", "purchaser", "after")
     log = capture.decoded(schemas.ORDERS).where("decodes").select(
@@ -38,12 +39,15 @@ def order_payloads(capture: ShopCapture) -> DataFrame:
     return snapshot.unionByName(log)
 
 
-def unmatched_rejects(capture: ShopCapture, rollup: Rollup, orders: DataFrame | None = None) -> DataFrame:
+def unmatched_rejects(capture: ShopCapture, rollup: Rollup,
+                      orders: DataFrame | None = None) -> DataFrame:
     orders = order_payloads(capture) if orders is None else orders
     flagged = with_known_flag(capture, orders, rollup)
-    return flagged.where(~F.col("known")).select(
+    # Flag before deduplicating: only the few rejected records carry their JSON
+    # through the dedup shuffle.
+    return dedup_by_seq(flagged.where(~F.col("known")).select(
         "seq", F.lit(rollup.stage).alias("stage"), F.lit("null_group_key").alias("reason"),
-        F.col("after").alias("payload"))
+        F.col("after").alias("payload")))
 
 
 def rejects_log(capture: ShopCapture) -> DataFrame:

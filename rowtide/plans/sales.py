@@ -44,8 +44,9 @@ CUSTOMER_SPENT = Rollup(schemas.CUSTOMERS, "purchaser", "id", {"total_spent": "t
 
 def with_known_flag(capture: ShopCapture, facts: DataFrame, rollup: Rollup) -> DataFrame:
     """Facts with `known`: whether the key had a dimension record at or before them."""
-    first = first_position_by_key(capture.states(rollup.dimension), rollup.dimension.key,
-                                  out="_first_seq").withColumnRenamed(rollup.dimension.key, "_dim_key")
+    first = first_position_by_key(capture.states(rollup.dimension, unique=False),
+                                  rollup.dimension.key, out="_first_seq") \
+        .withColumnRenamed(rollup.dimension.key, "_dim_key")
     joined = facts.join(first, facts[rollup.fact_key] == first["_dim_key"], "left")
     known = F.coalesce(F.col("seq") >= F.col("_first_seq"), F.lit(False))
     return joined.select(*facts.columns, known.alias("known"))
@@ -114,6 +115,7 @@ def rollup_changelog(capture: ShopCapture, rollup: Rollup) -> DataFrame:
         F.col(rollup.fact_key).alias("_key"), "seq", F.lit(1).alias("_tier"),
         *[F.col(c).cast("long").alias(o) for o, c in rollup.measures.items()],
         F.lit(1).cast("long").alias("_n"))
+    # Each dimension record may emit a row, so repeated deliveries must go.
     dim_rows = capture.states(dim).select(
         F.col(dim.key).alias("_key"), "seq", F.lit(0).alias("_tier"),
         *[F.col(c).alias(f"_name_{c}") for c in rollup.names])

@@ -158,6 +158,10 @@ class UpsertTable:
                                          [c for c in columns if c != self.key], order)
         changes = changes.select(*columns)
         schema = sink_schema(changes.schema, self.key)
+        if deletes is None and not self.exists(below=version):
+            # Nothing to merge with: write once and read the buckets from the folders.
+            self._write_first(changes.withColumn("bucket", self._bucket()), schema, version)
+            return
         changes = changes.withColumn("bucket", self._bucket()).persist(StorageLevel.MEMORY_AND_DISK)
         removed = None
         if deletes is not None:
@@ -197,6 +201,13 @@ class UpsertTable:
             mapping[b] = version if b in written else -1
         self._commit_manifest(version, mapping, json.dumps(schema.jsonValue()))
 
+    def _write_first(self, changes: DataFrame, schema: T.StructType, version: int) -> None:
+        (changes.repartition("bucket").write.mode("overwrite")
+         .option("partitionOverwriteMode", "static").partitionBy("bucket")
+         .parquet(f"{self.path}/data/version={version}"))
+        written = self._written_buckets(version)
+        self._commit_manifest(version, {b: version for b in written}, json.dumps(schema.jsonValue()))
+
     def _written_buckets(self, version: int) -> set[int]:
         jvm, fs, _ = self._filesystem()
         folder = jvm.org.apache.hadoop.fs.Path(f"{self.path}/data/version={version}")
