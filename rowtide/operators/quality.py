@@ -50,11 +50,13 @@ def assign_keys(df: DataFrame, key: str, order: str, floor: DataFrame) -> DataFr
     """Give rows with a NULL `key` consecutive keys above `floor`'s single value `m`.
 
     Rows without a key are numbered in `order` by a distributed numbering (no global
-    window); the one-row floor is cross-joined, which broadcasts exactly one row.
+    window); the floor is one number, read once and added as a literal.
     """
+    m = floor.first()["m"]
     missing = number_rows(df.where(F.col(key).isNull()), [F.col(order).asc()], "_n")
-    assigned = missing.crossJoin(F.broadcast(floor)).select(
-        *[(F.col("m") + F.col("_n")).alias(key) if c == key else F.col(c) for c in df.columns])
+    assigned = missing.select(
+        *[(F.lit(m) + F.col("_n")).cast("long").alias(key) if c == key else F.col(c)
+          for c in df.columns])
     return df.where(F.col(key).isNotNull()).unionByName(assigned)
 
 

@@ -233,7 +233,7 @@ class OrderState:
                     .groupBy(F.col("id").alias(column)).agg(F.min("seq").alias("_late_seq")))
             if late.isEmpty():
                 continue
-            found = (facts_source().join(F.broadcast(late), column)
+            found = (facts_source().join(late, column)
                      .where(F.col("seq") >= F.col("_late_seq")).drop("_late_seq"))
             hits = found if hits is None else hits.unionByName(found)
         return hits
