@@ -41,7 +41,8 @@ def out_of_order(records: DataFrame) -> DataFrame:
 
 def out_of_order_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Change records that arrived after a later change of the same source row."""
-    return out_of_order(dedup_by_seq(read_change_log(spark, data_dir)))
+    log = read_change_log(spark, data_dir).select("seq", "source_table", "key", "captured_at")
+    return out_of_order(dedup_by_seq(log))
 
 
 def utc_day(ts: str):
@@ -109,7 +110,7 @@ def ignored_deletes_plan(capture: ShopCapture, layout: ScanLayout | None = None)
     log range, gives the uses up to each delete; the key's total minus that is the
     number after it.
     """
-    log = capture.log()
+    log = dedup_by_seq(captured(capture.change_log).select("seq", "source_table", "op", "key"))
     deletes = []
     same_key = []
     for entity in schemas.ENTITIES:

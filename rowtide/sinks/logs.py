@@ -20,11 +20,13 @@ AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
 def append_batch(df: DataFrame, path: str, batch_id: int, key: str | None = None,
                  order: str | None = None, fmt: str = "parquet") -> None:
     """Write `df` as batch `batch_id` of the log at `path`."""
-    out = df
     if key:
-        out = out.repartition(key)
+        out = df.repartition(key)
         if order:
             out = out.sortWithinPartitions(key, order)
+    else:
+        # Let adaptive execution size the files instead of one file per input split.
+        out = df.hint("rebalance")
     (out.write.mode("overwrite").format(fmt)
      .save(f"{path.rstrip('/')}/batch={int(batch_id)}"))
 

@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rowtide import schemas
 from rowtide.operators.asof import asof_lookup
@@ -178,9 +179,21 @@ class OrderState:
 
     def journal(self, entity: schemas.Entity, batch_id: int) -> DataFrame:
         """All states of `entity` journaled up to and including `batch_id`."""
-        log = read_log(self.spark, self.journal_path(entity))
+        columns = ORDER_FACT_COLUMNS if entity is schemas.ORDERS else ["seq", "op", *entity.columns]
+        schema = T.StructType([f for f in self._state_schema(entity).fields if f.name in columns]
+                              + [T.StructField("batch", T.IntegerType())])
+        log = read_log(self.spark, self.journal_path(entity), schema=schema)
         return log.where(F.col("batch") <= F.lit(batch_id)).drop("batch")
 
+    def _state_schema(self, entity: schemas.Entity) -> T.StructType:
+        fields = [T.StructField("seq", T.LongType()), T.StructField("op", T.StringType())]
+        for f in entity.wire_schema.fields:
+            if entity is schemas.ORDERS and f.name == "order_date":
+                fields.append(T.StructField(f.name, T.DateType()))
+            else:
+                fields.append(f)
+        return T.StructType(fields)
+
     def record(self, entity: schemas.Entity, states: DataFrame, batch_id: int) -> None:
         append_batch(states, self.journal_path(entity), batch_id)
 
@@ -204,16 +217,24 @@ class OrderState:
         row = self.spark.createDataFrame([("seq", int(max(values)))], "name string, value long")
         self.meta.upsert(row, version)
 
-    def enrich(self, facts: DataFrame, batch_id: int) -> DataFrame:
+    def enrich(self, facts: DataFrame, batch_id: int, keep: list[DataFrame]) -> DataFrame:
+        """Facts with product and customer as of each record, from the journals.
+
+        Each lookup reads only the journal rows of keys the facts name. The facts feed
+        both the lookup and that key set, so they are persisted (and appended to `keep`
+        for the caller to release once the result is written).
+        """
         products = self.journal(schemas.PRODUCTS, batch_id)
         customers = self.journal(schemas.CUSTOMERS, batch_id)
-        renamed = facts.withColumnRenamed("product_id", "order_product_id")
+        renamed = facts.withColumnRenamed("product_id", "order_product_id").persist()
+        keep.append(renamed)
         with_product = asof_lookup(renamed, products.join(
             renamed.select(F.col("order_product_id").alias("id")).distinct(), "id", "left_semi"),
             fact_key="order_product_id", dim_key="id",
-            columns={"product_id": "id", "product_name": "name"})
+            columns={"product_id": "id", "product_name": "name"}).persist()
+        keep.append(with_product)
         return asof_lookup(with_product, customers.join(
-            facts.select(F.col("purchaser").alias("id")).distinct(), "id", "left_semi"),
+            with_product.select(F.col("purchaser").alias("id")).distinct(), "id", "left_semi"),
             fact_key="purchaser", dim_key="id",
             columns={"customer_id": "id", "customer_email": "email"})
 
@@ -239,8 +260,8 @@ class OrderState:
         return hits
 
     def apply_orders(self, orders: DataFrame, products: DataFrame, customers: DataFrame,
-                     batch_id: int) -> DataFrame:
-        """Advance the order detail table; returns the changed rows."""
+                     batch_id: int) -> None:
+        """Advance the order detail table."""
         version = batch_id + 1
         self.record(schemas.PRODUCTS, products, batch_id)
         self.record(schemas.CUSTOMERS, customers, batch_id)
@@ -251,24 +272,29 @@ class OrderState:
         old = self.last.read_keys(keys, below=version, schema=facts.schema)
         newest = last_record_by_key(old.unionByName(facts), "order_number",
                                     [c for c in ORDER_FACT_COLUMNS if c != "order_number"], ["seq"])
-        changed = newest.join(old.select("order_number", F.col("seq").alias("_old_seq")),
-                              "order_number", "left") \
-            .where(F.col("_old_seq").isNull() | (F.col("seq") != F.col("_old_seq"))) \
-            .select(*ORDER_FACT_COLUMNS)
-        self.last.upsert(changed, version)
-
-        affected = changed
-        if self.last.exists(below=version):
-            hits = self.late_dimension_hits(lambda: self.last.read(below=version),
-                                            {"product_id": products, "purchaser": customers}, high)
-            if hits is not None:
-                affected = affected.unionByName(
-                    hits.join(changed.select("order_number"), "order_number", "left_anti")
-                    .select(*ORDER_FACT_COLUMNS)).distinct()
-        rows = self.enrich(affected, batch_id).select(*ENRICHED_ORDER_COLUMNS)
-        self.target.upsert(rows, version)
+        keep: list[DataFrame] = []
+        try:
+            changed = newest.join(old.select("order_number", F.col("seq").alias("_old_seq")),
+                                  "order_number", "left") \
+                .where(F.col("_old_seq").isNull() | (F.col("seq") != F.col("_old_seq"))) \
+                .select(*ORDER_FACT_COLUMNS).persist()
+            keep.append(changed)
+            self.last.upsert(changed, version)
+            affected = changed
+            if self.last.exists(below=version):
+                hits = self.late_dimension_hits(lambda: self.last.read(below=version),
+                                                {"product_id": products, "purchaser": customers},
+                                                high)
+                if hits is not None:
+                    affected = affected.unionByName(
+                        hits.join(changed.select("order_number"), "order_number", "left_anti")
+                        .select(*ORDER_FACT_COLUMNS)).distinct()
+            rows = self.enrich(affected, batch_id, keep).select(*ENRICHED_ORDER_COLUMNS)
+            self.target.upsert(rows, version)
+        finally:
+            for frame in keep:
+                frame.unpersist()
         self.advance_high_water([orders, products, customers], high, version)
-        return rows
 
     def apply_events(self, orders: DataFrame, products: DataFrame, customers: DataFrame,
                      batch_id: int, events_path: str) -> None:
@@ -285,6 +311,11 @@ class OrderState:
                                             {"product_id": products, "purchaser": customers}, high)
             if hits is not None:
                 affected = affected.unionByName(hits.select(*ORDER_FACT_COLUMNS)).distinct()
-        rows = self.enrich(affected, batch_id).select("seq", *ENRICHED_ORDER_COLUMNS)
-        append_batch(rows, events_path, batch_id, key="order_number", order="seq")
+        keep: list[DataFrame] = []
+        try:
+            rows = self.enrich(affected, batch_id, keep).select("seq", *ENRICHED_ORDER_COLUMNS)
+            append_batch(rows, events_path, batch_id, key="order_number", order="seq")
+        finally:
+            for frame in keep:
+                frame.unpersist()
         self.advance_high_water([orders, products, customers], high, version)
