@@ -1,26 +1,29 @@
 """An upserting Parquet table: the last record per key replaces the whole row.
 
-Parquet has no MERGE, so the table is copy-on-write per key bucket:
-
-    <path>/data/version=<v>/bucket=<b>/part-*.parquet   rows of bucket b as of version v
-    <path>/_manifest/mv=<v>.json                        schema, and the version of each bucket
-
-Version v rewrites only the buckets its changes touch: each touched bucket's rows are
-the previous rows minus the changed keys, plus the changed rows. The manifest of v
-maps every bucket to the version holding its current rows. A write of version v reads
-only versions below v, so retrying a batch, or repeating it, rewrites the same files
-with the same rows, and readers of the previous manifest are never disturbed.
-
-The table is created on the first upsert, keyed by `key`, with every non-key column
-nullable. Manifests are small files read and written through the Hadoop FileSystem
-API; at most one entry per bucket reaches the driver.
+Parquet has no MERGE, so the table is merge-on-read, split into key buckets:
+
+    <path>/data/version=<v>/bucket=<b>/part-*.parquet   rows of bucket b written by version v
+    <path>/data/compact=<v>/bucket=<b>/part-*.parquet   bucket b merged as of version v
+    <path>/_manifest/mv=<v>.json                        schema, and each bucket's folders
+
+A version writes only the rows it changes (and markers for keys it deletes), in the
+buckets they hash to, and appends that folder to those buckets' lists in its manifest.
+Reading a bucket keeps, per key, the row of the newest folder, and drops deleted keys.
+When a bucket has gathered `max_deltas` folders, the version that adds to it also
+merges it into one `compact` folder, so reads stay bounded. The cost of a version is
+its own rows plus the buckets it compacts, never the whole table.
+
+Version v reads only manifests below v, so retrying a batch, or repeating it,
+rewrites the same folders with the same rows, and readers of an older manifest are
+never disturbed. The table is created on the first upsert, keyed by `key`, with every
+non-key column nullable. Manifests are small files read and written through the Hadoop
+FileSystem API; one entry per bucket reaches the driver.
 """
 
 from __future__ import annotations
 
 import json
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,6 +31,9 @@ from pyspark.sql import types as T
 from rowtide.operators.latest import last_record_by_key
 
 DEFAULT_BUCKETS = 16
+DEFAULT_MAX_DELTAS = 8
+_VERSION = "_upsert_version"
+_DELETED = "_upsert_deleted"
 
 
 def sink_schema(schema: T.StructType, key: str) -> T.StructType:
@@ -43,11 +49,13 @@ def sink_key_mapping(df: DataFrame, key: str, pk_name: str) -> DataFrame:
 class UpsertTable:
     """A keyed Parquet table written by versioned upserts."""
 
-    def __init__(self, spark: SparkSession, path: str, key: str, buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, spark: SparkSession, path: str, key: str, buckets: int = DEFAULT_BUCKETS,
+                 max_deltas: int = DEFAULT_MAX_DELTAS):
         self.spark = spark
         self.path = path.rstrip("/")
         self.key = key
         self.buckets = buckets
+        self.max_deltas = max_deltas
 
     # -- manifest ----------------------------------------------------------------
 
@@ -64,11 +72,11 @@ class UpsertTable:
         names = [status.getPath().getName() for status in fs.listStatus(root)]
         return sorted(int(n[3:-5]) for n in names if n.startswith("mv=") and n.endswith(".json"))
 
-    def _newest(self, below: int | None) -> tuple[int | None, list]:
-        """(version, rows) of the newest manifest, optionally only versions below `below`."""
+    def _manifest(self, below: int | None) -> tuple[int | None, dict | None]:
+        """(version, manifest) of the newest manifest, optionally only versions below `below`."""
         found = [v for v in self._versions() if below is None or v < below]
         if not found:
-            return None, []
+            return None, None
         newest = found[-1]
         jvm, fs, root = self._filesystem()
         stream = fs.open(jvm.org.apache.hadoop.fs.Path(root, f"mv={newest}.json"))
@@ -77,18 +85,17 @@ class UpsertTable:
         finally:
             stream.close()
         manifest = json.loads(text)
-        rows = [{"bucket": int(b), "version": v, "schema": manifest["schema"]}
-                for b, v in manifest["buckets"].items()]
-        return newest, rows
+        manifest["buckets"] = {int(b): folders for b, folders in manifest["buckets"].items()}
+        return newest, manifest
 
-    def _commit_manifest(self, version: int, mapping: dict[int, int], schema_json: str) -> None:
+    def _commit_manifest(self, version: int, buckets: dict[int, list[str]], schema_json: str) -> None:
         """Write the manifest of `version`; it becomes visible by a single rename."""
         jvm, fs, root = self._filesystem()
         fs.mkdirs(root)
         final = jvm.org.apache.hadoop.fs.Path(root, f"mv={version}.json")
         staged = jvm.org.apache.hadoop.fs.Path(root, f".mv={version}.json.tmp")
         body = json.dumps({"schema": schema_json,
-                           "buckets": {str(b): mapping.get(b, -1) for b in range(self.buckets)}})
+                           "buckets": {str(b): buckets.get(b, []) for b in range(self.buckets)}})
         out = fs.create(staged, True)
         try:
             out.write(bytearray(body.encode("utf-8")))
@@ -98,49 +105,68 @@ class UpsertTable:
             fs.delete(final, False)
         fs.rename(staged, final)
 
+    def _written_buckets(self, folder: str) -> set[int]:
+        jvm, fs, _ = self._filesystem()
+        path = jvm.org.apache.hadoop.fs.Path(f"{self.path}/data/{folder}")
+        if not fs.exists(path):
+            return set()
+        names = [status.getPath().getName() for status in fs.listStatus(path)]
+        return {int(n.split("=", 1)[1]) for n in names if n.startswith("bucket=")}
+
     def exists(self, below: int | None = None) -> bool:
         """Whether any version (below `below`, if given) has been written."""
-        return self._newest(below)[0] is not None
+        return self._manifest(below)[0] is not None
 
     def schema(self) -> T.StructType | None:
-        _, rows = self._newest(None)
-        return T.StructType.fromJson(json.loads(rows[0]["schema"])) if rows else None
+        _, manifest = self._manifest(None)
+        return T.StructType.fromJson(json.loads(manifest["schema"])) if manifest else None
 
     # -- reads -------------------------------------------------------------------
 
-    def _paths(self, rows) -> list[str]:
-        return [f"{self.path}/data/version={r['version']}/bucket={r['bucket']}" for r in rows]
-
     def _bucket(self):
         return F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)).cast("int")
 
+    @staticmethod
+    def _stored_schema(schema: T.StructType) -> T.StructType:
+        return T.StructType(list(schema.fields) + [T.StructField(_VERSION, T.LongType()),
+                                                   T.StructField(_DELETED, T.BooleanType())])
+
+    def _resolve(self, manifest: dict, buckets: set[int] | None) -> DataFrame:
+        """Current rows of the chosen buckets (all when None)."""
+        schema = T.StructType.fromJson(json.loads(manifest["schema"]))
+        chosen = {b: f for b, f in manifest["buckets"].items()
+                  if f and (buckets is None or b in buckets)}
+        if not chosen:
+            return self.spark.createDataFrame([], schema)
+        paths = [f"{self.path}/data/{folder}/bucket={b}" for b, folders in chosen.items()
+                 for folder in folders]
+        stored = self.spark.read.schema(self._stored_schema(schema)).parquet(*paths)
+        if all(len(folders) == 1 for folders in chosen.values()):
+            merged = stored          # one folder per bucket holds one row per key
+        else:
+            columns = [c for c in stored.columns if c not in (self.key, _VERSION)]
+            merged = last_record_by_key(stored, self.key, columns, [_VERSION])
+        return merged.where(~F.col(_DELETED)).select(*schema.names)
+
     def read(self, below: int | None = None) -> DataFrame:
         """Current rows, one per key; with `below`, as of the newest version below it."""
-        _, rows = self._newest(below)
-        if not rows:
+        _, manifest = self._manifest(below)
+        if manifest is None:
             raise FileNotFoundError(f"no upsert table at {self.path}")
-        schema = T.StructType.fromJson(json.loads(rows[0]["schema"]))
-        live = [r for r in rows if r["version"] is not None and r["version"] >= 0]
-        if not live:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*self._paths(live))
+        return self._resolve(manifest, None)
 
     def read_keys(self, keys: DataFrame, below: int | None = None,
                   schema: T.StructType | None = None) -> DataFrame:
         """Rows of the keys in `keys` (a one-column DataFrame named like the key).
 
-        Only the buckets those keys hash to are read. A missing table, or one without
-        those buckets, yields no rows of `schema`.
+        Only the buckets those keys hash to are read. A missing table yields no rows
+        of `schema`.
         """
-        _, rows = self._newest(below)
-        if not rows:
+        _, manifest = self._manifest(below)
+        if manifest is None:
             return self.spark.createDataFrame([], schema if schema is not None else T.StructType([]))
-        stored = T.StructType.fromJson(json.loads(rows[0]["schema"]))
         wanted = {r["b"] for r in keys.select(self._bucket().alias("b")).distinct().collect()}
-        live = [r for r in rows if r["bucket"] in wanted and r["version"] >= 0]
-        if not live:
-            return self.spark.createDataFrame([], stored)
-        found = self.spark.read.schema(stored).parquet(*self._paths(live))
+        found = self._resolve(manifest, wanted)
         return found.join(keys.select(self.key).distinct(), self.key, "left_semi")
 
     # -- writes ------------------------------------------------------------------
@@ -158,63 +184,47 @@ class UpsertTable:
                                          [c for c in columns if c != self.key], order)
         changes = changes.select(*columns)
         schema = sink_schema(changes.schema, self.key)
-        if deletes is None and not self.exists(below=version):
-            # Nothing to merge with: write once and read the buckets from the folders.
-            self._write_first(changes.withColumn("bucket", self._bucket()), schema, version)
-            return
-        changes = changes.withColumn("bucket", self._bucket()).persist(StorageLevel.MEMORY_AND_DISK)
-        removed = None
+        _, previous = self._manifest(version)
+        if previous is not None:
+            # Later versions keep the types the table was created with.
+            schema = T.StructType.fromJson(json.loads(previous["schema"]))
+            changes = changes.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+        rows = changes.select(*schema.names, F.lit(False).alias(_DELETED))
         if deletes is not None:
-            removed = (deletes.select(self.key).distinct().withColumn("bucket", self._bucket())
-                       .persist(StorageLevel.MEMORY_AND_DISK))
-        try:
-            self._write_version(changes, removed, schema, version)
-        finally:
-            changes.unpersist()
-            if removed is not None:
-                removed.unpersist()
-
-    def _write_version(self, changes: DataFrame, removed: DataFrame | None,
-                       schema: T.StructType, version: int) -> None:
-        _, previous = self._newest(version)
-        mapping = {r["bucket"]: r["version"] for r in previous}
-        touched_rows = changes.select("bucket")
-        if removed is not None:
-            touched_rows = touched_rows.unionByName(removed.select("bucket"))
-        touched = sorted(r["bucket"] for r in touched_rows.distinct().collect())
-        carried = [r for r in previous if r["bucket"] in touched and r["version"] >= 0]
-        merged = changes
-        if carried:
-            old = (self.spark.read.schema(schema).parquet(*self._paths(carried))
-                   .withColumn("bucket", self._bucket()))
-            replaced = changes.select(self.key)
-            if removed is not None:
-                replaced = replaced.unionByName(removed.select(self.key))
-            merged = old.join(replaced, self.key, "left_anti").unionByName(changes)
-        if touched:
-            (merged.repartition("bucket").write.mode("overwrite")
-             .option("partitionOverwriteMode", "static").partitionBy("bucket")
-             .parquet(f"{self.path}/data/version={version}"))
-        written = self._written_buckets(version) if touched else set()
-        for b in touched:
-            # A bucket whose rows were all deleted has no folder: it is now empty.
-            mapping[b] = version if b in written else -1
-        self._commit_manifest(version, mapping, json.dumps(schema.jsonValue()))
-
-    def _write_first(self, changes: DataFrame, schema: T.StructType, version: int) -> None:
-        (changes.repartition("bucket").write.mode("overwrite")
+            removed = deletes.select(self.key).distinct().select(
+                *[F.col(f.name) if f.name == self.key else F.lit(None).cast(f.dataType).alias(f.name)
+                  for f in schema.fields], F.lit(True).alias(_DELETED))
+            # A key both changed and deleted in one version keeps its change.
+            rows = rows.unionByName(removed.join(changes.select(self.key), self.key, "left_anti"))
+        delta = f"version={version}"
+        (rows.withColumn(_VERSION, F.lit(version).cast("long"))
+         .withColumn("bucket", self._bucket())
+         .select(*schema.names, _VERSION, _DELETED, "bucket")
+         .repartition("bucket").write.mode("overwrite")
          .option("partitionOverwriteMode", "static").partitionBy("bucket")
-         .parquet(f"{self.path}/data/version={version}"))
-        written = self._written_buckets(version)
-        self._commit_manifest(version, {b: version for b in written}, json.dumps(schema.jsonValue()))
-
-    def _written_buckets(self, version: int) -> set[int]:
-        jvm, fs, _ = self._filesystem()
-        folder = jvm.org.apache.hadoop.fs.Path(f"{self.path}/data/version={version}")
-        if not fs.exists(folder):
-            return set()
-        names = [status.getPath().getName() for status in fs.listStatus(folder)]
-        return {int(n.split("=", 1)[1]) for n in names if n.startswith("bucket=")}
+         .parquet(f"{self.path}/data/{delta}"))
+        buckets = {b: list(f) for b, f in (previous or {"buckets": {}})["buckets"].items()}
+        for b in self._written_buckets(delta):
+            buckets[b] = buckets.get(b, []) + [delta]
+        crowded = {b for b, folders in buckets.items() if len(folders) > self.max_deltas}
+        if crowded:
+            self._compact(buckets, crowded, schema, version)
+        self._commit_manifest(version, buckets, json.dumps(schema.jsonValue()))
+
+    def _compact(self, buckets: dict[int, list[str]], crowded: set[int], schema: T.StructType,
+                 version: int) -> None:
+        """Merge each crowded bucket's folders into one folder of current rows."""
+        folder = f"compact={version}"
+        manifest = {"schema": json.dumps(schema.jsonValue()), "buckets": buckets}
+        current = self._resolve(manifest, crowded)
+        (current.withColumn(_VERSION, F.lit(version).cast("long"))
+         .withColumn(_DELETED, F.lit(False)).withColumn("bucket", self._bucket())
+         .repartition("bucket").write.mode("overwrite")
+         .option("partitionOverwriteMode", "static").partitionBy("bucket")
+         .parquet(f"{self.path}/data/{folder}"))
+        written = self._written_buckets(folder)
+        for b in crowded:
+            buckets[b] = [folder] if b in written else []
 
 
 def upsert_sink(spark: SparkSession, changes: DataFrame, target: str, key: str, version: int,

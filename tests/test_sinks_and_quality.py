@@ -122,3 +122,22 @@ def test_greedy_unique_accept_matches_sequential_loading(spark):
     df = spark.createDataFrame(lines, "line long, id long, email string")
     got = {r["line"]: r["accepted"] for r in greedy_unique_accept(df, "line", ["id", "email"]).collect()}
     assert got == _greedy(lines)
+
+
+def test_compaction_keeps_the_newest_rows(spark, scratch):
+    table = UpsertTable(spark, f"{scratch}/t", "id", buckets=2, max_deltas=2)
+    expected = {}
+    for version in range(1, 8):
+        changed = [(k, f"v{version}") for k in range(version % 3, 12, 3)]
+        gone = (version * 5) % 12
+        expected.update(dict(changed))
+        if gone not in dict(changed):          # a key changed and deleted keeps its change
+            expected.pop(gone, None)
+        deletes = spark.createDataFrame([(gone,), (version + 20,)], "id long")
+        table.upsert(spark.createDataFrame(changed, "id long, name string"), version,
+                     deletes=deletes)
+        assert rows(table.read()) == sorted(expected.items())
+    folders = {len(f) for f in table._manifest(None)[1]["buckets"].values()}
+    assert max(folders) <= 2
+    keys = spark.createDataFrame([(k,) for k in range(14)], "id long")
+    assert rows(table.read_keys(keys)) == sorted(expected.items())
