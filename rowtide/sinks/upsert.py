@@ -50,12 +50,15 @@ class UpsertTable:
     """A keyed Parquet table written by versioned upserts."""
 
     def __init__(self, spark: SparkSession, path: str, key: str, buckets: int = DEFAULT_BUCKETS,
-                 max_deltas: int = DEFAULT_MAX_DELTAS):
+                 max_deltas: int = DEFAULT_MAX_DELTAS, bucket_by: str | None = None):
+        """`bucket_by` names the column that picks a row's bucket (default: the key); it
+        must not change for a key, and then rows can be found by that column too."""
         self.spark = spark
         self.path = path.rstrip("/")
         self.key = key
         self.buckets = buckets
         self.max_deltas = max_deltas
+        self.bucket_by = bucket_by or key
 
     # -- manifest ----------------------------------------------------------------
 
@@ -124,7 +127,7 @@ class UpsertTable:
     # -- reads -------------------------------------------------------------------
 
     def _bucket(self):
-        return F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)).cast("int")
+        return F.pmod(F.xxhash64(F.col(self.bucket_by)), F.lit(self.buckets)).cast("int")
 
     @staticmethod
     def _stored_schema(schema: T.StructType) -> T.StructType:
@@ -157,17 +160,21 @@ class UpsertTable:
 
     def read_keys(self, keys: DataFrame, below: int | None = None,
                   schema: T.StructType | None = None) -> DataFrame:
-        """Rows of the keys in `keys` (a one-column DataFrame named like the key).
+        """Rows of the keys in `keys` (a one-column DataFrame named like the key, or like
+        the `bucket_by` column when that differs from the key).
 
-        Only the buckets those keys hash to are read. A missing table yields no rows
+        Only the buckets those values hash to are read. A missing table yields no rows
         of `schema`.
         """
         _, manifest = self._manifest(below)
         if manifest is None:
             return self.spark.createDataFrame([], schema if schema is not None else T.StructType([]))
+        column = self.key if self.key in keys.columns else self.bucket_by
+        if column != self.bucket_by:
+            raise ValueError(f"rows of {self.path} are found by {self.bucket_by}, not {column}")
         wanted = {r["b"] for r in keys.select(self._bucket().alias("b")).distinct().collect()}
         found = self._resolve(manifest, wanted)
-        return found.join(keys.select(self.key).distinct(), self.key, "left_semi")
+        return found.join(keys.select(column).distinct(), column, "left_semi")
 
     # -- writes ------------------------------------------------------------------
 
@@ -191,8 +198,10 @@ class UpsertTable:
             changes = changes.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
         rows = changes.select(*schema.names, F.lit(False).alias(_DELETED))
         if deletes is not None:
-            removed = deletes.select(self.key).distinct().select(
-                *[F.col(f.name) if f.name == self.key else F.lit(None).cast(f.dataType).alias(f.name)
+            # Delete markers carry the key and the column that picks their bucket.
+            marked = [self.key] if self.bucket_by == self.key else [self.key, self.bucket_by]
+            removed = deletes.select(*marked).distinct().select(
+                *[F.col(f.name) if f.name in marked else F.lit(None).cast(f.dataType).alias(f.name)
                   for f in schema.fields], F.lit(True).alias(_DELETED))
             # A key both changed and deleted in one version keeps its change.
             rows = rows.unionByName(removed.join(changes.select(self.key), self.key, "left_anti"))

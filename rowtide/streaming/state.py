@@ -171,6 +171,11 @@ class OrderState:
         self.spark = spark
         self.root = root
         self.last = UpsertTable(spark, f"{root}/orders_last", "order_number", buckets)
+        # The same rows, found by product and by purchaser: a late dimension record
+        # reads only the buckets of its own keys.
+        self.indexes = {column: UpsertTable(spark, f"{root}/orders_by_{column}", "_ik", buckets,
+                                            bucket_by=column)
+                        for column in ("product_id", "purchaser")}
         self.meta = UpsertTable(spark, f"{root}/meta", "name", 1)
         self.target = UpsertTable(spark, f"{root}/enriched_orders", "order_number", buckets)
 
@@ -238,13 +243,14 @@ class OrderState:
             fact_key="purchaser", dim_key="id",
             columns={"customer_id": "id", "customer_email": "email"})
 
-    def late_dimension_hits(self, facts_source, dims: dict[str, DataFrame],
+    def late_dimension_hits(self, sources: dict, dims: dict[str, DataFrame],
                             high_water: int | None) -> DataFrame | None:
         """Facts at or after a dimension record that arrived behind them, or None.
 
         Only dimension records below the high-water mark can precede facts already
-        processed; when a micro-batch has none, the stored facts are not read at all.
-        `facts_source` is called to produce the stored facts only when needed.
+        processed. For each fact column, `sources[column]` is called with the late keys
+        (one row per key, with `_late_seq`) and returns the stored facts naming them;
+        it is not called when a micro-batch has no late record for that column.
         """
         if high_water is None:
             return None
@@ -254,11 +260,29 @@ class OrderState:
                     .groupBy(F.col("id").alias(column)).agg(F.min("seq").alias("_late_seq")))
             if late.isEmpty():
                 continue
-            found = (facts_source().join(late, column)
+            found = (sources[column](late).join(late, column)
                      .where(F.col("seq") >= F.col("_late_seq")).drop("_late_seq"))
             hits = found if hits is None else hits.unionByName(found)
         return hits
 
+    @staticmethod
+    def _index_key(column: str):
+        return F.concat_ws(":", F.col(column).cast("string"),
+                           F.col("order_number").cast("string")).alias("_ik")
+
+    def _update_indexes(self, old: DataFrame, changed: DataFrame, version: int) -> None:
+        """Index the changed orders; drop index rows of orders that moved to another key."""
+        for column, index in self.indexes.items():
+            rows = changed.where(F.col(column).isNotNull()).select(
+                self._index_key(column), *ORDER_FACT_COLUMNS)
+            moved = (old.select("order_number", column)
+                     .join(changed.select("order_number", F.col(column).alias("_new")),
+                           "order_number")
+                     .where(F.col(column).isNotNull()
+                            & (F.col("_new").isNull() | (F.col(column) != F.col("_new"))))
+                     .select(self._index_key(column), column))
+            index.upsert(rows, version, deletes=moved)
+
     def apply_orders(self, orders: DataFrame, products: DataFrame, customers: DataFrame,
                      batch_id: int) -> None:
         """Advance the order detail table."""
@@ -280,11 +304,15 @@ class OrderState:
                 .select(*ORDER_FACT_COLUMNS).persist()
             keep.append(changed)
             self.last.upsert(changed, version)
+            self._update_indexes(old, changed, version)
             affected = changed
             if self.last.exists(below=version):
-                hits = self.late_dimension_hits(lambda: self.last.read(below=version),
-                                                {"product_id": products, "purchaser": customers},
-                                                high)
+                sources = {column: (lambda late, index=index, column=column:
+                                    index.read_keys(late.select(column), below=version)
+                                    .select(*ORDER_FACT_COLUMNS))
+                           for column, index in self.indexes.items()}
+                hits = self.late_dimension_hits(sources, {"product_id": products,
+                                                          "purchaser": customers}, high)
                 if hits is not None:
                     affected = affected.unionByName(
                         hits.join(changed.select("order_number"), "order_number", "left_anti")
@@ -307,8 +335,12 @@ class OrderState:
         high = self.high_water(version)
         affected = facts
         if high is not None:
-            hits = self.late_dimension_hits(lambda: self.journal(schemas.ORDERS, batch_id - 1),
-                                            {"product_id": products, "purchaser": customers}, high)
+            earlier = {column: (lambda late, column=column:
+                                self.journal(schemas.ORDERS, batch_id - 1)
+                                .join(late.select(column), column, "left_semi"))
+                       for column in ("product_id", "purchaser")}
+            hits = self.late_dimension_hits(earlier, {"product_id": products,
+                                                      "purchaser": customers}, high)
             if hits is not None:
                 affected = affected.unionByName(hits.select(*ORDER_FACT_COLUMNS)).distinct()
         keep: list[DataFrame] = []
