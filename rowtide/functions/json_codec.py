@@ -48,11 +48,6 @@ def with_decoded(df: DataFrame, value: str, schema: T.StructType, out: str,
     return exploded.withColumn(ok, flag)
 
 
-def decoded_columns(parsed: Column, schema: T.StructType) -> list[Column]:
-    """The declared fields of a decoded struct as top-level columns."""
-    return [parsed.getField(f.name).alias(f.name) for f in schema.fields]
-
-
 def encode_json(*columns: Column | str) -> Column:
     """Compact JSON object of the given columns, writing NULL values as null."""
     return F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide import schemas
-from rowtide.operators.quality import (assign_keys, check_columns, check_unique,
-                                       greedy_unique_accept)
+from rowtide.operators.quality import (assign_keys, check_columns, check_foreign_key,
+                                       check_unique, greedy_unique_accept)
+from rowtide.jobs.capture_sql import with_capture
 from rowtide.plans.capture import ShopCapture
 from rowtide.session import run_folder
 from rowtide.sinks.logs import append_batch
@@ -59,11 +60,9 @@ def order_foreign_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     orders = capture.states(schemas.ORDERS)
     found = []
     for column, parent in (("purchaser", schemas.CUSTOMERS), ("product_id", schemas.PRODUCTS)):
-        parents = capture.states(parent, unique=False).select(F.col("id").alias(column)).distinct()
-        orphans = (orders.where(F.col(column).isNotNull())
-                   .join(parents, column, "left_anti")
-                   .select("order_number", "seq", F.lit(column).alias("column_name"),
-                           F.col(column).alias("value")))
+        parents = capture.states(parent, unique=False).select(F.col("id").alias(column))
+        orphans = check_foreign_key(orders, parents, column).select(
+            "order_number", "seq", F.lit(column).alias("column_name"), F.col(column).alias("value"))
         found.append(orphans)
     return found[0].unionByName(found[1])
 
@@ -131,3 +130,10 @@ CUSTOMER_IMPORT_ASSIGN_IDS_SQL = """WITH l AS (SELECT DISTINCT line_no, id FROM
 m AS (SELECT max(id) AS m FROM (SELECT id FROM shop_customers UNION ALL SELECT id FROM l))
 SELECT line_no, coalesce(id, m + row_number() OVER (PARTITION BY id IS NULL ORDER BY line_no)) AS id
 FROM l, m"""
+ORDER_FOREIGN_KEY_CHECK_SQL = with_capture("""cparents AS (SELECT DISTINCT id FROM customers_s WHERE id IS NOT NULL),
+pparents AS (SELECT DISTINCT id FROM products_s WHERE id IS NOT NULL)
+SELECT o.order_number, o.seq, 'purchaser' AS column_name, o.purchaser AS value FROM orders_s o
+WHERE o.purchaser IS NOT NULL AND NOT EXISTS (SELECT 1 FROM cparents c WHERE c.id = o.purchaser)
+UNION ALL
+SELECT o.order_number, o.seq, 'product_id', o.product_id FROM orders_s o
+WHERE o.product_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM pparents p WHERE p.id = o.product_id)""")

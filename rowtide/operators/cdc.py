@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide import schemas
-from rowtide.functions.dates import days_to_date
 from rowtide.functions.json_codec import json_long_field, with_decoded
 
 
@@ -61,17 +60,6 @@ def decode_entity(records: DataFrame, entity: schemas.Entity) -> DataFrame:
                     *[F.col("_v").getField(c).alias(c) for c in entity.columns]))
 
 
-def typed_columns(entity: schemas.Entity) -> list[Column]:
-    """Output form of an entity's wire columns (order dates become dates)."""
-    cols = []
-    for name in entity.columns:
-        if entity is schemas.ORDERS and name == "order_date":
-            cols.append(days_to_date(name).alias(name))
-        else:
-            cols.append(F.col(name))
-    return cols
-
-
 def key_id(key_text: Column, entity: schemas.Entity) -> Column:
     """The primary key value carried in a record's JSON key."""
     return json_long_field(key_text, entity.key)

@@ -19,9 +19,6 @@ from rowtide.operators.cdc import dedup_by_seq
 from rowtide.plans.capture import ShopCapture
 from rowtide.plans.sales import CUSTOMER_SPENT, PRODUCT_SALES, Rollup, with_known_flag
 
-REJECT_COLUMNS = ["seq", "stage", "reason", "payload"]
-
-
 def decode_rejects(capture: ShopCapture) -> DataFrame:
     """Undecodable inserts and updates of the captured tables, one pass over the log."""
     frames = [capture.rejected(e) for e in schemas.ENTITIES]

@@ -21,6 +21,7 @@ from rowtide.operators.scan import Agg, running_scan
 from rowtide.plans.capture import ShopCapture
 from rowtide.plans.current import latest_table, order_latest
 from rowtide.plans.orders import order_records
+from rowtide.sinks.upsert import sink_key_mapping
 
 
 @dataclass(frozen=True)
@@ -74,8 +75,8 @@ def enriched_rollup(capture: ShopCapture, rollup: Rollup) -> DataFrame:
     """Totals with the dimension's current names (last non-NULL over all its records)."""
     totals = rollup_totals(capture, rollup)
     names = latest_table(capture, rollup.dimension).select("id", *rollup.names)
-    return (totals.join(names, "id", "left")
-            .select(F.col("id").alias(rollup.out_key), *rollup.names, *rollup.measures.keys()))
+    joined = totals.join(names, "id", "left").select("id", *rollup.names, *rollup.measures.keys())
+    return sink_key_mapping(joined, "id", rollup.out_key)
 
 
 def enriched_sales(capture: ShopCapture) -> DataFrame:
