@@ -81,3 +81,32 @@ def test_cdc_snapshot_round_trips_every_row(spark, data_root):
     assert all(k == {"order_number": a["order_number"]} for k, a in by_table["shop.orders"])
     assert all(set(a) == {"id", "name", "description", "weight", "price"}
                for _, a in by_table["shop.products"])
+
+
+def test_customer_bulk_load_matches_sequential_loading(spark, data_dir):
+    from rowtide.jobs import imports
+    got = {r["line_no"]: tuple(r) for r in imports.customer_bulk_load(spark, data_dir).collect()}
+    con = duckdb.connect()
+    lines = con.execute(f"SELECT DISTINCT line_no, id, first_name, last_name, email "
+                        f"FROM read_parquet('{data_dir}/customer_import.parquet') ORDER BY line_no").fetchall()
+    existing = con.execute(f"SELECT id, email FROM read_parquet('{data_dir}/shop_customers.parquet')").fetchall()
+    ids, emails = {r[0] for r in existing}, {r[1] for r in existing}
+    accepted = []
+    for line in lines:
+        _, ident, first, last, email = line
+        texts = (first, last, email)
+        if any(t is None or len(t) > 255 for t in texts):
+            continue
+        if (ident is not None and ident in ids) or email in emails:
+            continue
+        accepted.append(list(line))
+        if ident is not None:
+            ids.add(ident)
+        emails.add(email)
+    assert set(got) == {a[0] for a in accepted}
+    top = max([r[0] for r in existing] + [line[1] for line in lines if line[1] is not None])
+    new_ids = sorted(got[a[0]][1] for a in accepted if a[1] is None)
+    assert len(set(new_ids)) == len(new_ids) and all(i > top for i in new_ids)
+    for a in accepted:
+        row = got[a[0]]
+        assert row[2:] == tuple(a[2:]) and (a[1] is None or row[1] == a[1])
