@@ -38,9 +38,15 @@ DEFAULT_BUCKET_ROWS = 4_000_000
 SPLIT_THRESHOLD_BYTES = 256 * 1024 * 1024
 
 
-def estimated_bytes(df: DataFrame) -> int:
-    """The optimizer's size estimate of a DataFrame (file sizes for a scan); no job runs."""
-    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+def estimated_bytes(df: DataFrame) -> int | None:
+    """The optimizer's size estimate of a DataFrame (file sizes for a scan); no job runs.
+
+    None when the session does not expose plan statistics (a Spark Connect client).
+    """
+    try:
+        size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    except AttributeError:
+        return None
     return int(size if isinstance(size, int) else size.toString())
 
 

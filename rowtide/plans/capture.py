@@ -61,8 +61,8 @@ class ShopCapture:
         job; otherwise one aggregate over the snapshot sizes and the log's positions
         sizes the buckets.
         """
-        inputs = [change_log, *snapshots.values()]
-        if sum(estimated_bytes(df) for df in inputs) < split_bytes:
+        sizes = [estimated_bytes(df) for df in [change_log, *snapshots.values()]]
+        if None not in sizes and sum(sizes) < split_bytes:
             return cls(change_log, snapshots, None)
         start_rows = sum(df.count() for df in snapshots.values())
         layout = ScanLayout.plan(captured(change_log).select("seq"), start_rows, bucket_rows)
