@@ -176,6 +176,10 @@ class OrderState:
         self.indexes = {column: UpsertTable(spark, f"{root}/orders_by_{column}", "_ik", buckets,
                                             bucket_by=column)
                         for column in ("product_id", "purchaser")}
+        # Every order record (they never change), found by product and by purchaser.
+        self.record_indexes = {column: UpsertTable(spark, f"{root}/records_by_{column}", "seq",
+                                                   buckets, bucket_by=column)
+                               for column in ("product_id", "purchaser")}
         self.meta = UpsertTable(spark, f"{root}/meta", "name", 1)
         self.target = UpsertTable(spark, f"{root}/enriched_orders", "order_number", buckets)
 
@@ -331,18 +335,22 @@ class OrderState:
         self.record(schemas.PRODUCTS, products, batch_id)
         self.record(schemas.CUSTOMERS, customers, batch_id)
         facts = orders.select(*ORDER_FACT_COLUMNS)
-        self.record(schemas.ORDERS, facts, batch_id)
         high = self.high_water(version)
         affected = facts
         if high is not None:
-            earlier = {column: (lambda late, column=column:
-                                self.journal(schemas.ORDERS, batch_id - 1)
-                                .join(late.select(column), column, "left_semi"))
-                       for column in ("product_id", "purchaser")}
+            earlier = {column: (lambda late, index=index, column=column:
+                                index.read_keys(late.select(column), below=version)
+                                .select(*ORDER_FACT_COLUMNS))
+                       for column, index in self.record_indexes.items()}
             hits = self.late_dimension_hits(earlier, {"product_id": products,
                                                       "purchaser": customers}, high)
             if hits is not None:
                 affected = affected.unionByName(hits.select(*ORDER_FACT_COLUMNS)).distinct()
+        # Snapshot records (all at position 0) precede every log record, so no late
+        # record can reach them; the index holds log records, one per seq.
+        for column, index in self.record_indexes.items():
+            index.upsert(facts.where(F.col(column).isNotNull()
+                                     & (F.col("seq") > F.lit(schemas.SNAPSHOT_SEQ))), version)
         keep: list[DataFrame] = []
         try:
             rows = self.enrich(affected, batch_id, keep).select("seq", *ENRICHED_ORDER_COLUMNS)
