@@ -3,9 +3,9 @@
 Every set is put in one global order, that of its n-grams' hashes.
 
 1. *Meeting.* The order is cut into so many segments that two similar sets must agree in a
-   whole segment that isn't empty: similar sets differ in few n-grams, and there are more
-   segments than that. Sets that agree in a segment belong to one family. (A set with more
-   empty segments than allowed for is also known by its first n-grams, of which two
+   whole segment of two n-grams or more: similar sets differ in few n-grams, and there are
+   more segments than that. Sets that agree in a segment belong to one family. (A set with
+   more short segments than allowed for is also known by its first n-grams, of which two
    similar sets always share one.) Only hashes of segments are shuffled.
 2. *Joining.* The sets of a family go into a prefix tree, where sets with the same first
    n-grams share a path and so the overlap counted along it. A search leaves out subtrees
@@ -75,7 +75,7 @@ def meeting_keys(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.n
         limit = limits[band + shift]
         both = limit + limits[np.maximum(band + shift - 1, 0)]
         differ = both * (100 - percent) // (100 + percent)
-        spare = differ // 20
+        spare = np.where(differ > 0, 1 + differ // 7, 0)
         segments = differ + 1 + spare
         segment = (grams >> _U(32)) * segments[owner].astype(np.uint64) >> _U(32)
         new = np.ones(len(grams), bool)
@@ -83,9 +83,10 @@ def meeting_keys(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.n
         heads = np.flatnonzero(new)
         content = np.add.reduceat(grams, heads)
         place = segment[heads] + (limit[owner[heads]].astype(np.uint64) << _U(32))
-        keys.append(mix(content ^ mix(place)))
-        owners.append(owner[heads])
-        sparse |= segments - np.bincount(owner[heads], minlength=len(sets)) > spare
+        long = np.diff(heads, append=len(grams)) > 1
+        keys.append(mix(content ^ mix(place))[long])
+        owners.append(owner[heads][long])
+        sparse |= segments - np.bincount(owners[-1], minlength=len(sets)) > spare
     for k in np.flatnonzero(sparse & (sizes > 0)).tolist():
         n = len(sets[k])
         keys.append(mix(sets[k][:n - -(-n * percent // 100) + 1]))
@@ -256,13 +257,15 @@ def join_sets(docs: DataFrame, nodes: DataFrame, families: DataFrame, width: int
     sizes = (own.groupBy("family").agg(F.count("*").alias("members"), F.sum("n").alias("grams"))
              .where("members > 1")
              .select("family", F.ceil(F.col("grams") / FAMILY_BLOCK).cast("int").alias("blocks")))
-    members = stored(own.join(sizes, "family").select("family", "blocks", "node", "doc_id"),
-                     "family-members")
+    # The texts are shuffled once, at every size; only those of families are kept.
+    members = own.join(sizes, "family").select("family", "blocks", "node", "doc_id")
+    members = stored(docs.join(members.hint("merge"), "doc_id")
+                     .select("family", "blocks", "node", "text"), "family-members")
     every = F.sequence(F.lit(0), F.col("blocks") - 1)
     one = F.array(F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
 
     def join(rows: DataFrame) -> DataFrame:
-        return (docs.join(rows, "doc_id").groupBy("family", "block")
+        return (rows.select("family", "block", "node", "root", "text").groupBy("family", "block")
                 .applyInArrow(join_family(width, percent), "a bigint, b bigint"))
 
     # All blocks of a family have its first member.
@@ -273,8 +276,7 @@ def join_sets(docs: DataFrame, nodes: DataFrame, families: DataFrame, width: int
     large = members.where("blocks > 1")
     if large.isEmpty():
         return joined
-    large = stored(large.join(joined, "node", "left").withColumn("root", F.coalesce("root", "node")),
-                   "large-families")
+    large = large.join(joined, "node", "left").withColumn("root", F.coalesce("root", "node"))
     parts = large.groupBy("family", "root").count()
     main = parts.groupBy("family").agg(F.max_by("root", F.struct("count", "root")).alias("main"),
                                        F.count("*").alias("parts")).where("parts > 1")
