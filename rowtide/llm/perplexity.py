@@ -197,14 +197,16 @@ def score(docs: DataFrame, grams: DataFrame) -> DataFrame:
     sizes = {k: sum(n == k for n in pairs.values()) for k in range(1, 5)}
     cuts = {4: discounts(few(grams)), 3: discounts(few(triples))}
     base = pair_probabilities(pairs, discounts(sizes))
+    # With more partitions than shards, several tasks share a shard's documents.
+    parts = max(1, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) // SHARDS)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpack = zstandard.ZstdDecompressor().decompress
         shard, model, parts = None, None, []
         for batch in batches:
-            for own, ids, body in zip(*(batch.column(k).to_pylist() for k in range(3)), strict=True):
-                if own != shard:
-                    shard, model, parts = own, None, []
+            for own, ids, body, part in zip(*(x.to_pylist() for x in batch.columns), strict=True):
+                if (own, part) != shard:
+                    shard, model, parts = (own, part), None, []
                 body = memoryview(unpack(body))
                 if ids is None:  # the model's counts come first in each shard
                     parts.append(np.frombuffer(body, "<i8").reshape(2, -1))
@@ -238,10 +240,12 @@ def score(docs: DataFrame, grams: DataFrame) -> DataFrame:
                 pa.array([pack(np.array([gram[own == s], n[own == s]], "<i8").tobytes())
                           for s in shards], pa.binary())], names=["shard", "ids", "body"])
 
-    model = grams.select("gram", "n").mapInArrow(bodies, "shard int, ids binary, body binary")
-    return (sharded_counts(docs).unionByName(model).repartition("shard")
-            .sortWithinPartitions("shard", F.col("ids").isNotNull())
-            .mapInArrow(run, "doc_id bigint, log_p double, n_bytes bigint")
+    model = (grams.select("gram", "n").mapInArrow(bodies, "shard int, ids binary, body binary")
+             .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))))
+    blocks = sharded_counts(docs).withColumn("part", F.pmod(F.xxhash64("ids"), F.lit(parts)).cast("int"))
+    return (blocks.unionByName(model).repartition("shard", "part")
+            .sortWithinPartitions("part", "shard", F.col("ids").isNotNull())
+            .select("shard", "ids", "body", "part").mapInArrow(run, "doc_id bigint, log_p double, n_bytes bigint")
             .groupBy("doc_id").agg(F.sum("log_p").alias("log_p"), F.sum("n_bytes").alias("n_bytes")))
 
 
@@ -261,10 +265,11 @@ def judge(docs: DataFrame, trusted: DataFrame, sample: int = SAMPLE) -> DataFram
     known = scored.join(chosen, "doc_id", "left_semi").where("perplexity is not null")
     quantile = F.percentile_approx("perplexity", F.lit(QUANTILE), F.lit(10_000))
     limits = known.groupBy("lang").agg(quantile.alias("own"), F.count("*").alias("n"))
-    overall = known.agg(quantile.alias("overall"))
-    return (scored.join(limits, "lang", "left").join(F.broadcast(overall))
+    overall = F.lit(known.agg(quantile).first()[0]).cast("double")
+    # The sample bounds the number of its languages.
+    return (scored.join(F.broadcast(limits), "lang", "left")
             .withColumn("threshold", MARGIN * F.when(F.col("n") >= MIN_TRUSTED, F.col("own"))
-                        .otherwise(F.col("overall")))
+                        .otherwise(overall))
             .select("doc_id", "lang", "perplexity", "threshold",
                     (F.col("perplexity").isNotNull()
                      & F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(True))).alias("kept")))
