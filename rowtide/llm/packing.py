@@ -16,6 +16,7 @@ columns are read.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -30,12 +31,29 @@ from rowtide.llm.common import read_table, stored
 
 SEQUENCE_LENGTH = 4096
 END_ID = 1
-CACHED_WORDS = 400_000
+CACHED_WORDS = 500_000
+CACHED_STEMS = 1_000_000
+# A word of Latin letters with signs behind it: both parts are always tokens of their own.
+STEM_AND_SIGNS = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)").fullmatch
 JOINED_WORDS = 2_000
+BORDER = "\x01"
 PIECES_SCHEMA = ("doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, "
                  "task int, nth bigint")
 
 
+def lower_latin(text: str) -> str:
+    """The text in lower case, if that surely changes no token; else as it is.
+
+    The tokenizer ignores case. Beyond Latin-1, lower case may depend on neighbours, and the
+    names of special tokens count only in lower case.
+    """
+    try:
+        text.encode("latin-1")
+    except UnicodeEncodeError:
+        return text
+    return text if "<|" in text else text.lower()
+
+
 class WordTokenizer:
     """A tokenizer that ignores white space, with the ids of words looked up once known."""
 
@@ -43,30 +61,47 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        # A special token marks the borders when many words are encoded in one call.
-        self.border = next(x for x in self.tokenizer.get_added_tokens_decoder().values()).content
-        self.border_id = self.tokenizer.token_to_id(self.border)
+        # A control character marks the borders when many words are encoded in one call.
+        self.border_id, = self._ids(BORDER)
         self.words: dict[str, bytes] = {}
+        self.stems: dict[str, bytes] = {}
 
     def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+        found, = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(found.ids, "<u4")
+
+    def _learn(self, stems: list[str]) -> None:
+        """Encode strings without white space or special tokens, many in one call."""
+        for start in range(0, len(stems), JOINED_WORDS):
+            group = stems[start:start + JOINED_WORDS]
+            ids = self._ids(f" {BORDER} ".join(group))
+            cuts = np.flatnonzero(ids == self.border_id)
+            blob = ids.tobytes()
+            for stem, a, b in zip(group, [0, *(cuts + 1).tolist()], [*cuts.tolist(), len(ids)],
+                                  strict=True):
+                self.stems[stem] = blob[4 * a:4 * b]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         if len(self.words) > CACHED_WORDS:
             self.words = {}
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        new = [w for w in set().union(*split) if w not in self.words]
-        plain = [w for w in new if "<|" not in w and w]
-        self.words.update((w, self._ids(w).tobytes()) for w in new if "<|" in w or not w)
-        for start in range(0, len(plain), JOINED_WORDS):
-            group = plain[start:start + JOINED_WORDS]
-            ids = self._ids(self.border.join(group))
-            cuts = np.flatnonzero(ids == self.border_id)
-            blob = ids.tobytes()
-            for word, a, b in zip(group, [0, *(cuts + 1).tolist()], [*cuts.tolist(), len(ids)],
-                                  strict=True):
-                self.words[word] = blob[4 * a:4 * b]
+        if len(self.stems) > CACHED_STEMS:
+            self.stems = {}
+        split = [lower_latin(text).replace("\n", " ").split(" ") for text in texts]
+        parts, whole = {}, []
+        for word in set().union(*split).difference(self.words):
+            if found := STEM_AND_SIGNS(word):
+                parts[word] = found[1].lower(), found[2]
+            elif word and "<|" not in word and BORDER not in word:
+                parts[word] = word, ""
+            else:
+                whole.append(word)
+        self.stems.setdefault("", b"")
+        wanted = {stem for pair in parts.values() for stem in pair}
+        self._learn([*wanted.difference(self.stems)])
+        stems = self.stems
+        self.words.update((word, stems[a] + stems[b]) for word, (a, b) in parts.items())
+        self.words.update((word, self._ids(word).tobytes()) for word in whole)
         return [b"".join(map(self.words.__getitem__, words)) for words in split]
 
 
