@@ -3,8 +3,9 @@
 A value decodes when it is a JSON object whose declared fields, where present, carry
 the declared type: integers for integer columns (a quoted "3 pcs" or 3.5 fails), any
 number for a double column, strings for text. Missing fields read as NULL and extra
-fields are ignored. Decoding runs in the JVM through `from_json` in permissive mode;
-the corrupt-record column marks values that do not fit the schema.
+fields are ignored. Decoding runs in the JVM: `from_json` in permissive mode reads the
+values and marks those that do not fit, and the parsed variant shows whether the text is
+strict JSON and which type each field has there.
 """
 
 from __future__ import annotations
@@ -20,6 +21,18 @@ def _with_corrupt_field(schema: T.StructType) -> T.StructType:
     return T.StructType(list(schema.fields) + [T.StructField(CORRUPT_FIELD, T.StringType())])
 
 
+def is_strict(value: Column, schema: T.StructType) -> Column:
+    """Whether the text is one JSON object whose declared fields have the declared types."""
+    variant = F.try_parse_json(value)
+    ok = variant.isNotNull() & value.rlike(r"^\s*\{[\s\S]*\}\s*$")
+    for field in schema.fields:
+        kind = F.coalesce(F.schema_of_variant(F.try_variant_get(variant, f"$.{field.name}", "variant")),
+                          F.lit("VOID"))
+        text = isinstance(field.dataType, T.StringType)
+        ok = ok & kind.rlike("^(STRING|VOID)$" if text else "^(BIGINT|DOUBLE|FLOAT|DECIMAL.*|VOID)$")
+    return F.coalesce(ok, F.lit(False))
+
+
 def decode_json(value: Column, schema: T.StructType) -> tuple[Column, Column]:
     """Return (decoded struct, decodes flag) for a JSON text column.
 
@@ -28,7 +41,8 @@ def decode_json(value: Column, schema: T.StructType) -> tuple[Column, Column]:
     """
     parsed = F.from_json(value, _with_corrupt_field(schema),
                          {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD})
-    ok = value.isNotNull() & parsed.isNotNull() & parsed.getField(CORRUPT_FIELD).isNull()
+    ok = (value.isNotNull() & parsed.isNotNull() & parsed.getField(CORRUPT_FIELD).isNull()
+          & is_strict(value, schema))
     return parsed, ok
 
 
@@ -44,7 +58,7 @@ def with_decoded(df: DataFrame, value: str, schema: T.StructType, out: str,
                          {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD})
     exploded = df.select("*", F.explode(F.array(parsed)).alias(out))
     flag = (F.col(value).isNotNull() & F.col(out).isNotNull()
-            & F.col(out).getField(CORRUPT_FIELD).isNull())
+            & F.col(out).getField(CORRUPT_FIELD).isNull() & is_strict(F.col(value), schema))
     return exploded.withColumn(ok, flag)
 
 

@@ -36,6 +36,9 @@ class Rollup:
     stage: str
 
 
+# Tasks among which the orders of one key are dealt.
+SALTS = 16
+
 PRODUCT_SALES = Rollup(schemas.PRODUCTS, "product_id", "product_id",
                        {"quantity": "quantity", "total_sales": "total_price"}, ["name"],
                        "product_sales")
@@ -48,9 +51,14 @@ def with_known_flag(capture: ShopCapture, facts: DataFrame, rollup: Rollup) -> D
     first = first_position_by_key(capture.states(rollup.dimension, unique=False),
                                   rollup.dimension.key, out="_first_seq") \
         .withColumnRenamed(rollup.dimension.key, "_dim_key")
-    joined = facts.join(first, facts[rollup.fact_key] == first["_dim_key"], "left")
+    # A best seller's orders are dealt to several tasks, each with its own copy of the one
+    # narrow row that the key has on the other side.
+    first = first.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    facts = facts.withColumn("_fact_salt", F.pmod(F.col("seq"), F.lit(SALTS)).cast("int"))
+    joined = facts.join(first, (facts[rollup.fact_key] == first["_dim_key"])
+                        & (facts["_fact_salt"] == first["_salt"]), "left").drop("_fact_salt", "_salt")
     known = F.coalesce(F.col("seq") >= F.col("_first_seq"), F.lit(False))
-    return joined.select(*facts.columns, known.alias("known"))
+    return joined.select(*[c for c in facts.columns if c != "_fact_salt"], known.alias("known"))
 
 
 def counted_orders(capture: ShopCapture, rollup: Rollup) -> DataFrame:

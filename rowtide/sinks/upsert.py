@@ -209,7 +209,7 @@ class UpsertTable:
         (rows.withColumn(_VERSION, F.lit(version).cast("long"))
          .withColumn("bucket", self._bucket())
          .select(*schema.names, _VERSION, _DELETED, "bucket")
-         .repartition("bucket").write.mode("overwrite")
+         .hint("rebalance", "bucket").write.mode("overwrite")
          .option("partitionOverwriteMode", "static").partitionBy("bucket")
          .parquet(f"{self.path}/data/{delta}"))
         buckets = {b: list(f) for b, f in (previous or {"buckets": {}})["buckets"].items()}
@@ -228,7 +228,7 @@ class UpsertTable:
         current = self._resolve(manifest, crowded)
         (current.withColumn(_VERSION, F.lit(version).cast("long"))
          .withColumn(_DELETED, F.lit(False)).withColumn("bucket", self._bucket())
-         .repartition("bucket").write.mode("overwrite")
+         .hint("rebalance", "bucket").write.mode("overwrite")
          .option("partitionOverwriteMode", "static").partitionBy("bucket")
          .parquet(f"{self.path}/data/{folder}"))
         written = self._written_buckets(folder)

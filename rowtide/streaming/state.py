@@ -208,7 +208,7 @@ class OrderState:
 
     def high_water(self, version: int) -> int | None:
         """The highest position processed before `version`."""
-        if not self.meta.exists():
+        if not self.meta.exists(below=version):
             return None
         rows = self.meta.read(below=version).where(F.col("name") == "seq").collect()
         return rows[0]["value"] if rows else None

@@ -11,7 +11,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import rows
+from row_values import rows
 from rowtide.operators.asof import asof_lookup
 from rowtide.operators.scan import Agg, ScanLayout, running_scan
 from rowtide.operators.versions import version_ranges

@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from conftest import rows
+from row_values import rows
 from rowtide.operators.scan import ScanLayout
 from rowtide.plans import current, orders, rejects, sales
 from shop_fixture import capture

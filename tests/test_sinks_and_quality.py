@@ -6,7 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from conftest import rows
+from row_values import rows
 from rowtide.operators.aggregates import leaderboard, number_rows, top_per_group
 from rowtide.operators.quality import (assign_keys, check_columns, check_unique,
                                        greedy_unique_accept)
