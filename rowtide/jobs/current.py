@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from rowtide import schemas
 from rowtide.functions.json_codec import encode_json
 from rowtide.jobs.capture_sql import with_capture
+from rowtide.jobs.rejected import with_rejects
 from rowtide.plans import current
 from rowtide.plans.capture import ShopCapture
 from rowtide.session import run_folder
@@ -22,12 +23,14 @@ from rowtide.sinks.upsert import UpsertTable
 
 def customer_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's last non-NULL first name, last name and email."""
-    return current.customer_latest(ShopCapture.load(spark, data_dir))
+    return current.customer_latest(with_rejects(
+        ShopCapture.load(spark, data_dir), "customer_latest", schemas.CUSTOMERS))
 
 
 def product_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's last non-NULL name, description, weight and price."""
-    return current.product_latest(ShopCapture.load(spark, data_dir))
+    return current.product_latest(with_rejects(
+        ShopCapture.load(spark, data_dir), "product_latest", schemas.PRODUCTS))
 
 
 def order_latest(spark: SparkSession, data_dir: str) -> DataFrame:

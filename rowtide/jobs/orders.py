@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rowtide import schemas
 from rowtide.jobs.capture_sql import with_capture
+from rowtide.jobs.rejected import write_rejects
 from rowtide.plans import orders
 from rowtide.plans.capture import ShopCapture
 from rowtide.session import run_folder
@@ -39,9 +40,10 @@ def enriched_order_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_enriched_orders(capture: ShopCapture, target: str, rejects: str,
                             version: int = 1) -> UpsertTable:
-    """Write undecodable order records as rejects and upsert the order detail table."""
+    """Write the undecodable records of all three tables as rejects and upsert the order detail table."""
     spark = capture.change_log.sparkSession
-    append_batch(capture.rejected(schemas.ORDERS).select("seq", "op", "after"), rejects, version)
+    write_rejects(capture, rejects, schemas.ORDERS, schemas.PRODUCTS, schemas.CUSTOMERS,
+                  version=version)
     table = UpsertTable(spark, target, "order_number")
     table.upsert(orders.enriched_orders(capture), version)
     return table

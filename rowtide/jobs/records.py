@@ -11,6 +11,7 @@ from rowtide.functions.dates import date_to_days, days_to_date
 from rowtide.functions.floats import widen_float
 from rowtide.functions.json_codec import decode_json
 from rowtide.jobs.capture_sql import with_capture
+from rowtide.jobs.rejected import with_rejects
 from rowtide.operators.cdc import cdc_unwrap, dedup_by_seq, key_id, log_scan, route_tables
 from rowtide.plans.capture import ShopCapture
 from rowtide.plans.rejects import rejects_log as rejects_plan
@@ -27,17 +28,23 @@ def decoded_records(capture: ShopCapture, entity: schemas.Entity) -> DataFrame:
 
 def decode_customer_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed customer row states decoded from the log with the declared schema."""
-    return decoded_records(ShopCapture(read_change_log(spark, data_dir), {}), schemas.CUSTOMERS)
+    capture = ShopCapture(read_change_log(spark, data_dir), {})
+    return decoded_records(with_rejects(capture, "decode_customers", schemas.CUSTOMERS),
+                           schemas.CUSTOMERS)
 
 
 def decode_product_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed product row states decoded from the log with the declared schema."""
-    return decoded_records(ShopCapture(read_change_log(spark, data_dir), {}), schemas.PRODUCTS)
+    capture = ShopCapture(read_change_log(spark, data_dir), {})
+    return decoded_records(with_rejects(capture, "decode_products", schemas.PRODUCTS),
+                           schemas.PRODUCTS)
 
 
 def decode_order_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed order row states decoded from the log with the declared schema."""
-    return decoded_records(ShopCapture(read_change_log(spark, data_dir), {}), schemas.ORDERS)
+    capture = ShopCapture(read_change_log(spark, data_dir), {})
+    return decoded_records(with_rejects(capture, "decode_orders", schemas.ORDERS),
+                           schemas.ORDERS)
 
 
 def keyed_records(log: DataFrame, entity: schemas.Entity) -> DataFrame:

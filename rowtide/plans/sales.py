@@ -4,7 +4,7 @@ An order record counts toward a total when its product (or purchaser) had at lea
 one insert or update before it; deleted dimension rows still count. Every insert and
 update record counts, so an updated order is counted again with its new values. The
 check needs only each key's first position, one row per key, so it is an equi-join
-rather than an as-of scan; a hot key is split by AQE's skew-join handling.
+rather than an as-of scan; a hot key's orders are dealt to several tasks by a salt.
 """
 
 from __future__ import annotations
