@@ -10,7 +10,7 @@ A text is kept if its perplexity is at most its language's threshold: a high qua
 the perplexities of trusted texts in that language, times MARGIN. Where a language has
 fewer than MIN_TRUSTED trusted texts, those of all languages together set the threshold.
 
-The model is fitted on at most SAMPLE trusted documents; everything else covers all rows.
+The counts cover every trusted document, so the model grows with the corpus.
 
 Defined results: a null or empty text has no perplexity and isn't kept. Rows with one id
 are scored together. If nothing is trusted, every text that isn't empty is kept. Columns
@@ -30,7 +30,6 @@ from pyspark.sql import functions as F
 from rowtide.llm.byte_bpe import text_blocks
 from rowtide.llm.common import read_table, stored
 
-SAMPLE = 20_000
 QUANTILE = 0.99
 MARGIN = 2.0
 MIN_TRUSTED = 30
@@ -249,25 +248,25 @@ def score(docs: DataFrame, grams: DataFrame) -> DataFrame:
             .groupBy("doc_id").agg(F.sum("log_p").alias("log_p"), F.sum("n_bytes").alias("n_bytes")))
 
 
-def judge(docs: DataFrame, trusted: DataFrame, sample: int = SAMPLE) -> DataFrame:
+def judge(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     """doc_id, lang, perplexity, threshold and kept for every document.
 
-    `trusted` holds the doc_id of trusted documents, of which `sample` at most are used.
+    `trusted` holds the doc_id of trusted documents.
     """
-    chosen = trusted.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
-    chosen = F.broadcast(stored(chosen, "trusted-sample"))
-    grams = stored(count_grams(docs.join(chosen, "doc_id", "left_semi")), "gram-counts")
+    trusted = stored(trusted.select("doc_id").distinct(), "trusted-documents")
+    grams = stored(count_grams(docs.select("doc_id", "text").join(trusted, "doc_id", "left_semi")),
+                   "gram-counts")
     perplexity = F.exp(-F.col("log_p") / F.col("n_bytes"))
     scores = score(docs, grams).select("doc_id", perplexity.alias("perplexity"))
     language = F.coalesce(F.col("lang").cast("string"), F.lit("und"))
     scored = stored(docs.select("doc_id", language.alias("lang")).join(scores, "doc_id", "left"),
                     "perplexities")
-    known = scored.join(chosen, "doc_id", "left_semi").where("perplexity is not null")
+    known = scored.join(trusted, "doc_id", "left_semi").where("perplexity is not null")
     quantile = F.percentile_approx("perplexity", F.lit(QUANTILE), F.lit(10_000))
-    limits = known.groupBy("lang").agg(quantile.alias("own"), F.count("*").alias("n"))
+    limits = stored(known.groupBy("lang").agg(quantile.alias("own"), F.count("*").alias("n")),
+                    "language-limits")
     overall = F.lit(known.agg(quantile).first()[0]).cast("double")
-    # The sample bounds the number of its languages.
-    return (scored.join(F.broadcast(limits), "lang", "left")
+    return (scored.join(limits, "lang", "left")
             .withColumn("threshold", MARGIN * F.when(F.col("n") >= MIN_TRUSTED, F.col("own"))
                         .otherwise(overall))
             .select("doc_id", "lang", "perplexity", "threshold",
