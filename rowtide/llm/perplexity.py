@@ -254,8 +254,9 @@ def judge(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     `trusted` holds the doc_id of trusted documents.
     """
     trusted = stored(trusted.select("doc_id").distinct(), "trusted-documents")
-    grams = stored(count_grams(docs.select("doc_id", "text").join(trusted, "doc_id", "left_semi")),
-                   "gram-counts")
+    # The texts are shuffled once, at every size.
+    texts = docs.select("doc_id", "text").join(trusted.hint("merge"), "doc_id", "left_semi")
+    grams = stored(count_grams(texts), "gram-counts")
     perplexity = F.exp(-F.col("log_p") / F.col("n_bytes"))
     scores = score(docs, grams).select("doc_id", perplexity.alias("perplexity"))
     language = F.coalesce(F.col("lang").cast("string"), F.lit("und"))
