@@ -22,21 +22,33 @@ def out_of_order(records: DataFrame) -> DataFrame:
     """Records that reached the log after a later change of the same source row.
 
     A record is overtaken when a record of the same table and key text has a higher
-    seq but an earlier `captured_at`. A suffix minimum of `captured_at` in descending
-    seq order finds the overtaken records without pairing rows; only those are then
-    paired with their row's records to count the overtakers.
+    seq but an earlier `captured_at`. Records that neither overtake nor are overtaken
+    are left out first. The others are numbered by `captured_at`; of two numbers, the
+    smaller one has a 0 and the larger one a 1 at the first bit that differs. So for each
+    bit, counting the later 0s among records with equal leading bits counts every
+    overtaker once, without pairing records.
     """
-    row = Window.partitionBy("source_table", "key").orderBy(F.col("seq").desc())
-    later_min = F.min("captured_at").over(row.rowsBetween(Window.unboundedPreceding, -1))
-    base = records.select("seq", "source_table", "key", "captured_at")
-    flagged = base.select("*", later_min.alias("_later_min")) \
-        .where(F.col("_later_min") < F.col("captured_at")).drop("_later_min")
-    later = base.select("source_table", "key", F.col("seq").alias("_s_seq"),
-                        F.col("captured_at").alias("_s_cap"))
-    pairs = flagged.join(later, ["source_table", "key"]).where(
-        (F.col("_s_seq") > F.col("seq")) & (F.col("_s_cap") < F.col("captured_at")))
-    return (pairs.groupBy("seq", "source_table", "key", "captured_at")
-            .agg(F.count(F.lit(1)).alias("overtaken_by")))
+    base = records.select("seq", "source_table", "key", "captured_at").where(
+        "source_table is not null and key is not null and captured_at is not null")
+    row = Window.partitionBy("source_table", "key")
+    earlier = Window.unboundedPreceding, -1
+    involved = (base
+                .withColumn("_before", F.max("captured_at").over(row.orderBy("seq").rowsBetween(*earlier)))
+                .withColumn("_after", F.min("captured_at").over(
+                    row.orderBy(F.desc("seq")).rowsBetween(*earlier)))
+                .where("_before > captured_at or _after < captured_at").drop("_before", "_after"))
+    numbered = (involved
+                .withColumn("_place", F.row_number().over(row.orderBy("captured_at", "seq")))
+                .withColumn("_bits", F.length(F.bin(F.count(F.lit(1)).over(row)))))
+    levels = numbered.select(
+        *base.columns, "_place", F.explode(F.sequence(F.lit(0), F.col("_bits") - 1)).alias("_bit")) \
+        .withColumn("_lead", F.expr("shiftright(_place, _bit + 1)")) \
+        .withColumn("_one", F.expr("shiftright(_place, _bit) & 1"))
+    later = Window.partitionBy("source_table", "key", "_bit", "_lead").orderBy(F.desc("seq")) \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (levels.withColumn("_n", F.sum(1 - F.col("_one")).over(later)).where("_one = 1")
+            .groupBy(*base.columns).agg(F.sum("_n").cast("long").alias("overtaken_by"))
+            .where("overtaken_by > 0"))
 
 
 def out_of_order_records(spark: SparkSession, data_dir: str) -> DataFrame:
