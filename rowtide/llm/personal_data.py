@@ -36,6 +36,7 @@ ROUNDS = 3
 MIN_SEEDS = 5        # different known identifiers that a pattern must have led to
 MIN_SCORE = 0.8
 CONTEXT_CHARS = 80   # how far before a token its pattern may begin
+BLOCK = 256          # results that are put together at once
 _SPAN = "start int, kind int, end int, value string, lead string"
 
 
@@ -69,23 +70,43 @@ def valid_match(kind: str):
     return lambda span: is_valid(kind, span["value"])
 
 
+def running(items: Column, step, result: str) -> Column:
+    """The results of `step(at, item)` for all items in order; `at` is 0 at first.
+
+    `step` returns the next `at` and a result of type `result`. Results are gathered in
+    blocks, since adding each to one growing array takes too long for very many items.
+    """
+
+    def of_item(state: Column, item: Column) -> Column:
+        at, found = step(state["at"], item)
+        return F.struct(at.alias("at"), F.concat(state["out"], F.array(found)).alias("out"))
+
+    def of_block(state: Column, first: Column) -> Column:
+        none = F.struct(state["at"].alias("at"), F.array().cast(f"array<{result}>").alias("out"))
+        block = F.aggregate(F.slice(items, first, F.lit(BLOCK)), none, of_item)
+        return bind(block, lambda x: F.struct(
+            x["at"].alias("at"), F.concat(state["out"], F.array(x["out"])).alias("out")))
+
+    none = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<array<{result}>>").alias("out"))
+    firsts = F.when(F.size(items) > 0, F.sequence(F.lit(1), F.size(items), F.lit(BLOCK))) \
+        .otherwise(F.array().cast("array<int>"))
+    return F.flatten(F.aggregate(firsts, none, of_block, lambda state: state["out"]))
+
+
 def matches(text: Column, pattern: str, kind: int) -> Column:
     """All matches as spans in code points; `lead` is the text since the match before."""
 
     def locate(both: Column) -> Column:
-        def step(state: Column, i: Column) -> Column:
-            lead, value = F.get(both["between"], i), F.get(both["found"], i)
-            start = state["at"] + F.length(lead)
-            end = start + F.length(value)
-            span = F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"),
-                            value.alias("value"), F.right(lead, F.lit(CONTEXT_CHARS)).alias("lead"))
-            return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
-
-        none = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<struct<{_typed(_SPAN)}>>")
-                        .alias("spans"))
-        places = F.when(F.size(both["found"]) > 0, F.sequence(F.lit(0), F.size(both["found"]) - 1)) \
-            .otherwise(F.array().cast("array<int>"))
-        return F.aggregate(places, none, step, lambda state: state["spans"])
+        def step(at: Column, pair: Column) -> tuple[Column, Column]:
+            start = at + F.length(pair["lead"])
+            end = start + F.length(pair["value"])
+            return end, F.struct(
+                start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"),
+                pair["value"].alias("value"), F.right(pair["lead"], F.lit(CONTEXT_CHARS)).alias("lead"))
+
+        pairs = F.transform(both["found"], lambda value, i: F.struct(
+            value.alias("value"), F.get(both["between"], i).alias("lead")))
+        return bind(pairs, lambda x: running(x, step, f"struct<{_typed(_SPAN)}>"))
 
     return bind(F.struct(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("found"),
                          F.split(text, pattern, -1).alias("between")), locate)
@@ -173,16 +194,14 @@ def redact(docs: DataFrame) -> DataFrame:
         .dropDuplicates(["_doc", "_body"]))
     text = whole_text(docs)
 
-    def step(state: Column, x: Column) -> Column:
+    def step(at: Column, x: Column) -> tuple[Column, Column]:
         # A span that begins inside the one before only moves the end.
-        part = F.when(x["start"] >= state["at"], F.concat(
-            F.col("text").substr(state["at"] + 1, x["start"] - state["at"]), F.get(names, x["kind"])))
-        return F.struct(F.greatest(state["at"], x["end"]).alias("at"),
-                        F.concat(state["parts"], F.array(F.coalesce(part, F.lit("")))).alias("parts"))
-
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-    clean = F.aggregate("_spans", start, step, lambda s: F.concat(
-        F.array_join(s["parts"], ""), F.col("text").substr(s["at"] + 1, F.length("text"))))
+        part = F.when(x["start"] >= at, F.concat(
+            F.col("text").substr(at + 1, x["start"] - at), F.get(names, x["kind"])))
+        return F.greatest(at, x["end"]), F.coalesce(part, F.lit(""))
+
+    rest = F.col("text").substr(F.array_max(F.col("_spans.end")) + 1, F.length("text"))
+    clean = F.concat(F.array_join(running(F.col("_spans"), step, "string"), ""), rest)
     joined = docs.join(spans, (docs["doc_id"] == F.col("_doc")) & (F.xxhash64(text) == F.col("_body")), "left")
     return joined.select(*[
         F.when(F.col("_doc").isNull(), docs[c]).otherwise(clean).alias(c) if c == "text" else docs[c]

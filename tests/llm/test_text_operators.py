@@ -127,6 +127,16 @@ def test_personal_data(spark):
     assert clean[1] is None
 
 
+def test_personal_data_in_a_text_full_of_numbers(spark):
+    # Made-up address and numbers.
+    text = "10.0.0.1 " + " ".join(map(str, range(100_000))) + " write to a.b@example.org now"
+    docs = spark.createDataFrame([(1, text)], "doc_id bigint, text string")
+    known = personal_data.find_spans(docs).first()["known"]
+    at = text.index("a.b@")
+    assert [tuple(x) for x in known if x["kind"] < 2] == [(0, 1, 8), (at, 0, at + 15)]
+    assert personal_data.redact(docs).first()["text"].endswith(" write to <email> now")
+
+
 def test_licences_against_search():
     automaton = licenses.LicenceAutomaton(licenses.PHRASES, licenses.TEMPLATES)
     rng = random.Random(2)
