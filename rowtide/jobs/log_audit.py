@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rowtide import schemas
 from rowtide.operators.aggregates import top_per_group
 from rowtide.operators.cdc import captured, dedup_by_seq, key_id
-from rowtide.operators.scan import Agg, ScanLayout, running_scan
+from rowtide.operators.scan import Agg, running_scan
 from rowtide.plans.capture import ShopCapture
 from rowtide.sources.tables import read_change_log
 
@@ -113,7 +113,7 @@ def buyers_per_product_approx(spark: SparkSession, data_dir: str, rsd: float = 0
             .agg(F.approx_count_distinct("purchaser", rsd).cast("double").alias("buyers")))
 
 
-def ignored_deletes_plan(capture: ShopCapture, layout: ScanLayout | None = None) -> DataFrame:
+def ignored_deletes_plan(capture: ShopCapture) -> DataFrame:
     """Deletes with the number of later records that still use the deleted row.
 
     Later uses are decodable order inserts and updates naming a deleted customer as
@@ -151,7 +151,7 @@ def ignored_deletes_plan(capture: ShopCapture, layout: ScanLayout | None = None)
                           F.lit(0).alias("_tier")))
     scanned = running_scan(rows, ["source_table", "id"], ["seq", "_tier"],
                            [Agg("_upto", "sum", "_use")], tie_rank="_tier",
-                           salt_columns=["source_table", "id"], layout=layout)
+                           bucket_rows=capture.bucket_rows)
     at_deletes = scanned.where(F.col("_tier") == 0).select("source_table", "id", "seq", "_upto")
     counted = (at_deletes.join(totals, ["source_table", "id"], "left")
                .select("seq", "source_table", "id",
@@ -165,8 +165,7 @@ def ignored_deletes_plan(capture: ShopCapture, layout: ScanLayout | None = None)
 
 def ignored_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Captured deletes that downstream tables ignore, with later uses of the deleted row."""
-    capture = ShopCapture.with_layout(read_change_log(spark, data_dir), {})
-    return ignored_deletes_plan(capture, capture.layout)
+    return ignored_deletes_plan(ShopCapture(read_change_log(spark, data_dir), {}))
 
 
 LOG_DEDUP_SQL = "SELECT DISTINCT seq, source_table, op, key, after, source_ts, captured_at FROM change_log"

@@ -16,12 +16,12 @@ from rowtide.sinks.upsert import UpsertTable
 
 def order_product_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order record with the product as it stood when the record arrived."""
-    return orders.order_product_asof(ShopCapture.load(spark, data_dir))
+    return orders.order_product_asof(ShopCapture.load(spark, data_dir).decode_once())
 
 
 def order_customer_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order record with its purchaser as the customer stood when the record arrived."""
-    return orders.order_customer_asof(ShopCapture.load(spark, data_dir))
+    return orders.order_customer_asof(ShopCapture.load(spark, data_dir).decode_once())
 
 
 def publish_order_events(capture: ShopCapture, log_path: str, batch_id: int = 0) -> None:
@@ -33,7 +33,7 @@ def publish_order_events(capture: ShopCapture, log_path: str, batch_id: int = 0)
 def enriched_order_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append-only log of every order insert and update, enriched as of its arrival."""
     run = run_folder(spark, "enriched_order_events")
-    publish_order_events(ShopCapture.load(spark, data_dir), f"{run}/enriched_order_events")
+    publish_order_events(ShopCapture.load(spark, data_dir).decode_once(), f"{run}/enriched_order_events")
     return read_log(spark, f"{run}/enriched_order_events", fmt=AVRO_FORMAT) \
         .select("seq", *orders.ENRICHED_ORDER_COLUMNS)
 
@@ -52,7 +52,7 @@ def publish_enriched_orders(capture: ShopCapture, target: str, rejects: str,
 def enriched_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order detail table: each order's last record, enriched as of that record."""
     run = run_folder(spark, "enriched_orders")
-    table = publish_enriched_orders(ShopCapture.load(spark, data_dir), f"{run}/enriched_orders",
+    table = publish_enriched_orders(ShopCapture.load(spark, data_dir).decode_once(), f"{run}/enriched_orders",
                                     f"{run}/rejects")
     return table.read().select(*orders.ENRICHED_ORDER_COLUMNS)
 

@@ -104,7 +104,7 @@ def order_records_avro(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejects_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-record failures: undecodable records and orders with an unknown dimension."""
-    return rejects_plan(ShopCapture.load(spark, data_dir))
+    return rejects_plan(ShopCapture.load(spark, data_dir).decode_once())
 
 
 def unwrap_changes(spark: SparkSession, data_dir: str) -> DataFrame:

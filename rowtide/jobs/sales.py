@@ -15,12 +15,12 @@ from rowtide.sinks.upsert import UpsertTable
 
 def product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """All-time units and revenue per product over counted order records."""
-    return sales.product_sales(ShopCapture.load(spark, data_dir))
+    return sales.product_sales(ShopCapture.load(spark, data_dir).decode_once())
 
 
 def customer_spent(spark: SparkSession, data_dir: str) -> DataFrame:
     """All-time spend per customer over counted order records."""
-    return sales.customer_spent(ShopCapture.load(spark, data_dir))
+    return sales.customer_spent(ShopCapture.load(spark, data_dir).decode_once())
 
 
 def publish_rollup(capture: ShopCapture, rollup: sales.Rollup, target: str, rejects: str,
@@ -42,7 +42,7 @@ def publish_rollup(capture: ShopCapture, rollup: sales.Rollup, target: str, reje
 def enriched_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product sales report table: units, revenue and current product name."""
     run = run_folder(spark, "enriched_sales")
-    table = publish_rollup(ShopCapture.load(spark, data_dir), sales.PRODUCT_SALES,
+    table = publish_rollup(ShopCapture.load(spark, data_dir).decode_once(), sales.PRODUCT_SALES,
                            f"{run}/enriched_sales", f"{run}/rejects")
     return table.read().select("product_id", "name", "quantity", "total_sales")
 
@@ -50,39 +50,39 @@ def enriched_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def enriched_customer_spent(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer spend report table: spend and current first and last name."""
     run = run_folder(spark, "enriched_customer_spent")
-    table = publish_rollup(ShopCapture.load(spark, data_dir), sales.CUSTOMER_SPENT,
+    table = publish_rollup(ShopCapture.load(spark, data_dir).decode_once(), sales.CUSTOMER_SPENT,
                            f"{run}/enriched_customer_spent", f"{run}/rejects")
     return table.read().select("id", "first_name", "last_name", "total_spent")
 
 
 def enriched_sales_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Successive versions of each product's sales row, one per change."""
-    return sales.enriched_sales_changelog(ShopCapture.load(spark, data_dir))
+    return sales.enriched_sales_changelog(ShopCapture.load(spark, data_dir).decode_once())
 
 
 def enriched_customer_spent_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Successive versions of each customer's spend row, one per change."""
-    return sales.enriched_customer_spent_changelog(ShopCapture.load(spark, data_dir))
+    return sales.enriched_customer_spent_changelog(ShopCapture.load(spark, data_dir).decode_once())
 
 
 def sales_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every product's sales row with its place by revenue."""
-    return sales.sales_leaderboard(sales.enriched_sales(ShopCapture.load(spark, data_dir)))
+    return sales.sales_leaderboard(sales.enriched_sales(ShopCapture.load(spark, data_dir).decode_once()))
 
 
 def spend_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's spend row with its place by spend."""
-    return sales.spend_leaderboard(sales.enriched_customer_spent(ShopCapture.load(spark, data_dir)))
+    return sales.spend_leaderboard(sales.enriched_customer_spent(ShopCapture.load(spark, data_dir).decode_once()))
 
 
 def product_sales_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales per product counting each order once with its current values."""
-    return sales.product_sales_once(ShopCapture.load(spark, data_dir))
+    return sales.product_sales_once(ShopCapture.load(spark, data_dir).decode_once())
 
 
 def sales_overcount_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per product, how far running totals exceed once-per-order totals."""
-    return sales.sales_overcount_audit(ShopCapture.load(spark, data_dir))
+    return sales.sales_overcount_audit(ShopCapture.load(spark, data_dir).decode_once())
 
 
 _KNOWN_FIRSTS = """pfirst AS (SELECT id, min(seq) AS first_seq FROM products_s WHERE id IS NOT NULL GROUP BY id),

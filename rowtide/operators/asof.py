@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.operators.scan import Agg, ScanLayout, running_scan
+from rowtide.operators.scan import BUCKET_ROWS, Agg, running_scan
 
 _FACT = "_asof_fact"
 _KNOWN = "_asof_known"
@@ -23,12 +23,13 @@ _KNOWN = "_asof_known"
 
 def asof_lookup(facts: DataFrame, dims: DataFrame, *, fact_key: str, dim_key: str,
                 columns: dict[str, str], known: str | None = None, order: str = "seq",
-                layout: ScanLayout | None = None) -> DataFrame:
+                spread: str | None = None, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
     """Facts with dimension state as of each fact.
 
     `columns` maps output names to dimension columns. `known` names an optional
     boolean output that is true when the key had any dimension record before the fact.
-    Both inputs carry the position column `order`.
+    Both inputs carry the position column `order`. `spread` names a number that is unique
+    among the facts of the snapshot position, by which a hot key's facts there are split.
     """
     dim_cols = list(columns.values())
     outs = list(columns.keys()) + ([known] if known else [])
@@ -36,7 +37,7 @@ def asof_lookup(facts: DataFrame, dims: DataFrame, *, fact_key: str, dim_key: st
 
     dim_rows = dims.where(F.col(dim_key).isNotNull()).select(
         F.col(dim_key).alias("_asof_key"), F.col(order).alias("_asof_pos"),
-        F.lit(0).alias("_asof_tier"),
+        F.lit(0).alias("_asof_tier"), F.lit(None).cast("long").alias("_asof_spread"),
         *[F.col(c).alias(f"_asof_d{i}") for i, c in enumerate(dim_cols)],
         F.lit(True).alias(_KNOWN), F.lit(None).cast(facts.select(
             F.struct(*fact_fields).alias(_FACT)).schema[_FACT].dataType).alias(_FACT))
@@ -44,6 +45,7 @@ def asof_lookup(facts: DataFrame, dims: DataFrame, *, fact_key: str, dim_key: st
     fact_rows = keyed.select(
         F.col(fact_key).alias("_asof_key"), F.col(order).alias("_asof_pos"),
         F.lit(1).alias("_asof_tier"),
+        (F.col(spread) if spread else F.lit(None)).cast("long").alias("_asof_spread"),
         *[F.lit(None).cast(dims.schema[c].dataType).alias(f"_asof_d{i}")
           for i, c in enumerate(dim_cols)],
         F.lit(None).cast("boolean").alias(_KNOWN), F.struct(*fact_fields).alias(_FACT))
@@ -53,7 +55,7 @@ def asof_lookup(facts: DataFrame, dims: DataFrame, *, fact_key: str, dim_key: st
         aggs.append(Agg(known, "last", _KNOWN))
     scanned = running_scan(dim_rows.unionByName(fact_rows), ["_asof_key"],
                            ["_asof_pos", "_asof_tier"], aggs, tie_rank="_asof_tier",
-                           salt_columns=[_FACT], layout=layout)
+                           spread="_asof_spread", bucket_rows=bucket_rows)
     matched = scanned.where(F.col("_asof_tier") == 1).select(
         *[F.col(_FACT).getField(c).alias(c) for c in fact_fields], *outs)
     if known:

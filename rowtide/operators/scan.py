@@ -4,26 +4,24 @@
 its key up to itself: sums, last non-NULL values, minima and maxima, plus the order
 value of the key's next row. The plain formulation is one window partitioned by key,
 which sends all rows of a key to one task: with one product in a tenth of all orders
-that task would hold a tenth of the data.
+that task would hold a tenth of the data. So the scan runs as a two-level prefix scan:
 
-With a `ScanLayout` the scan runs as a two-level prefix scan instead:
-
-1. Each row gets a bucket, a range of log positions (`seq`). Rows of one key in one
-   bucket form a group of bounded size, and groups are hash-partitioned across tasks.
+1. Each row gets a bucket, a range of `bucket_rows` log positions (`seq`). Positions are
+   unique in the log, so rows of one key in one bucket form a group of bounded size, and
+   groups are hash-partitioned across tasks.
 2. Inside each (key, bucket) group a window computes the in-bucket running values.
 3. A partial aggregate summarises each (key, bucket); a window over the summaries of a
    key, at most one row per bucket, yields the carry-in from earlier buckets.
 4. An equi-join on (key, bucket), one carry row per group, combines the two.
 
-The snapshot position (`start`) holds one row per source row, all at the same log
-position, so the layout splits it further: by tie rank (dimension rows before facts)
-and by a deterministic hash salt. Rows at one position are unordered among themselves,
-so any split of them into consecutive sub-buckets gives the same results.
+The snapshot position holds one row per source row, all at the same log position. Its
+rows are split by tie rank (dimension rows before facts) and then by ranges of `spread`,
+a number that is unique among them, such as an order number. Rows at one position are
+unordered among themselves, so any split into consecutive buckets gives the same results.
 """
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -31,62 +29,12 @@ from pyspark.sql import functions as F
 
 from rowtide.schemas import SNAPSHOT_SEQ
 
-# Rows per log-range bucket: a (key, bucket) group holds at most this many rows.
-DEFAULT_BUCKET_ROWS = 4_000_000
-# Inputs whose files total less than this are scanned without buckets: a whole key's
-# rows then fit one task anyway, and the split would only add stages.
-SPLIT_THRESHOLD_BYTES = 256 * 1024 * 1024
-
-
-def estimated_bytes(df: DataFrame) -> int | None:
-    """The optimizer's size estimate of a DataFrame (file sizes for a scan); no job runs.
-
-    None when the session does not expose plan statistics (a Spark Connect client).
-    """
-    try:
-        size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    except AttributeError:
-        return None
-    return int(size if isinstance(size, int) else size.toString())
-
+# Log positions in a bucket: a (key, bucket) group holds at most this many rows.
+BUCKET_ROWS = 4_000_000
 
 _AGGS = ("sum", "last", "min", "max")
 
 
-@dataclass(frozen=True)
-class ScanLayout:
-    """How log positions are cut into buckets.
-
-    Rows after the start position fall into equal-width ranges of `width` seq values
-    from `low`; rows at the start position are spread over `start_salts` sub-buckets.
-    """
-
-    low: int
-    width: int
-    start_salts: int
-
-    @staticmethod
-    def plan(log_positions: DataFrame, start_rows: int, bucket_rows: int = DEFAULT_BUCKET_ROWS,
-             order: str = "seq") -> "ScanLayout | None":
-        """Layout for a log, or None when the whole log fits in one bucket.
-
-        Reads only the position column of the log: three numbers reach the driver.
-        """
-        if start_rows < 0:
-            start_rows = 0
-        stats = log_positions.where(F.col(order) > SNAPSHOT_SEQ).agg(
-            F.count(F.lit(1)).alias("n"), F.min(order).alias("lo"), F.max(order).alias("hi")).first()
-        n, lo, hi = stats["n"], stats["lo"], stats["hi"]
-        if n + start_rows <= bucket_rows:
-            return None
-        if not n:
-            lo, hi = SNAPSHOT_SEQ + 1, SNAPSHOT_SEQ + 1
-        buckets = max(1, math.ceil(n / bucket_rows))
-        width = max(1, math.ceil((hi - lo + 1) / buckets))
-        salts = max(1, math.ceil(start_rows / bucket_rows))
-        return ScanLayout(int(lo), int(width), int(salts))
-
-
 @dataclass(frozen=True)
 class Agg:
     """One running aggregate: `func` of `column`, written to `out`.
@@ -127,34 +75,27 @@ def _combine(agg: Agg, inner: Column, carry: Column) -> Column:
 
 def running_scan(rows: DataFrame, keys: list[str], order: list[str], aggs: list[Agg], *,
                  next_out: str | None = None, tie_rank: str | None = None,
-                 salt_columns: list[str] | None = None,
-                 layout: ScanLayout | None = None) -> DataFrame:
+                 spread: str | None = None, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
     """Add running aggregates over each key's rows in `order` (first column: `seq`).
 
     Rows whose `order` values tie are mutually unordered; callers make positions
     unique where the result depends on it. `tie_rank` (a small non-negative integer,
-    part of `order`) and `salt_columns` let the layout split the start position.
+    part of `order`) and `spread` split the rows of the snapshot position. Keys must
+    not be NULL.
     """
     seq = order[0]
-    if layout is None:
-        running = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-        before = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-        cols = [_window_agg(a, F.col(a.column), running if a.inclusive else before).alias(a.out)
-                for a in aggs]
-        if next_out:
-            cols.append(F.lead(seq).over(Window.partitionBy(*keys).orderBy(*order)).alias(next_out))
-        return rows.select("*", *cols)
-
-    salts = layout.start_salts
     at_start = F.col(seq) == F.lit(SNAPSHOT_SEQ)
-    major = F.when(at_start, F.lit(-1)).otherwise(
-        F.floor((F.col(seq) - F.lit(layout.low)) / F.lit(layout.width))).cast("long")
-    salt = (F.pmod(F.xxhash64(*[F.col(c) for c in salt_columns]), F.lit(salts))
-            if salt_columns else F.lit(0))
-    rank = F.col(tie_rank).cast("long") if tie_rank else F.lit(0).cast("long")
-    minor = F.when(at_start, rank * F.lit(salts) + salt).otherwise(F.lit(0)).cast("long")
-    tagged = rows.withColumn("_rs_major", major).withColumn("_rs_minor", minor)
-    group = [*keys, "_rs_major", "_rs_minor"]
+    width = F.lit(bucket_rows)
+    zero = F.lit(0).cast("long")
+    range_of = lambda c: F.floor(F.col(c) / width).cast("long")
+    parts = {
+        "_rs_range": F.when(at_start, F.lit(-1).cast("long")).otherwise(range_of(seq)),
+        "_rs_rank": F.when(at_start, F.col(tie_rank).cast("long")).otherwise(zero) if tie_rank else zero,
+        "_rs_part": F.when(at_start, F.coalesce(range_of(spread), zero)).otherwise(zero)
+        if spread else zero,
+    }
+    tagged = rows.select("*", *[c.alias(name) for name, c in parts.items()])
+    group = [*keys, *parts]
 
     # In-bucket running values.
     in_running = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
@@ -181,7 +122,7 @@ def running_scan(rows: DataFrame, keys: list[str], order: list[str], aggs: list[
             summary_cols.append(F.max(c).alias(f"_rs_b_{i}"))
     summary_cols.append(F.min(seq).alias("_rs_b_first"))
     summary = tagged.groupBy(*group).agg(*summary_cols)
-    bucket_order = Window.partitionBy(*keys).orderBy("_rs_major", "_rs_minor")
+    bucket_order = Window.partitionBy(*keys).orderBy(*parts)
     earlier = bucket_order.rowsBetween(Window.unboundedPreceding, -1)
     carry_cols = [_window_agg(a, F.col(f"_rs_b_{i}"), earlier).alias(f"_rs_c_{i}")
                   for i, a in enumerate(aggs)]

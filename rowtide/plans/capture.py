@@ -20,7 +20,7 @@ dedup shuffle altogether.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,44 +29,55 @@ from rowtide import schemas
 from rowtide.functions.dates import date_to_days, days_to_date
 from rowtide.functions.floats import widen_float
 from rowtide.operators.cdc import captured, decode_entity, dedup_by_seq
-from rowtide.operators.scan import (DEFAULT_BUCKET_ROWS, SPLIT_THRESHOLD_BYTES, ScanLayout,
-                                    estimated_bytes)
+from rowtide.functions.json_codec import with_decoded
+from rowtide.operators.scan import BUCKET_ROWS
+from rowtide.session import run_folder
 from rowtide.sources.tables import read_change_log, read_snapshot
 
 LOG_COLUMNS = ["seq", "source_table", "op", "key", "after"]
 
 
-@dataclass
+@dataclass(frozen=True)
 class ShopCapture:
-    """Snapshot tables plus the change log, with the scan layout for their positions."""
+    """Snapshot tables plus the change log.
+
+    `bucket_rows` bounds how many log positions of one key a running scan takes at once.
+    `typed` holds the decoded log where `decode_once` has written it.
+    """
 
     change_log: DataFrame
     snapshots: dict[str, DataFrame]
-    layout: ScanLayout | None = None
+    bucket_rows: int = BUCKET_ROWS
+    typed: DataFrame | None = None
 
     @classmethod
-    def load(cls, spark: SparkSession, data_dir: str, bucket_rows: int = DEFAULT_BUCKET_ROWS,
-             split_bytes: int = SPLIT_THRESHOLD_BYTES) -> "ShopCapture":
-        change_log = read_change_log(spark, data_dir)
-        snapshots = {e.name: read_snapshot(spark, data_dir, e) for e in schemas.ENTITIES}
-        return cls.with_layout(change_log, snapshots, bucket_rows, split_bytes)
+    def load(cls, spark: SparkSession, data_dir: str) -> "ShopCapture":
+        return cls(read_change_log(spark, data_dir),
+                   {e.name: read_snapshot(spark, data_dir, e) for e in schemas.ENTITIES})
 
-    @classmethod
-    def with_layout(cls, change_log: DataFrame, snapshots: dict[str, DataFrame],
-                    bucket_rows: int = DEFAULT_BUCKET_ROWS,
-                    split_bytes: int = SPLIT_THRESHOLD_BYTES) -> "ShopCapture":
-        """Plan the scan layout from the log's positions and the snapshot sizes.
-
-        Small inputs (by the optimizer's file-size estimate) need no split and cost no
-        job; otherwise one aggregate over the snapshot sizes and the log's positions
-        sizes the buckets.
+    def decode_once(self) -> "ShopCapture":
+        """This capture with its log decoded to typed rows in the shared work folder.
+
+        One pass over the log's JSON serves all tables. Jobs that look at several tables,
+        or at one repeatedly, then read only the typed columns they need. The text itself
+        is kept only for records that do not decode.
         """
-        sizes = [estimated_bytes(df) for df in [change_log, *snapshots.values()]]
-        if None not in sizes and sum(sizes) < split_bytes:
-            return cls(change_log, snapshots, None)
-        start_rows = sum(df.count() for df in snapshots.values())
-        layout = ScanLayout.plan(captured(change_log).select("seq"), start_rows, bucket_rows)
-        return cls(change_log, snapshots, layout)
+        rows = captured(self.change_log).where(F.col("op").isin("c", "u")).select(
+            "seq", "source_table", "op", "after")
+        decodes = F.lit(False)
+        for e in schemas.ENTITIES:
+            rows = with_decoded(rows.withColumn(f"_{e.name}_text", F.when(
+                F.col("source_table") == e.source_table, F.col("after"))),
+                f"_{e.name}_text", e.wire_schema, f"_{e.name}", f"_{e.name}_ok")
+            decodes = decodes | F.col(f"_{e.name}_ok")
+        typed = rows.select(
+            "seq", "source_table", "op", decodes.alias("decodes"),
+            F.when(~decodes, F.col("after")).alias("after"),
+            *[F.struct(*[F.col(f"_{e.name}").getField(c).alias(c) for c in e.columns]).alias(e.name)
+              for e in schemas.ENTITIES])
+        path = f"{run_folder(self.change_log.sparkSession, 'decoded-log')}/records"
+        typed.write.partitionBy("source_table").parquet(path)
+        return replace(self, typed=self.change_log.sparkSession.read.schema(typed.schema).parquet(path))
 
     # -- the log ---------------------------------------------------------------
 
@@ -77,8 +88,12 @@ class ShopCapture:
     def decoded(self, entity: schemas.Entity) -> DataFrame:
         """Insert and update records of `entity`: seq, op, after, decodes, wire columns.
 
-        Repeated deliveries are still present; project, then deduplicate.
+        Repeated deliveries are still present; project, then deduplicate. After
+        `decode_once`, `after` is NULL for records that decode.
         """
+        if self.typed is not None:
+            return self.typed.where(F.col("source_table") == entity.source_table).select(
+                "seq", "op", "after", "decodes", f"{entity.name}.*")
         return decode_entity(captured(self.change_log).select(*LOG_COLUMNS), entity)
 
     def rejected(self, entity: schemas.Entity) -> DataFrame:

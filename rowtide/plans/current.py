@@ -42,7 +42,7 @@ def mirror_table(capture: ShopCapture, entity: schemas.Entity) -> DataFrame:
 def versions(capture: ShopCapture, entity: schemas.Entity) -> DataFrame:
     """One version per snapshot row or decodable record, with its validity range."""
     return version_ranges(capture.states(entity), entity.key, entity.value_columns,
-                          layout=capture.layout)
+                          bucket_rows=capture.bucket_rows)
 
 
 def product_versions(capture: ShopCapture) -> DataFrame:

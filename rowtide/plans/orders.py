@@ -22,13 +22,15 @@ ORDER_FACT_COLUMNS = ["seq", "order_number", "order_date", "purchaser", "quantit
 def with_product_asof(capture: ShopCapture, facts: DataFrame, columns: dict[str, str],
                       fact_key: str = "product_id") -> DataFrame:
     return asof_lookup(facts, capture.states(schemas.PRODUCTS, unique=False), fact_key=fact_key,
-                       dim_key="id", columns=columns, layout=capture.layout)
+                       dim_key="id", columns=columns, spread="order_number",
+                       bucket_rows=capture.bucket_rows)
 
 
 def with_customer_asof(capture: ShopCapture, facts: DataFrame, columns: dict[str, str],
                        fact_key: str = "purchaser") -> DataFrame:
     return asof_lookup(facts, capture.states(schemas.CUSTOMERS, unique=False), fact_key=fact_key,
-                       dim_key="id", columns=columns, layout=capture.layout)
+                       dim_key="id", columns=columns, spread="order_number",
+                       bucket_rows=capture.bucket_rows)
 
 
 def order_records(capture: ShopCapture, unique: bool = True) -> DataFrame:

@@ -11,6 +11,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from rowtide.operators.cdc import dedup_by_seq
 from rowtide.plans.capture import ShopCapture
 from rowtide.plans.sales import CUSTOMER_SPENT, PRODUCT_SALES, Rollup, with_known_flag
 
+
 def decode_rejects(capture: ShopCapture) -> DataFrame:
     """Undecodable inserts and updates of the captured tables, one pass over the log."""
     frames = [capture.rejected(e) for e in schemas.ENTITIES]
@@ -31,7 +34,7 @@ def order_payloads(capture: ShopCapture) -> DataFrame:
     """Decoded order records with their `after` text (repeated deliveries included)."""
     snapshot = capture.snapshot_payload(schemas.ORDERS).select(
         "seq", "product_id", "purchaser", "after")
-    log = capture.decoded(schemas.ORDERS).where("decodes").select(
+    log = replace(capture, typed=None).decoded(schemas.ORDERS).where("decodes").select(
         "seq", "product_id", "purchaser", "after")
     return snapshot.unionByName(log)
 

@@ -133,7 +133,7 @@ def rollup_changelog(capture: ShopCapture, rollup: Rollup) -> DataFrame:
     aggs = ([Agg(c, "last", f"_name_{c}") for c in rollup.names]
             + [Agg(f"_run_{m}", "sum", m) for m in measures] + [Agg("_run_n", "sum", "_n")])
     scanned = running_scan(rows, ["_key"], ["seq", "_tier"], aggs, tie_rank="_tier",
-                           salt_columns=["_key"], layout=capture.layout)
+                           bucket_rows=capture.bucket_rows)
     emitted = scanned.where((F.col("_tier") == 1)
                             | ((F.col("seq") > schemas.SNAPSHOT_SEQ)
                                & (F.coalesce(F.col("_run_n"), F.lit(0)) > 0)))

@@ -240,12 +240,12 @@ class OrderState:
         with_product = asof_lookup(renamed, products.join(
             renamed.select(F.col("order_product_id").alias("id")).distinct(), "id", "left_semi"),
             fact_key="order_product_id", dim_key="id",
-            columns={"product_id": "id", "product_name": "name"}).persist()
+            columns={"product_id": "id", "product_name": "name"}, spread="order_number").persist()
         keep.append(with_product)
         return asof_lookup(with_product, customers.join(
             with_product.select(F.col("purchaser").alias("id")).distinct(), "id", "left_semi"),
             fact_key="purchaser", dim_key="id",
-            columns={"customer_id": "id", "customer_email": "email"})
+            columns={"customer_id": "id", "customer_email": "email"}, spread="order_number")
 
     def late_dimension_hits(self, sources: dict, dims: dict[str, DataFrame],
                             high_water: int | None) -> DataFrame | None:

@@ -16,6 +16,7 @@ import json
 from pyspark.sql import SparkSession
 
 from rowtide import schemas
+from rowtide.operators.scan import BUCKET_ROWS
 from rowtide.plans.capture import ShopCapture
 
 DAY = 19658  # 2023-10-28 as days since 1970-01-01
@@ -67,11 +68,11 @@ def change_rows(repeat_seq: int | None = 7) -> list[tuple]:
     return out
 
 
-def capture(spark: SparkSession, layout=None) -> ShopCapture:
+def capture(spark: SparkSession, bucket_rows: int = BUCKET_ROWS) -> ShopCapture:
     log = spark.createDataFrame(change_rows(), schemas.CHANGE_RECORD)
     products = spark.createDataFrame([(1, "alpha", "first", 1.5, 10)], schemas.SNAPSHOT_PRODUCTS)
     customers = spark.createDataFrame([(1, "Ada", "Lee", "ada@example.com")],
                                       schemas.SNAPSHOT_CUSTOMERS)
     orders = spark.createDataFrame([], schemas.SNAPSHOT_ORDERS)
     return ShopCapture(log, {"products": products, "customers": customers, "orders": orders},
-                       layout)
+                       bucket_rows)

@@ -7,19 +7,19 @@ import datetime as dt
 import pytest
 
 from row_values import rows
-from rowtide.operators.scan import ScanLayout
 from rowtide.plans import current, orders, rejects, sales
 from shop_fixture import capture
 
 DATE = dt.date(2023, 10, 28)
 
 
-@pytest.fixture(params=["plain", "split"])
+@pytest.fixture(params=["one bucket", "split", "decoded once"])
 def cap(spark, request):
-    # "split" cuts the log into one-position buckets and the snapshot into salted parts,
-    # so every row goes through the carry-in path of the running scan.
-    layout = None if request.param == "plain" else ScanLayout(low=1, width=1, start_salts=3)
-    return capture(spark, layout)
+    # "split" cuts the log into one-position buckets, so every row needs what earlier
+    # buckets carry over.
+    if request.param == "decoded once":
+        return capture(spark).decode_once()
+    return capture(spark, bucket_rows=1) if request.param == "split" else capture(spark)
 
 
 def test_product_latest_keeps_values_a_null_would_erase(cap):
