@@ -16,7 +16,7 @@ from rowtide.operators.quality import (assign_keys, check_columns, check_foreign
 from rowtide.jobs.capture_sql import with_capture
 from rowtide.plans.capture import ShopCapture
 from rowtide.session import run_folder
-from rowtide.sinks.logs import append_batch
+from rowtide.sinks.logs import append_batch, read_log
 from rowtide.sinks.upsert import UpsertTable
 from rowtide.sources.tables import read_change_log, read_customer_import, read_snapshot
 
@@ -114,6 +114,43 @@ def customer_bulk_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return loaded.select("line_no", *schemas.CUSTOMERS.columns)
 
 
+def load_rejects(staged: DataFrame, existing: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Every rule that each rejected line breaks: line_no, column_name, reason and value.
+
+    A value is a duplicate if an existing customer or an earlier accepted line has it. New
+    ids given to accepted lines are above all submitted ones, so they never clash.
+    """
+    lines = distinct_lines(staged).select("line_no", "id", *REQUIRED_TEXT)
+    columns = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
+                        for c in ("id", *REQUIRED_TEXT)])
+    values = lines.select("line_no", F.inline(columns))
+    text = F.col("column_name") != "id"
+    broken = values.withColumn(
+        "reason", F.when(text & F.col("value").isNull(), "null")
+        .when(text & (F.char_length("value") > TEXT_LIMIT), "too_long")).where("reason is not null")
+    unique = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
+                       for c in ("id", "email")])
+    taken = (existing.select(F.lit(None).cast("long").alias("line_no"), F.inline(unique))
+             .unionByName(loaded.select("line_no", F.inline(unique)))
+             .groupBy("column_name", "value")
+             .agg(F.min(F.coalesce("line_no", F.lit(-(1 << 63)))).alias("_taken_by")))
+    duplicates = (values.where(F.col("column_name").isin("id", "email"))
+                  .join(taken, ["column_name", "value"]).where("_taken_by < line_no")
+                  .withColumn("reason", F.lit("duplicate")))
+    order = ["line_no", "column_name", "reason", "value"]
+    return broken.select(*order).unionByName(duplicates.select(*order))
+
+
+def customer_bulk_load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged lines that the bulk load turns away, with every rule each of them breaks."""
+    existing = read_snapshot(spark, data_dir, schemas.CUSTOMERS)
+    staged = read_customer_import(spark, data_dir)
+    loaded, _ = bulk_load_plan(staged, existing)
+    path = f"{run_folder(spark, 'customer_bulk_load_rejects')}/rejects"
+    append_batch(load_rejects(staged, existing, loaded), path, 1)
+    return read_log(spark, path).drop("batch")
+
+
 CUSTOMER_IMPORT_COLUMN_CHECK_SQL = """WITH l AS (SELECT DISTINCT * FROM customer_import),
 c AS (SELECT line_no, 'first_name' AS column_name, first_name AS v FROM l
       UNION ALL SELECT line_no, 'last_name', last_name FROM l

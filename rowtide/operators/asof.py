@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.operators.scan import BUCKET_ROWS, Agg, running_scan
+from rowtide.operators.scan import Agg, ScanLayout, running_scan
 
 _FACT = "_asof_fact"
 _KNOWN = "_asof_known"
@@ -23,13 +23,13 @@ _KNOWN = "_asof_known"
 
 def asof_lookup(facts: DataFrame, dims: DataFrame, *, fact_key: str, dim_key: str,
                 columns: dict[str, str], known: str | None = None, order: str = "seq",
-                spread: str | None = None, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
+                spread: str | None = None, layout: ScanLayout = ScanLayout()) -> DataFrame:
     """Facts with dimension state as of each fact.
 
     `columns` maps output names to dimension columns. `known` names an optional
     boolean output that is true when the key had any dimension record before the fact.
-    Both inputs carry the position column `order`. `spread` names a number that is unique
-    among the facts of the snapshot position, by which a hot key's facts there are split.
+    Both inputs carry the position column `order`. `spread` names a whole-number
+    column by which a hot key's facts at the snapshot position are split.
     """
     dim_cols = list(columns.values())
     outs = list(columns.keys()) + ([known] if known else [])
@@ -55,7 +55,7 @@ def asof_lookup(facts: DataFrame, dims: DataFrame, *, fact_key: str, dim_key: st
         aggs.append(Agg(known, "last", _KNOWN))
     scanned = running_scan(dim_rows.unionByName(fact_rows), ["_asof_key"],
                            ["_asof_pos", "_asof_tier"], aggs, tie_rank="_asof_tier",
-                           spread="_asof_spread", bucket_rows=bucket_rows)
+                           spread="_asof_spread", layout=layout)
     matched = scanned.where(F.col("_asof_tier") == 1).select(
         *[F.col(_FACT).getField(c).alias(c) for c in fact_fields], *outs)
     if known:

@@ -6,18 +6,17 @@ value of the key's next row. The plain formulation is one window partitioned by
 which sends all rows of a key to one task: with one product in a tenth of all orders
 that task would hold a tenth of the data. So the scan runs as a two-level prefix scan:
 
-1. Each row gets a bucket, a range of `bucket_rows` log positions (`seq`). Positions are
-   unique in the log, so rows of one key in one bucket form a group of bounded size, and
-   groups are hash-partitioned across tasks.
+1. Each row gets a bucket, a range of log positions (`seq`). Rows of one key in one bucket
+   form a group of bounded size, and groups are hash-partitioned across tasks.
 2. Inside each (key, bucket) group a window computes the in-bucket running values.
 3. A partial aggregate summarises each (key, bucket); a window over the summaries of a
    key, at most one row per bucket, yields the carry-in from earlier buckets.
 4. An equi-join on (key, bucket), one carry row per group, combines the two.
 
 The snapshot position holds one row per source row, all at the same log position. Its
-rows are split by tie rank (dimension rows before facts) and then by ranges of `spread`,
-a number that is unique among them, such as an order number. Rows at one position are
-unordered among themselves, so any split into consecutive buckets gives the same results.
+rows are split by tie rank (dimension rows before facts) and then by a hash of the
+`spread` column, such as the order number. Rows at one position are unordered among
+themselves, so any split into consecutive buckets gives the same results.
 """
 
 from __future__ import annotations
@@ -29,9 +28,30 @@ from pyspark.sql import functions as F
 
 from rowtide.schemas import SNAPSHOT_SEQ
 
-# Log positions in a bucket: a (key, bucket) group holds at most this many rows.
+# Rows that a bucket is meant to hold, over all keys.
 BUCKET_ROWS = 4_000_000
 
+
+@dataclass(frozen=True)
+class ScanLayout:
+    """How rows are cut into buckets: ranges of `width` log positions, and `start_parts`
+    parts of the snapshot position. The default is one bucket, for input that fits a task."""
+
+    width: int = 1 << 62
+    start_parts: int = 1
+
+    @staticmethod
+    def plan(log: DataFrame, start_rows: int, bucket_rows: int = BUCKET_ROWS,
+             order: str = "seq") -> "ScanLayout":
+        """The layout for a log, from its length and range of positions.
+
+        Reads only the position column; three numbers reach the driver.
+        """
+        n, low, high = log.agg(F.count(order), F.min(order), F.max(order)).first()
+        width = (high - low + 1) // -(-n // bucket_rows) if n else 1
+        return ScanLayout(max(1, width), max(1, -(-start_rows // bucket_rows)))
+
+
 _AGGS = ("sum", "last", "min", "max")
 
 
@@ -75,7 +95,7 @@ def _combine(agg: Agg, inner: Column, carry: Column) -> Column:
 
 def running_scan(rows: DataFrame, keys: list[str], order: list[str], aggs: list[Agg], *,
                  next_out: str | None = None, tie_rank: str | None = None,
-                 spread: str | None = None, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
+                 spread: str | None = None, layout: ScanLayout = ScanLayout()) -> DataFrame:
     """Add running aggregates over each key's rows in `order` (first column: `seq`).
 
     Rows whose `order` values tie are mutually unordered; callers make positions
@@ -85,13 +105,12 @@ def running_scan(rows: DataFrame, keys: list[str], order: list[str], aggs: list[
     """
     seq = order[0]
     at_start = F.col(seq) == F.lit(SNAPSHOT_SEQ)
-    width = F.lit(bucket_rows)
     zero = F.lit(0).cast("long")
-    range_of = lambda c: F.floor(F.col(c) / width).cast("long")
     parts = {
-        "_rs_range": F.when(at_start, F.lit(-1).cast("long")).otherwise(range_of(seq)),
+        "_rs_range": F.when(at_start, F.lit(-1).cast("long")).otherwise(
+            F.expr(f"{seq} div {layout.width}")),
         "_rs_rank": F.when(at_start, F.col(tie_rank).cast("long")).otherwise(zero) if tie_rank else zero,
-        "_rs_part": F.when(at_start, F.coalesce(range_of(spread), zero)).otherwise(zero)
+        "_rs_part": F.when(at_start, F.pmod(F.xxhash64(spread), F.lit(layout.start_parts))).otherwise(zero)
         if spread else zero,
     }
     tagged = rows.select("*", *[c.alias(name) for name, c in parts.items()])

@@ -21,6 +21,7 @@ dedup shuffle altogether.
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +31,7 @@ from rowtide.functions.dates import date_to_days, days_to_date
 from rowtide.functions.floats import widen_float
 from rowtide.operators.cdc import captured, decode_entity, dedup_by_seq
 from rowtide.functions.json_codec import with_decoded
-from rowtide.operators.scan import BUCKET_ROWS
+from rowtide.operators.scan import BUCKET_ROWS, ScanLayout
 from rowtide.session import run_folder
 from rowtide.sources.tables import read_change_log, read_snapshot
 
@@ -41,7 +42,7 @@ LOG_COLUMNS = ["seq", "source_table", "op", "key", "after"]
 class ShopCapture:
     """Snapshot tables plus the change log.
 
-    `bucket_rows` bounds how many log positions of one key a running scan takes at once.
+    `bucket_rows` is how many records a running scan puts in one bucket.
     `typed` holds the decoded log where `decode_once` has written it.
     """
 
@@ -55,6 +56,13 @@ class ShopCapture:
         return cls(read_change_log(spark, data_dir),
                    {e.name: read_snapshot(spark, data_dir, e) for e in schemas.ENTITIES})
 
+    @cached_property
+    def layout(self) -> ScanLayout:
+        """How running scans cut this log into buckets."""
+        log = captured(self.change_log) if self.typed is None else self.typed
+        start = self.snapshots.get(schemas.ORDERS.name)
+        return ScanLayout.plan(log, start.count() if start is not None else 0, self.bucket_rows)
+
     def decode_once(self) -> "ShopCapture":
         """This capture with its log decoded to typed rows in the shared work folder.
 

@@ -1,0 +1,67 @@
+"""The rejects table kept current by a stream.
+
+An order record is a reject while no record of its product (or purchaser) is known at or
+before its position. Such rows are filed under the key they wait for, so that a late
+product or customer record finds them without reading the rest of the table.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from rowtide import schemas
+from rowtide.plans.capture import ShopCapture
+from rowtide.plans.rejects import decode_rejects
+from rowtide.plans.sales import CUSTOMER_SPENT, PRODUCT_SALES
+from rowtide.sinks.upsert import UpsertTable
+from rowtide.streaming.state import DimensionState
+
+COLUMNS = ["seq", "stage", "reason", "payload"]
+SCHEMA = "seq long, stage string, reason string, payload string, reject_id string, _waits_for string"
+
+
+class RejectState:
+    """Rejects of the change log, and the first position of each product and customer."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.table = UpsertTable(spark, f"{root}/rejects", "reject_id", bucket_by="_waits_for")
+        self.dims = [(r, DimensionState(spark, root, r.dimension)) for r in (PRODUCT_SALES, CUSTOMER_SPENT)]
+
+    def start(self, snapshot: ShopCapture) -> None:
+        """Take in the snapshot's products and customers as version 0."""
+        for rollup, dims in self.dims:
+            dims.merge(snapshot.states(rollup.dimension), 0)
+        self.table.upsert(self.spark.createDataFrame([], SCHEMA), 0)
+
+    def apply(self, batch: ShopCapture, version: int) -> None:
+        """Add the micro-batch's rejects and remove those that stop being rejects."""
+        orders = batch.decoded(schemas.ORDERS).where("decodes")
+        added = decode_rejects(batch).withColumn("_waits_for", F.col("seq").cast("string"))
+        removed = None
+        for rollup, dims in self.dims:
+            key = rollup.dimension.key
+            waits_for = F.concat(F.lit(f"{rollup.stage}:"), F.col(key))
+            changed = dims.merge(batch.log_states(rollup.dimension), version)
+            facts = orders.select("seq", F.col(rollup.fact_key).alias(key), "after")
+            first = dims.rows_for(facts.select(key), version).select(key, "_first_seq")
+            unknown = facts.join(first, key, "left").where(
+                F.col("_first_seq").isNull() | (F.col("seq") < F.col("_first_seq")))
+            added = added.unionByName(unknown.select(
+                "seq", F.lit(rollup.stage).alias("stage"), F.lit("null_group_key").alias("reason"),
+                F.col("after").alias("payload"),
+                F.coalesce(waits_for, F.col("seq").cast("string")).alias("_waits_for")))
+            earlier = changed.where(F.col("_prev_first_seq").isNull()
+                                    | (F.col("_first_seq") < F.col("_prev_first_seq"))) \
+                .select(waits_for.alias("_waits_for"), "_first_seq")
+            known = (self.table.read_keys(earlier.select("_waits_for"), below=version)
+                     .join(earlier, "_waits_for").where(F.col("seq") >= F.col("_first_seq"))
+                     .select("reject_id", "_waits_for"))
+            removed = known if removed is None else removed.unionByName(known)
+        self.table.upsert(added.withColumn("reject_id", F.concat_ws(":", "stage", "seq")).select(
+            *COLUMNS, "reject_id", "_waits_for"), version, deletes=removed)
+
+    def current(self) -> DataFrame:
+        """The rejects table."""
+        return self.table.read().select(*COLUMNS)

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from row_values import rows
 from rowtide.operators.asof import asof_lookup
-from rowtide.operators.scan import BUCKET_ROWS, Agg, running_scan
+from rowtide.operators.scan import Agg, ScanLayout, running_scan
 from rowtide.operators.versions import version_ranges
 
-BUCKETS = [BUCKET_ROWS, 7, 1]
+LAYOUTS = [ScanLayout(), ScanLayout(width=7, start_parts=4), ScanLayout(width=1)]
 
 
 def _rows(seed=3, n=400):
@@ -57,12 +57,12 @@ def _brute_scan(data):
     return result
 
 
-@pytest.mark.parametrize("bucket_rows", BUCKETS)
-def test_running_scan_matches_brute_force(spark, bucket_rows):
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_running_scan_matches_brute_force(spark, layout):
     data = _rows()
     df = spark.createDataFrame(data, "k long, seq long, rid long, v long")
     out = running_scan(df, ["k"], ["seq", "rid"], [Agg("s", "sum", "v"), Agg("l", "last", "v")],
-                       spread="rid", bucket_rows=bucket_rows)
+                       spread="rid", layout=layout)
     got = {r["rid"]: (r["s"], r["l"]) for r in out.collect()}
     # Results of rows at seq 0 depend on the order of ties; compare the rows after it.
     want = _brute_scan(data)
@@ -85,8 +85,8 @@ def _brute_asof(facts, dims):
     return sorted(out, key=lambda t: t[0])
 
 
-@pytest.mark.parametrize("bucket_rows", BUCKETS)
-def test_asof_lookup_matches_brute_force(spark, bucket_rows):
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_asof_lookup_matches_brute_force(spark, layout):
     rnd = random.Random(11)
     dims, seq = [], 0
     for key in range(1, 6):
@@ -104,7 +104,7 @@ def test_asof_lookup_matches_brute_force(spark, bucket_rows):
     ddf = spark.createDataFrame(dims, "id long, seq long, name string, price int")
     out = asof_lookup(fdf, ddf, fact_key="pid", dim_key="id",
                       columns={"product_id": "id", "name": "name", "price": "price"}, spread="fid",
-                      bucket_rows=bucket_rows)
+                      layout=layout)
     got = rows(out, "fid", "pid", "seq", "product_id", "name", "price")
     assert got == _brute_asof(facts, dims)
 
@@ -112,8 +112,8 @@ def test_asof_lookup_matches_brute_force(spark, bucket_rows):
 def test_version_ranges(spark):
     df = spark.createDataFrame([(1, 0, "a", None), (1, 5, None, 3), (1, 9, "c", None),
                                 (2, 4, None, None)], "id long, seq long, name string, p int")
-    for bucket_rows in BUCKETS:
-        out = version_ranges(df, "id", ["name", "p"], bucket_rows=bucket_rows)
+    for layout in LAYOUTS:
+        out = version_ranges(df, "id", ["name", "p"], layout=layout)
         assert rows(out) == [(1, 0, 5, "a", None), (1, 5, 9, "a", 3), (1, 9, None, "c", 3),
                              (2, 4, None, None, None)]
 
@@ -121,6 +121,14 @@ def test_version_ranges(spark):
 def test_hot_key_is_spread_over_buckets(spark):
     data = [(1, s, s, 1) for s in range(1, 2001)] + [(2, s, 5000 + s, 1) for s in range(1, 50)]
     df = spark.createDataFrame(data, "k long, seq long, rid long, v long")
-    out = running_scan(df, ["k"], ["seq"], [Agg("s", "sum", "v")], bucket_rows=100)
+    out = running_scan(df, ["k"], ["seq"], [Agg("s", "sum", "v")], layout=ScanLayout(width=100))
     assert out.where(F.col("k") == 1).agg(F.max("s")).first()[0] == 2000
     assert rows(out.where(F.col("seq") == 1500), "k", "s") == [(1, 1500)]
+
+
+def test_layout_fits_sparse_positions(spark):
+    log = spark.range(1000).select((F.col("id") * 10 ** 12 + 5).alias("seq"))
+    layout = ScanLayout.plan(log, 250, bucket_rows=100)
+    sizes = log.groupBy(F.expr(f"seq div {layout.width}")).count().agg(F.max("count")).first()[0]
+    assert sizes <= 101 and layout.start_parts == 3
+    assert ScanLayout.plan(log.limit(0), 0) == ScanLayout(width=1)
