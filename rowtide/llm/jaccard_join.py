@@ -37,8 +37,8 @@ from rowtide.llm.common import read_table, stored
 from rowtide.llm.components import Unions, components
 from rowtide.llm.shingles import mix, shingle_sets
 
-WIDTH = 4
-PERCENT = 85
+WIDTH = 5
+PERCENT = 80
 BLOCK_CHARS = 2 << 20
 FAMILY_BLOCK = 1_000_000  # n-grams in the sets of one tree
 _U = np.uint64
@@ -316,5 +316,5 @@ def first_of_each_component(docs: DataFrame) -> DataFrame:
 
 
 def document_components(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Group the documents of the table by near-equal text."""
-    return near_duplicates(read_table(spark, sf_dir, "documents"))
+    """Group the documents of the table that share 85 % of their four-word n-grams."""
+    return near_duplicates(read_table(spark, sf_dir, "documents"), width=4, percent=85)

@@ -92,24 +92,34 @@ def test_exact_duplicates(docs):
     assert kept.count() == len(groups)
 
 
+@pytest.mark.parametrize(("width", "percent"), [(4, 85), (5, 80)])
 @pytest.mark.parametrize("block", [1_000_000, 150])
-def test_near_duplicates(docs, monkeypatch, block):
+def test_near_duplicates(docs, monkeypatch, block, width, percent):
     monkeypatch.setattr(jaccard_join, "FAMILY_BLOCK", block)
     sets = {}
     for doc, text in enumerate(sample_texts()):
         words = WORD.findall((text or "").lower())
-        sets[doc] = {tuple(words[i:i + 4]) for i in range(max(1, len(words) - 3))} if words else set()
+        sets[doc] = {tuple(words[i:i + width])
+                     for i in range(max(1, len(words) - width + 1))} if words else set()
     least = {i: i for i in sets}
     for _ in sets:
         for a in sets:
             for b in sets:
-                if sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+                if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
                     least[a] = min(least[a], least[b])
     found = {(r["doc_id"], r["n_shingles"], r["component_id"])
-             for r in jaccard_join.near_duplicates(docs).collect()}
+             for r in jaccard_join.near_duplicates(docs, width, percent).collect()}
     assert found == {(i, len(s), least[i]) for i, s in sets.items()}
 
 
+def test_a_text_with_two_changed_words_is_left_out(spark):
+    words = [f"word{i}" for i in range(100)]
+    changed = ["other" if i in (30, 60) else w for i, w in enumerate(words)]
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(changed))],
+                                 "doc_id bigint, text string")
+    assert [r["doc_id"] for r in jaccard_join.first_of_each_component(docs).collect()] == [1]
+
+
 def test_personal_data(spark):
     # Made-up identifiers.
     texts = ["", None, "mail a.b@c.de, call +1 (017) 555-7713 x", "1.2.3.4.5 and 256.1.1.1",
