@@ -2,9 +2,12 @@
 
 One generalised suffix automaton holds the word sequences of all templates. A file's words
 stream through it and give matching statistics: at each word, the longest run ending there
-that any template contains. Whole short phrases are read off the automaton's states. Long
-runs are chained, in file order and template order, into spans; a licence is reported when
-its span covers enough of the template.
+that any template contains. Whole short phrases are read off the automaton's states. So are
+all places in templates where the run, or an end of it, occurs; a template's own run ends
+where the file leaves that template. Long runs are chained, in file order and template order,
+into spans; a licence is reported when its span covers enough of the template. Where such
+spans overlap, as those of licences with a common beginning do, the template that is covered
+best is reported, and of several covered alike the longest.
 
 Defined results: a null or empty text has no words, no places, empty labels and score 0.
 Repeated rows each get their own result. Only the id and text columns are read.
@@ -13,6 +16,8 @@ Repeated rows each get their own result. Only the id and text columns are read.
 from __future__ import annotations
 
 import re
+from bisect import bisect
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -61,50 +66,64 @@ def words_of(text: str | None) -> list[bytes]:
 
 
 class LicenceAutomaton:
-    """Generalised suffix automaton of templates and phrases, with phrase ends by state."""
+    """Generalised suffix automaton of templates and phrases, with their ends by state."""
 
     def __init__(self, phrases: dict[str, str], templates: dict[str, str]):
         self.next: list[dict[bytes, int]] = [{}]
-        self.link, self.length, self.end_at = [-1], [0], [None]
-        self.sizes = {name: len(words_of(text)) for name, text in templates.items()}
+        self.link, self.length = [-1], [0]
+        self.templates = {name: words_of(text) for name, text in templates.items()}
         self.phrases = [(label, len(words_of(text))) for label, text in phrases.items()]
-        for name, text in [*templates.items(), *phrases.items()]:
+        prefixes = defaultdict(set)  # by state: the template positions where its strings end
+        for name, words in self.templates.items():
             last = 0
-            for position, word in enumerate(words_of(text)):
-                last = self._extend(last, word, (name, position))
+            for position, word in enumerate(words):
+                last = self._extend(last, word)
+                prefixes[last].add((name, position))
+        for text in phrases.values():
+            last = 0
+            for word in words_of(text):
+                last = self._extend(last, word)
         self.ends: list[tuple] = [()] * len(self.next)
         for (label, size), text in zip(self.phrases, phrases.values(), strict=True):
             state = 0
             for word in words_of(text):
                 state = self.next[state][word]
             self.ends[state] += ((label, size),)
-        for state in sorted(range(1, len(self.next)), key=self.length.__getitem__):
+        by_length = sorted(range(1, len(self.next)), key=self.length.__getitem__)
+        for state in reversed(by_length):
+            prefixes[self.link[state]] |= prefixes[state]
+        # For each state: (template, position, longest common run that can end there).
+        self.places: list[tuple] = [()] * len(self.next)
+        for state in by_length:
             self.ends[state] += self.ends[self.link[state]]
+            if self.length[state] >= MIN_RUN:
+                own = prefixes[state]
+                self.places[state] = (
+                    *((*end, self.length[state]) for end in sorted(own)),
+                    *(x for x in self.places[self.link[state]] if x[:2] not in own))
         self.vocabulary = frozenset(w for edges in self.next for w in edges)
 
-    def _state(self, length: int, edges: dict, link: int, end_at) -> int:
+    def _state(self, length: int, edges: dict, link: int) -> int:
         self.next.append(edges)
         self.length.append(length)
         self.link.append(link)
-        self.end_at.append(end_at)
         return len(self.next) - 1
 
     def _split(self, parent: int, word: bytes, child: int) -> int:
         """The state for the longest string of `parent` followed by `word`."""
         if self.length[child] == self.length[parent] + 1:
             return child
-        twin = self._state(self.length[parent] + 1, dict(self.next[child]), self.link[child],
-                           self.end_at[child])
+        twin = self._state(self.length[parent] + 1, dict(self.next[child]), self.link[child])
         self.link[child] = twin
         while parent >= 0 and self.next[parent].get(word) == child:
             self.next[parent][word] = twin
             parent = self.link[parent]
         return twin
 
-    def _extend(self, last: int, word: bytes, end_at: tuple) -> int:
+    def _extend(self, last: int, word: bytes) -> int:
         if word in self.next[last]:
             return self._split(last, word, self.next[last][word])
-        new = self._state(self.length[last] + 1, {}, 0, end_at)
+        new = self._state(self.length[last] + 1, {}, 0)
         while last >= 0 and word not in self.next[last]:
             self.next[last][word] = new
             last = self.link[last]
@@ -120,40 +139,68 @@ class LicenceAutomaton:
         for i in [i for i, w in enumerate(words) if w in vocabulary]:
             word = words[i]
             if i != before + 1:
-                self._close(runs, before, state, length)
                 state, length = 0, 0
-            grown = word in edges[state]
-            if not grown:
-                self._close(runs, before, state, length)
-                while state and word not in edges[state]:
-                    state = self.link[state]
-                    length = self.length[state]
+            while state and word not in edges[state]:
+                state = self.link[state]
+                length = self.length[state]
             if word in edges[state]:
                 state, length = edges[state][word], length + 1
             before = i
             for label, size in self.ends[state]:
                 if size <= length:
                     places.append((i - size + 1, label))
-        self._close(runs, before, state, length)
+            if length >= MIN_RUN:
+                following = words[i + 1:i + 2]
+                for name, position, longest in self.places[state]:
+                    if following and self.templates[name][position + 1:position + 2] == following:
+                        continue  # the template's run goes on
+                    own = min(length, longest)
+                    if own >= MIN_RUN:
+                        runs.append((i - own + 1, own, name, position - own + 1))
         return places, runs
 
-    def _close(self, runs: list, end: int, state: int, length: int) -> None:
-        if length >= MIN_RUN and self.end_at[state][0] in self.sizes:
-            name, position = self.end_at[state]
-            runs.append((end - length + 1, length, name, position - length + 1))
-
     def spans(self, runs: Iterable[tuple]) -> list[tuple]:
-        """Chains of runs as (start, end, template, share of the template covered)."""
-        chains: dict[str, list] = {}
-        found = []
+        """Chains of runs as (start, end, template, number of the template's words covered).
+
+        `runs` are in the order of their ends. Each run goes on from the earlier run of its
+        template that gives the most words; words that both have count once.
+        """
+        by_template = defaultdict(list)
         for start, length, name, at in runs:
-            chain = chains.get(name)
-            if chain and start - chain[1] <= MAX_GAP and at >= chain[3] - 1:
-                chain[1], chain[2], chain[3] = start + length, chain[2] + length, at + length
-            else:
-                chains[name] = chain = [start, start + length, length, at + length]
-                found.append((name, chain))
-        return [(c[0], c[1], name, min(1.0, c[2] / self.sizes[name])) for name, c in found]
+            by_template[name].append((start, length, at))
+        found = []
+        for name, own in by_template.items():
+            chains: list[tuple[int, int]] = []  # for each run: words covered, start of the chain
+            continued = set()
+            for k, (start, length, at) in enumerate(own):
+                best, first, previous = length, start, None
+                for j in range(k - 1, -1, -1):
+                    earlier, size, there = own[j]
+                    if start - earlier - size > MAX_GAP:
+                        break
+                    both = max(0, earlier + size - start, there + size - at)
+                    if earlier <= start and there <= at and both < length \
+                            and chains[j][0] + length - both > best:
+                        best, first, previous = chains[j][0] + length - both, chains[j][1], j
+                chains.append((best, first))
+                continued.add(previous)
+            found += [(first, own[k][0] + own[k][1], name, covered)
+                      for k, (covered, first) in enumerate(chains) if k not in continued]
+        return found
+
+    def share(self, span: tuple) -> float:
+        """The share of its template's words that a span covers."""
+        return span[3] / len(self.templates[span[2]])
+
+    def best_spans(self, spans: list[tuple]) -> list[tuple]:
+        """The spans that cover enough of their template, without those that a better one overlaps."""
+        kept: list[tuple] = []
+        whole = [x for x in spans if self.share(x) >= MIN_COVERAGE]
+        for span in sorted(whole, key=lambda x: (-self.share(x), -x[3], x)):
+            at = bisect(kept, span)
+            if (not at or kept[at - 1][1] <= span[0]) and (at == len(kept) or span[1] <= kept[at][0]):
+                kept.insert(at, span)
+        return kept
 
 
 def scan_text(automaton: LicenceAutomaton, text: str | None) -> tuple:
@@ -161,12 +208,12 @@ def scan_text(automaton: LicenceAutomaton, text: str | None) -> tuple:
     words = words_of(text)
     places, runs = automaton.runs(words)
     spans = automaton.spans(runs)
-    whole = [s for s in spans if s[3] >= MIN_COVERAGE]
+    whole = automaton.best_spans(spans)
     base = sorted({label for _, label in places})
     labels = sorted({*base, *(s[2] for s in whole)})
     starts = [start for start, _ in places]
     return (len(words), len(places), min(starts, default=None), max(starts, default=None),
-            ",".join(base), ",".join(labels), 1.0 if places else max((s[3] for s in spans), default=0.0),
+            ",".join(base), ",".join(labels), 1.0 if places else max(map(automaton.share, spans), default=0.0),
             ",".join(f"{name}:{start}:{end}" for start, end, name, _ in whole))
 
 

@@ -161,6 +161,34 @@ def test_licences_against_search():
     assert licenses.scan_text(automaton, None)[:4] == (0, 0, None, None)
 
 
+@pytest.mark.parametrize(("text", "labels"), [
+    ("This work is licensed under a Creative Commons Attribution 4.0 licence", "cc-by"),
+    ("Licensed under a Creative Commons Attribution-ShareAlike 4.0 licence", "cc-by-sa"),
+])
+def test_licences_with_a_common_beginning(text, labels):
+    automaton = licenses.LicenceAutomaton(licenses.PHRASES, licenses.TEMPLATES)
+    assert licenses.scan_text(automaton, text)[5] == labels
+
+
+def test_every_template_gets_its_own_runs():
+    templates = {"long": "x a b c d e f g h", "short": "b c d", "twice": "a b c q a b c d"}
+    automaton = licenses.LicenceAutomaton({}, templates)
+    rng = random.Random(6)
+    for _ in range(300):
+        text = [rng.choice("abcdefgq") if rng.random() < 0.3 else "abcdefgh"[i % 8] for i in range(40)]
+        expected = set()
+        for name, words in ((n, t.split()) for n, t in templates.items()):
+            for i in range(40):
+                for at in range(len(words)):
+                    n = 0
+                    while i + n < 40 and at + n < len(words) and text[i + n] == words[at + n]:
+                        n += 1
+                    if n >= licenses.MIN_RUN and not (i and at and text[i - 1] == words[at - 1]):
+                        expected.add((i, n, name, at))
+        runs = automaton.runs([x.encode() for x in text])[1]
+        assert len(runs) == len(expected) and set(runs) == expected
+
+
 def test_bpe_equals_the_tokenizers_library(spark, docs, vocabularies):
     from tokenizers import Tokenizer
 
