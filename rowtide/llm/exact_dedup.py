@@ -8,8 +8,9 @@ The splitters end in the document id, so a text with very many copies spreads ov
 several partitions. Only the groups that touch a partition's edges can go on in the next
 partition; they are put together afterwards, from one row per partition edge.
 
-Defined results: null counts as the empty text, and all empty texts are equal. Among
-repeated rows with one id and one text, one row stays. An empty table gives an empty
+Defined results: null counts as the empty text, and all empty texts are equal. A null id
+comes after all others, so it stays only if no copy has an id. Among repeated rows with one
+id (or none) and one text, one row stays. An empty table gives an empty
 result. Only the id and text columns are read.
 """
 
@@ -87,8 +88,9 @@ def duplicate_groups(docs: DataFrame, id_column: str = "doc_id",
                          .alias("norm"))
              .withColumn("head", F.substring("norm", 1, HEAD_CHARS))
              .withColumn("tie", F.xxhash64("norm")))
-    ordered = (keyed.repartitionByRange("head", "tie", "doc_id")
-               .sortWithinPartitions("head", "tie", "norm", "doc_id")
+    by_id = F.col("doc_id").asc_nulls_last()
+    ordered = (keyed.repartitionByRange("head", "tie", by_id)
+               .sortWithinPartitions("head", "tie", "norm", by_id)
                .select("doc_id", "norm", "tie"))
     groups = stored(ordered.mapInArrow(compare_neighbours, GROUPS_SCHEMA), "content-sort")
     # A few rows for each partition, whatever the size of the input.
@@ -100,7 +102,7 @@ def duplicate_groups(docs: DataFrame, id_column: str = "doc_id",
         "doc_id",
         F.coalesce("first_id", "head_id").alias("keep_id"),
         F.coalesce("total", "n").alias("group_size"),
-        (F.col("leads") & (F.col("doc_id") == F.coalesce("first_id", "head_id"))).alias("kept"),
+        (F.col("leads") & F.col("doc_id").eqNullSafe(F.coalesce("first_id", "head_id"))).alias("kept"),
         "text_sha256")
 
 
@@ -110,8 +112,8 @@ def distinct_documents(docs: DataFrame) -> DataFrame:
     kept = duplicate_groups(docs).where("kept").select(
         F.col("doc_id").alias("_doc"), F.col("text_sha256").alias("_text"))
     found = docs.withColumn("_digest", digest)
-    return (found.join(kept, (found["doc_id"] == kept["_doc"]) & (found["_digest"] == kept["_text"]),
-                       "left_semi")
+    return (found.join(kept, found["doc_id"].eqNullSafe(kept["_doc"])
+                       & (found["_digest"] == kept["_text"]), "left_semi")
             .dropDuplicates(["doc_id", "_digest"]).drop("_digest"))
 
 

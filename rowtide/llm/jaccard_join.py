@@ -310,9 +310,16 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT,
 
 
 def first_of_each_component(docs: DataFrame) -> DataFrame:
-    """The documents whose id is the smallest of their component, with all their columns."""
-    kept = near_duplicates(docs).where("component_id = doc_id").select(F.col("doc_id").alias("_doc"))
-    return docs.join(kept, docs["doc_id"] == kept["_doc"], "left_semi")
+    """The document with the smallest id of each component, with all its columns.
+
+    Ids may be null or repeated, since every row gets a number of its own; null ids come last.
+    """
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    groups = near_duplicates(rows, id_column="_row").select(F.col("doc_id").alias("_row"), "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "_row")
+    first = (rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id")
+             .agg(F.min(order).alias("first")).select("first._row"))
+    return rows.join(first, "_row", "left_semi").select(*docs.columns)
 
 
 def document_components(spark: SparkSession, sf_dir: str) -> DataFrame:

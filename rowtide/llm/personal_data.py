@@ -181,7 +181,9 @@ def find_spans(docs: DataFrame, id_column: str = "doc_id", text_column: str = "t
                        whole_text(docs, text_column).alias("text"))
     located = stored(locate(read), "located-identifiers")
     every = F.sort_array(F.concat("known", F.coalesce("more", F.expr("slice(known, 1, 0)"))))
-    return located.drop("tokens").join(discover(located), ["doc_id", "body"], "left").select(
+    more = discover(located).withColumnsRenamed({"doc_id": "_doc", "body": "_body"})
+    same = F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("body") == F.col("_body"))
+    return located.drop("tokens").join(more, same, "left").select(
         "doc_id", "body", "known", every.alias("spans"))
 
 
@@ -202,9 +204,10 @@ def redact(docs: DataFrame) -> DataFrame:
 
     rest = F.col("text").substr(F.array_max(F.col("_spans.end")) + 1, F.length("text"))
     clean = F.concat(F.array_join(running(F.col("_spans"), step, "string"), ""), rest)
-    joined = docs.join(spans, (docs["doc_id"] == F.col("_doc")) & (F.xxhash64(text) == F.col("_body")), "left")
+    same = docs["doc_id"].eqNullSafe(F.col("_doc")) & (F.xxhash64(text) == F.col("_body"))
+    joined = docs.join(spans, same, "left")
     return joined.select(*[
-        F.when(F.col("_doc").isNull(), docs[c]).otherwise(clean).alias(c) if c == "text" else docs[c]
+        F.when(F.col("_body").isNull(), docs[c]).otherwise(clean).alias(c) if c == "text" else docs[c]
         for c in docs.columns])
 
 

@@ -120,6 +120,25 @@ def test_a_text_with_two_changed_words_is_left_out(spark):
     assert [r["doc_id"] for r in jaccard_join.first_of_each_component(docs).collect()] == [1]
 
 
+def test_documents_without_an_id_go_through(spark):
+    # Made-up addresses.
+    long = " ".join(f"word{i}" for i in range(60))
+    rows = [(None, "copy of a text"), (7, "copy of  a text"), (8, "copy of a text"), (None, "alone"),
+            (None, "twice"), (None, "twice"), (None, long), (None, long + " end"), (9, long + " last"),
+            (None, "write to a.b@example.org")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    distinct = exact_dedup.distinct_documents(docs)
+    assert sorted(map(str, distinct.collect())) == sorted(
+        str(r) for r in docs.where("text not in ('copy of a text', 'twice')").collect()
+        + docs.where("text = 'twice'").limit(1).collect())
+    apart = jaccard_join.first_of_each_component(distinct)
+    clean = personal_data.redact(apart)
+    assert clean.columns == docs.columns
+    assert {tuple(r) for r in clean.collect()} == {
+        (7, "copy of  a text"), (None, "alone"), (None, "twice"), (9, long + " last"),
+        (None, "write to <email>")}
+
+
 def test_personal_data(spark):
     # Made-up identifiers.
     texts = ["", None, "mail a.b@c.de, call +1 (017) 555-7713 x", "1.2.3.4.5 and 256.1.1.1",
