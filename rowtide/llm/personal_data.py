@@ -3,9 +3,10 @@
 E-mail addresses, IP addresses, card numbers and phone numbers are found by their format.
 These seeds show which words people write before an identifier. Every token with a digit
 is an instance of the pattern of words before it; patterns and instances form a graph that
-is scored in rounds, in which a pattern is as good as its instances and an instance as good
-as its patterns. Instances of the patterns that end up with a high score are reported too,
-as kind `id`, though no format describes them.
+is scored in rounds, in which a pattern is as good as its instances, and an instance without
+a known format as good as the other patterns that it occurs with. Most instances of a pattern
+must have a known format. The other instances of the patterns that end up with a high score
+are reported too, as kind `id`, though no format describes them.
 
 All steps are built-in SQL functions.
 
@@ -34,6 +35,7 @@ UP_TO_255 = "^0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])$"
 
 ROUNDS = 3
 MIN_SEEDS = 5        # different known identifiers that a pattern must have led to
+MIN_SHARE = 0.5      # share of known identifiers among all that it led to
 MIN_SCORE = 0.8
 CONTEXT_CHARS = 80   # how far before a token its pattern may begin
 BLOCK = 256          # results that are put together at once
@@ -154,16 +156,20 @@ def good_patterns(tokens: DataFrame) -> DataFrame:
     """The patterns that lead to identifiers, from rows (pattern, value, seed)."""
     edges = stored(tokens.groupBy("pattern", "value").agg(F.max("seed").alias("seed")), "pattern-graph")
     # Patterns without enough seeds can't qualify, nor can instances gain from them.
-    able = edges.where("seed").groupBy("pattern").agg(F.count("*").alias("seeds")) \
-        .where(F.col("seeds") >= MIN_SEEDS)
+    seeds = F.count_if("seed")
+    able = edges.groupBy("pattern").agg(seeds.alias("seeds"), F.count("*").alias("n")) \
+        .where((F.col("seeds") >= MIN_SEEDS) & (F.col("seeds") >= MIN_SHARE * F.col("n"))) \
+        .select("pattern")
     edges = stored(edges.join(able, "pattern"), "pattern-graph")
     scored = edges.withColumn("score", F.col("seed").cast("double"))
     for _ in range(ROUNDS):
         patterns = scored.groupBy("pattern").agg(F.avg("score").alias("trust"))
-        values = (edges.where("not seed").join(patterns, "pattern").groupBy("value")
-                  .agg(F.avg("trust").alias("score")))
-        scored = edges.join(values, "value", "left").withColumn(
-            "score", F.when(F.col("seed"), 1.0).otherwise(F.col("score")))
+        linked = edges.join(patterns, "pattern")
+        values = linked.groupBy("value").agg(F.sum("trust").alias("total"), F.count("*").alias("n")) \
+            .where("n > 1")
+        others = (F.col("total") - F.col("trust")) / (F.col("n") - 1)
+        scored = linked.join(values, "value", "left").select("pattern", "value", "seed", F.when(
+            F.col("seed"), 1.0).otherwise(F.coalesce(others, F.lit(0.0))).alias("score"))
     return (scored.groupBy("pattern").agg(F.avg("score").alias("trust"))
             .where(F.col("trust") >= MIN_SCORE).select("pattern"))
 

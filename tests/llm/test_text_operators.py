@@ -156,6 +156,20 @@ def test_personal_data(spark):
     assert clean[1] is None
 
 
+def test_patterns_are_judged_by_known_identifiers(spark):
+    # Made-up addresses and numbers.
+    rows = [("see page", f"10.0.0.{i}", True) for i in range(5)]
+    rows += [("see page", f"{i}", False) for i in range(10)]  # ordinary numbers
+    rows += [("log from", f"10.0.1.{i}", True) for i in range(9)] + [("log from", "host7", False)]
+    rows += [("sent by", f"10.0.2.{i}", True) for i in range(6)]
+    rows += [("sent by", f"host{i}", False) for i in range(3)]
+    rows += [("seen at", f"10.0.3.{i}", True) for i in range(40)]
+    rows += [("seen at", f"host{i}", False) for i in range(3)]
+    tokens = spark.createDataFrame(rows, "pattern string, value string, seed boolean")
+    found = {r["pattern"] for r in personal_data.good_patterns(tokens).collect()}
+    assert found == {"log from", "sent by", "seen at"}
+
+
 def test_personal_data_in_a_text_full_of_numbers(spark):
     # Made-up address and numbers.
     text = "10.0.0.1 " + " ".join(map(str, range(100_000))) + " write to a.b@example.org now"
