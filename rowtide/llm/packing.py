@@ -6,7 +6,8 @@ single lengths, pairs, triples and quadruples that fill a sequence exactly, as f
 counts allow: for each length, the gap it leaves is looked up among the lengths, their
 pair sums and their triple sums. What remains is placed by best fit, longest first.
 Every piece then finds its place from its length and its number among the pieces of that
-length; these numbers are counted per task, so no length gathers in one place.
+length; these numbers are counted per task, so no length gathers in one place. The token ids
+travel with the pieces, compressed until they are placed.
 
 Defined results: a null or empty text is one piece that holds only the end token. Repeated
 rows are packed one by one. An empty table gives an empty result. Only the id and text
@@ -17,11 +18,11 @@ from __future__ import annotations
 
 import os
 import re
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -37,7 +38,8 @@ CACHED_STEMS = 1_000_000
 STEM_AND_SIGNS = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)").fullmatch
 JOINED_WORDS = 2_000
 BORDER = "\x01"
-PIECES_SCHEMA = ("doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, "
+PLACED_ROWS = 1_000  # pieces that are unpacked at once
+PIECES_SCHEMA = ("doc_id bigint, piece int, start bigint, length bigint, body binary, "
                  "task int, nth bigint")
 
 
@@ -108,9 +110,17 @@ class WordTokenizer:
 _LOADED: dict[str, WordTokenizer] = {}
 
 
+def swap_planes(values: bytes, rows: int) -> bytes:
+    """The bytes of a table with so many rows, column by column."""
+    return np.frombuffer(values, np.uint8).reshape(rows, -1).T.tobytes()
+
+
 def cut_documents(docs: DataFrame, vocabulary: str, size: int = SEQUENCE_LENGTH,
                   id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Tokenise the texts and cut those of more than `size` tokens into pieces."""
+    """Tokenise the texts and cut those of more than `size` tokens into pieces.
+
+    `body` holds a piece's token ids, compressed as one plane for each of their four bytes.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if vocabulary not in _LOADED:
@@ -118,6 +128,7 @@ def cut_documents(docs: DataFrame, vocabulary: str, size: int = SEQUENCE_LENGTH,
         tokenizer, task = _LOADED[vocabulary], TaskContext.get().partitionId()
         seen = np.zeros(size + 1, np.int64)
         end = END_ID.to_bytes(4, "little")
+        compress = zstandard.ZstdCompressor(level=1).compress
         for batch in batches:
             ids, texts = batch.column(0).to_pylist(), [x or "" for x in batch.column(1).to_pylist()]
             for first, last in text_blocks(texts):
@@ -128,14 +139,14 @@ def cut_documents(docs: DataFrame, vocabulary: str, size: int = SEQUENCE_LENGTH,
                     for piece, at in enumerate(range(0, len(own), 4 * size)):
                         part = own[at:at + 4 * size]
                         length = len(part) // 4
-                        rows.append((doc, piece, at // 4, length, zlib.crc32(part), task,
-                                     int(seen[length])))
+                        rows.append((doc, piece, at // 4, length, compress(swap_planes(part, length)),
+                                     task, int(seen[length])))
                         seen[length] += 1
-                types = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int32(),
+                types = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.int32(),
                          pa.int64())
                 yield pa.record_batch(
                     [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)],
-                    names=["doc_id", "piece", "start", "length", "ids_crc32", "task", "nth"])
+                    names=["doc_id", "piece", "start", "length", "body", "task", "nth"])
 
     return docs.select(docs[id_column].cast("bigint"), docs[text_column].cast("string")) \
         .mapInArrow(run, PIECES_SCHEMA)
@@ -206,7 +217,10 @@ def plan_packing(counts: dict[int, int], size: int = SEQUENCE_LENGTH) -> list[tu
 
 
 def pack(pieces: DataFrame, size: int = SEQUENCE_LENGTH) -> DataFrame:
-    """Give every piece its sequence and its offset there. `pieces` must be a stored table."""
+    """Give every piece its sequence, its offset there and its `ids`. `pieces` must be stored.
+
+    `ids` holds the token ids as little-endian unsigned 32-bit integers.
+    """
     per_task = pieces.groupBy("task", "length").agg(F.count("*").alias("n"))
     before = Window.partitionBy("length").orderBy("task").rowsBetween(
         Window.unboundedPreceding, -1)
@@ -226,20 +240,25 @@ def pack(pieces: DataFrame, size: int = SEQUENCE_LENGTH) -> DataFrame:
     key = table[:, 0] << 48 | table[:, 1]
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            length, rank = (batch.column(n).to_numpy() for n in ("length", "rank"))
-            slot = table[np.searchsorted(key, length << 48 | rank, "right") - 1]
-            past = rank - slot[:, 1]
-            yield pa.record_batch(
-                [*batch.columns[:5], pa.array(slot[:, 3] + past // slot[:, 2]),
-                 pa.array(slot[:, 4] + past % slot[:, 2] * length)],
-                names=[*batch.schema.names[:5], "sequence_id", "offset"])
-
-    return (pieces.join(firsts.drop("n"), ["task", "length"])
-            .select("doc_id", "piece", "start", "length", "ids_crc32",
+        unpack = zstandard.ZstdDecompressor().decompress
+        for whole in batches:
+            for start in range(0, whole.num_rows, PLACED_ROWS):
+                batch = whole.slice(start, PLACED_ROWS)
+                length, rank = (batch.column(n).to_numpy() for n in ("length", "rank"))
+                slot = table[np.searchsorted(key, length << 48 | rank, "right") - 1]
+                past = rank - slot[:, 1]
+                ids = [swap_planes(unpack(x), 4) for x in batch.column("body").to_pylist()]
+                yield pa.record_batch(
+                    [*batch.columns[:4], pa.array(slot[:, 3] + past // slot[:, 2]),
+                     pa.array(slot[:, 4] + past % slot[:, 2] * length), pa.array(ids, pa.binary())],
+                    names=[*batch.schema.names[:4], "sequence_id", "offset", "ids"])
+
+    # The few rows of `firsts` are the hashed side, so that the pieces needn't be sorted.
+    return (pieces.join(firsts.drop("n").hint("shuffle_hash"), ["task", "length"])
+            .select("doc_id", "piece", "start", "length", "body",
                     (F.col("first") + F.col("nth")).alias("rank"))
             .mapInArrow(place, "doc_id bigint, piece int, start bigint, length bigint, "
-                               "ids_crc32 bigint, sequence_id bigint, offset bigint"))
+                               "sequence_id bigint, offset bigint, ids binary"))
 
 
 def pack_documents(docs: DataFrame, vocabulary: str, size: int = SEQUENCE_LENGTH) -> DataFrame:
@@ -250,4 +269,6 @@ def pack_documents(docs: DataFrame, vocabulary: str, size: int = SEQUENCE_LENGTH
 def document_sequences(spark: SparkSession, sf_dir: str, tokenizers: str | None = None) -> DataFrame:
     """Pack every document; `tokenizers` defaults to the folder in TOKENIZER_DIR."""
     folder = tokenizers or os.environ["TOKENIZER_DIR"]
-    return pack_documents(read_table(spark, sf_dir, "documents"), f"{folder}/word_bpe_49k.json")
+    packed = pack_documents(read_table(spark, sf_dir, "documents"), f"{folder}/word_bpe_49k.json")
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"),
+                         "sequence_id", "offset")

@@ -241,6 +241,12 @@ def test_packing(docs, vocabularies):
 
     path, size = f"{vocabularies}/word_bpe_49k.json", 64
     library = Tokenizer.from_file(path)
+    found = packing.pack_documents(docs.dropDuplicates(["doc_id"]), path, size).toPandas()
+    for doc, pieces in found.sort_values("piece").groupby("doc_id"):
+        ids = np.frombuffer(b"".join(pieces.ids), "<u4").tolist()
+        text = sample_texts()[doc] or ""
+        assert ids == [*library.encode(text, add_special_tokens=False).ids, packing.END_ID]
+        assert [len(x) // 4 for x in pieces.ids] == pieces.length.tolist()
     found = packing.pack_documents(docs, path, size).toPandas()
     lengths = found.groupby("doc_id").length.sum().to_dict()
     for doc, text in enumerate(sample_texts()):
