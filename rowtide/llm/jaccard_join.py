@@ -6,7 +6,8 @@ Every set is put in one global order, that of its n-grams' hashes.
    whole segment of two n-grams or more: similar sets differ in few n-grams, and there are
    more segments than that. Sets that agree in a segment belong to one family. (A set with
    more short segments than allowed for is also known by its first n-grams, of which two
-   similar sets always share one.) Only hashes of segments are shuffled.
+   similar sets always share one. Where less similarity is asked for than SEGMENTED, most
+   segments would be short, so the first n-grams alone are used.) Only hashes are shuffled.
 2. *Joining.* The sets of a family go into a prefix tree, where sets with the same first
    n-grams share a path and so the overlap counted along it. A search leaves out subtrees
    whose remaining lengths can't make up the overlap needed, and those whose sets are all
@@ -39,6 +40,7 @@ from rowtide.llm.shingles import mix, shingle_sets
 
 WIDTH = 5
 PERCENT = 80
+SEGMENTED = 85  # least similarity in % for which sets are cut into segments
 BLOCK_CHARS = 2 << 20
 FAMILY_BLOCK = 1_000_000  # n-grams in the sets of one tree
 _U = np.uint64
@@ -69,8 +71,9 @@ def meeting_keys(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.n
     limits = size_bands(percent, int(sizes.max()))
     band = np.searchsorted(limits, sizes)
     owner = np.repeat(np.arange(len(sets)), sizes)
-    keys, owners, sparse = [], [], np.zeros(len(sets), bool)
-    for shift in (1, 0):  # once with the band above its own, once with the band below
+    keys, owners, sparse = [], [], np.full(len(sets), percent < SEGMENTED)
+    # Once with the band above its own, once with the band below.
+    for shift in (1, 0) if percent >= SEGMENTED else ():
         # Similar sets, one of them in the lower band, differ in so many n-grams at most.
         limit = limits[band + shift]
         both = limit + limits[np.maximum(band + shift - 1, 0)]
@@ -312,14 +315,15 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT,
 def first_of_each_component(docs: DataFrame) -> DataFrame:
     """The document with the smallest id of each component, with all its columns.
 
-    Ids may be null or repeated, since every row gets a number of its own; null ids come last.
+    Ids may be null or repeated, since rows are told apart by a hash of id and text; null ids
+    come last. Of rows with one id (or none) and one text, one stays.
     """
-    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    rows = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
     groups = near_duplicates(rows, id_column="_row").select(F.col("doc_id").alias("_row"), "component_id")
     order = F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "_row")
     first = (rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id")
              .agg(F.min(order).alias("first")).select("first._row"))
-    return rows.join(first, "_row", "left_semi").select(*docs.columns)
+    return rows.join(first, "_row", "left_semi").dropDuplicates(["_row"]).select(*docs.columns)
 
 
 def document_components(spark: SparkSession, sf_dir: str) -> DataFrame:
