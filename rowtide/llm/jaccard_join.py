@@ -6,8 +6,13 @@ Every set is put in one global order, that of its n-grams' hashes.
    whole segment of two n-grams or more: similar sets differ in few n-grams, and there are
    more segments than that. Sets that agree in a segment belong to one family. (A set with
    more short segments than allowed for is also known by its first n-grams, of which two
-   similar sets always share one. Where less similarity is asked for than SEGMENTED, most
-   segments would be short, so the first n-grams alone are used.) Only hashes are shuffled.
+   similar sets always share one.) Only hashes are shuffled.
+
+   Where less similarity is asked for than SEGMENTED, most segments would be short, so the
+   first n-grams alone are used. They then come in another order, the rarest first, so that
+   common phrases bring few sets together. A table of SLOTS hashed counts, one byte each,
+   says how rare an n-gram is. It need not be exact: any order that is the same for all sets
+   finds every similar pair. An n-gram that only one set has is no key at all.
 2. *Joining.* The sets of a family go into a prefix tree, where sets with the same first
    n-grams share a path and so the overlap counted along it. A search leaves out subtrees
    whose remaining lengths can't make up the overlap needed, and those whose sets are all
@@ -30,6 +35,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,6 +49,8 @@ PERCENT = 80
 SEGMENTED = 85  # least similarity in % for which sets are cut into segments
 BLOCK_CHARS = 2 << 20
 FAMILY_BLOCK = 1_000_000  # n-grams in the sets of one tree
+SLOTS = 1 << 24  # counts of n-grams; more of them tell rare ones apart in a larger corpus
+SLOT_ROW = 1 << 16
 _U = np.uint64
 
 
@@ -59,10 +67,56 @@ def size_bands(percent: int, largest: int) -> np.ndarray:
     return np.array([*limits, max(limits[-1] + 1, limits[-1] * 100 // percent)])
 
 
-def meeting_keys(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
+def slots_of(grams: np.ndarray) -> np.ndarray:
+    """The place of each n-gram in the table of counts."""
+    return (grams & _U(SLOTS - 1)).astype(np.int64)
+
+
+def count_grams(docs: DataFrame, width: int) -> np.ndarray:
+    """For each slot, how many sets have n-grams there, on a scale from 0 (one at most) to 255."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(SLOTS, np.uint8)
+        for batch in batches:
+            texts = [x or "" for x in batch.column(0).to_pylist()]
+            for first, last in text_blocks(texts, BLOCK_CHARS):
+                slots, n = np.unique(slots_of(np.concatenate(shingle_sets(texts[first:last], width))),
+                                     return_counts=True)
+                counts[slots] = np.minimum(counts[slots] + n, 255)
+        pack = zstandard.ZstdCompressor(level=1).compress
+        for row, part in enumerate(counts.reshape(-1, SLOT_ROW)):
+            if part.any():
+                yield pa.record_batch([pa.array([row], pa.int32()), pa.array([pack(part.tobytes())])],
+                                      names=["part", "counts"])
+
+    def add(table: pa.Table) -> pa.Table:
+        unpack, total = zstandard.ZstdDecompressor().decompress, np.zeros(SLOT_ROW, np.int64)
+        for counts in table.column("counts").to_pylist():
+            total += np.frombuffer(unpack(counts), np.uint8)
+        steps = np.minimum(np.ceil(8 * np.log2(np.maximum(total, 1))), 255).astype(np.uint8)
+        return pa.table({"part": table.column("part")[:1], "counts": pa.array([steps.tobytes()])})
+
+    schema, table = "part int, counts binary", np.zeros((SLOTS // SLOT_ROW, SLOT_ROW), np.uint8)
+    parts = docs.select("text").mapInArrow(count, schema).groupBy("part").applyInArrow(add, schema)
+    for part, counts in parts.collect():
+        table[part] = np.frombuffer(counts, np.uint8)
+    return table.ravel()
+
+
+def rarest(grams: np.ndarray, n: int, counts: np.ndarray) -> np.ndarray:
+    """Those of the `n` rarest n-grams that other sets may have, too."""
+    scale = counts[slots_of(grams)]
+    place = scale.astype(np.uint64) << _U(56) | grams >> _U(8)
+    first = np.argpartition(place, n - 1)[:n] if n < len(grams) else np.arange(len(grams))
+    return grams[first[scale[first] > 0]]
+
+
+def meeting_keys(sets: list[np.ndarray], percent: int,
+                 counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Keys of the segments of each set, and for each key the number of its set.
 
-    Two sets with at least `percent` % similarity have a key in common.
+    Two sets with at least `percent` % similarity have a key in common. `counts` tells how rare
+    n-grams are; without it, they are in the order of their hashes.
     """
     sizes = np.fromiter(map(len, sets), np.int64, len(sets))
     if not sizes.sum():
@@ -92,13 +146,17 @@ def meeting_keys(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.n
         sparse |= segments - np.bincount(owners[-1], minlength=len(sets)) > spare
     for k in np.flatnonzero(sparse & (sizes > 0)).tolist():
         n = len(sets[k])
-        keys.append(mix(sets[k][:n - -(-n * percent // 100) + 1]))
+        first = n - -(-n * percent // 100) + 1
+        keys.append(mix(sets[k][:first] if counts is None else rarest(sets[k], first, counts)))
         owners.append(np.full(len(keys[-1]), k))
     return np.concatenate(keys), np.concatenate(owners)
 
 
 def describe_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """A row for each document (doc_id, node, n) and for each of its keys (key, node)."""
+    counts = None
+    if percent < SEGMENTED:
+        counts = docs.sparkSession.sparkContext.broadcast(count_grams(docs, width))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -106,7 +164,7 @@ def describe_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
             for first, last in text_blocks(texts, BLOCK_CHARS):
                 sets = shingle_sets(texts[first:last], width)
                 nodes = np.array([signature(x) for x in sets], np.uint64).view(np.int64)
-                keys, owner = meeting_keys(sets, percent)
+                keys, owner = meeting_keys(sets, percent, counts and counts.value)
                 n = last - first
                 ids = pa.concat_arrays([batch.column(0)[first:last].cast(pa.int64()),
                                         pa.nulls(len(keys), pa.int64())])
