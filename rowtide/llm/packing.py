@@ -7,7 +7,7 @@ counts allow: for each length, the gap it leaves is looked up among the lengths,
 pair sums and their triple sums. What remains is placed by best fit, longest first.
 Every piece then finds its place from its length and its number among the pieces of that
 length; these numbers are counted per task, so no length gathers in one place. The token ids
-travel with the pieces, compressed until they are placed.
+travel with the pieces, in two bytes each where the vocabulary allows.
 
 Defined results: a null or empty text is one piece that holds only the end token. Repeated
 rows are packed one by one. An empty table gives an empty result. Only the id and text
@@ -22,7 +22,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -32,13 +31,13 @@ from rowtide.llm.common import read_table, stored
 
 SEQUENCE_LENGTH = 4096
 END_ID = 1
-CACHED_WORDS = 500_000
+CACHED_WORDS = 1_000_000
 CACHED_STEMS = 1_000_000
 # A word of Latin letters with signs behind it: both parts are always tokens of their own.
 STEM_AND_SIGNS = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)").fullmatch
 JOINED_WORDS = 2_000
 BORDER = "\x01"
-PLACED_ROWS = 1_000  # pieces that are unpacked at once
+PLACED_ROWS = 1_000  # pieces that are placed at once
 PIECES_SCHEMA = ("doc_id bigint, piece int, start bigint, length bigint, body binary, "
                  "task int, nth bigint")
 
@@ -63,63 +62,78 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        vocabulary = self.tokenizer.get_vocab()
+        self.id_type = np.dtype("<u2" if max(vocabulary.values()) < 1 << 16 else "<u4")
         # A control character marks the borders when many words are encoded in one call.
         self.border_id, = self._ids(BORDER)
+        # A run of letters is one word, whose last token says that it ends there.
+        self.is_last = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.is_last[[n for token, n in vocabulary.items() if token.endswith("</w>")]] = True
         self.words: dict[str, bytes] = {}
         self.stems: dict[str, bytes] = {}
 
     def _ids(self, text: str) -> np.ndarray:
         found, = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
-        return np.array(found.ids, "<u4")
+        return np.array(found.ids, self.id_type)
 
-    def _learn(self, stems: list[str]) -> None:
+    def _learn(self, stems: list[str], letters: bool) -> None:
         """Encode strings without white space or special tokens, many in one call."""
+        size = self.id_type.itemsize
         for start in range(0, len(stems), JOINED_WORDS):
             group = stems[start:start + JOINED_WORDS]
-            ids = self._ids(f" {BORDER} ".join(group))
-            cuts = np.flatnonzero(ids == self.border_id)
+            ids = self._ids((" " if letters else f" {BORDER} ").join(group))
+            if letters:
+                stops = np.flatnonzero(self.is_last[ids]) + 1
+                starts = [0, *stops[:-1].tolist()]
+            else:
+                stops = np.append(np.flatnonzero(ids == self.border_id), len(ids))
+                starts = [0, *(stops[:-1] + 1).tolist()]
             blob = ids.tobytes()
-            for stem, a, b in zip(group, [0, *(cuts + 1).tolist()], [*cuts.tolist(), len(ids)],
-                                  strict=True):
-                self.stems[stem] = blob[4 * a:4 * b]
+            for stem, a, b in zip(group, starts, stops.tolist(), strict=True):
+                self.stems[stem] = blob[size * a:size * b]
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit integers."""
+        """The ids of each text as little-endian integers of `id_type`."""
         if len(self.words) > CACHED_WORDS:
             self.words = {}
         if len(self.stems) > CACHED_STEMS:
             self.stems = {}
-        split = [lower_latin(text).replace("\n", " ").split(" ") for text in texts]
+        encoded, known = [], self.words.get
+        for text in texts:
+            words = lower_latin(text).replace("\n", " ").split(" ")
+            encoded.append((words, [*map(known, words)]))
+        self._add_words({word for words, ids in encoded if None in ids
+                         for word, own in zip(words, ids, strict=True) if own is None})
+        return [b"".join(map(self.words.__getitem__, words) if None in ids else ids)
+                for words, ids in encoded]
+
+    def _add_words(self, new: set[str]) -> None:
         parts, whole = {}, []
-        for word in set().union(*split).difference(self.words):
+        for word in new:
             if found := STEM_AND_SIGNS(word):
                 parts[word] = found[1].lower(), found[2]
             elif word and "<|" not in word and BORDER not in word:
                 parts[word] = word, ""
             else:
                 whole.append(word)
-        self.stems.setdefault("", b"")
-        wanted = {stem for pair in parts.values() for stem in pair}
-        self._learn([*wanted.difference(self.stems)])
         stems = self.stems
+        stems.setdefault("", b"")
+        letters = {a for a, _ in parts.values() if STEM_AND_SIGNS(a)}
+        self._learn([*letters.difference(stems)], letters=True)
+        others = {stem for pair in parts.values() for stem in pair}
+        self._learn([*others.difference(stems)], letters=False)
         self.words.update((word, stems[a] + stems[b]) for word, (a, b) in parts.items())
         self.words.update((word, self._ids(word).tobytes()) for word in whole)
-        return [b"".join(map(self.words.__getitem__, words)) for words in split]
 
 
 _LOADED: dict[str, WordTokenizer] = {}
 
 
-def swap_planes(values: bytes, rows: int) -> bytes:
-    """The bytes of a table with so many rows, column by column."""
-    return np.frombuffer(values, np.uint8).reshape(rows, -1).T.tobytes()
-
-
 def cut_documents(docs: DataFrame, vocabulary: str, size: int = SEQUENCE_LENGTH,
                   id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Tokenise the texts and cut those of more than `size` tokens into pieces.
 
-    `body` holds a piece's token ids, compressed as one plane for each of their four bytes.
+    `body` holds a piece's token ids as little-endian integers of two or four bytes.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,8 +141,8 @@ def cut_documents(docs: DataFrame, vocabulary: str, size: int = SEQUENCE_LENGTH,
             _LOADED[vocabulary] = WordTokenizer(vocabulary)
         tokenizer, task = _LOADED[vocabulary], TaskContext.get().partitionId()
         seen = np.zeros(size + 1, np.int64)
-        end = END_ID.to_bytes(4, "little")
-        compress = zstandard.ZstdCompressor(level=1).compress
+        width = tokenizer.id_type.itemsize
+        end = END_ID.to_bytes(width, "little")
         for batch in batches:
             ids, texts = batch.column(0).to_pylist(), [x or "" for x in batch.column(1).to_pylist()]
             for first, last in text_blocks(texts):
@@ -136,11 +150,10 @@ def cut_documents(docs: DataFrame, vocabulary: str, size: int = SEQUENCE_LENGTH,
                 for doc, own in zip(ids[first:last], tokenizer.encode(texts[first:last]),
                                     strict=True):
                     own += end
-                    for piece, at in enumerate(range(0, len(own), 4 * size)):
-                        part = own[at:at + 4 * size]
-                        length = len(part) // 4
-                        rows.append((doc, piece, at // 4, length, compress(swap_planes(part, length)),
-                                     task, int(seen[length])))
+                    for piece, at in enumerate(range(0, len(own), width * size)):
+                        part = own[at:at + width * size]
+                        length = len(part) // width
+                        rows.append((doc, piece, at // width, length, part, task, int(seen[length])))
                         seen[length] += 1
                 types = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.int32(),
                          pa.int64())
@@ -240,14 +253,14 @@ def pack(pieces: DataFrame, size: int = SEQUENCE_LENGTH) -> DataFrame:
     key = table[:, 0] << 48 | table[:, 1]
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        unpack = zstandard.ZstdDecompressor().decompress
         for whole in batches:
             for start in range(0, whole.num_rows, PLACED_ROWS):
                 batch = whole.slice(start, PLACED_ROWS)
                 length, rank = (batch.column(n).to_numpy() for n in ("length", "rank"))
                 slot = table[np.searchsorted(key, length << 48 | rank, "right") - 1]
                 past = rank - slot[:, 1]
-                ids = [swap_planes(unpack(x), 4) for x in batch.column("body").to_pylist()]
+                ids = [x if len(x) == 4 * n else np.frombuffer(x, "<u2").astype("<u4").tobytes()
+                       for n, x in zip(length.tolist(), batch.column("body").to_pylist(), strict=True)]
                 yield pa.record_batch(
                     [*batch.columns[:4], pa.array(slot[:, 3] + past // slot[:, 2]),
                      pa.array(slot[:, 4] + past % slot[:, 2] * length), pa.array(ids, pa.binary())],
