@@ -18,7 +18,7 @@ from rowtide.plans import current
 from rowtide.plans.capture import ShopCapture
 from rowtide.session import run_folder
 from rowtide.sinks.logs import append_batch
-from rowtide.sinks.upsert import UpsertTable
+from rowtide.sinks.tables import save_table
 
 
 def customer_latest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,21 +49,18 @@ def customer_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_mirror(capture: ShopCapture, entity: schemas.Entity, target: str,
-                   rejects: str | None = None, version: int = 1) -> UpsertTable:
+                   rejects: str | None = None, version: int = 1) -> DataFrame:
     """Upsert every state of `entity` into the mirror at `target`, last record per key wins."""
-    spark = capture.change_log.sparkSession
     if rejects:
         append_batch(capture.rejected(entity).select("seq", "op", "after"), rejects, version)
-    table = UpsertTable(spark, target, entity.key)
-    table.upsert(current.mirror_table(capture, entity), version)
-    return table
+    return save_table(current.mirror_table(capture, entity), target, entity.key)
 
 
 def _mirror_job(spark: SparkSession, data_dir: str, entity: schemas.Entity) -> DataFrame:
     run = run_folder(spark, f"{entity.name}_mirror")
     table = publish_mirror(ShopCapture.load(spark, data_dir), entity, f"{run}/{entity.name}",
                            rejects=f"{run}/rejects")
-    return table.read().select(*entity.columns)
+    return table.select(*entity.columns)
 
 
 def customer_mirror_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from rowtide.jobs.capture_sql import with_capture
 from rowtide.plans.capture import ShopCapture
 from rowtide.session import run_folder
 from rowtide.sinks.logs import append_batch, read_log
-from rowtide.sinks.upsert import UpsertTable
+from rowtide.sinks.tables import save_table
 from rowtide.sources.tables import read_change_log, read_customer_import, read_snapshot
 
 TEXT_LIMIT = 255
@@ -107,9 +107,7 @@ def customer_bulk_load(spark: SparkSession, data_dir: str) -> DataFrame:
     existing = read_snapshot(spark, data_dir, schemas.CUSTOMERS)
     loaded, rejected = bulk_load_plan(read_customer_import(spark, data_dir), existing)
     run = run_folder(spark, "customer_bulk_load")
-    customers = UpsertTable(spark, f"{run}/customers", "id")
-    customers.upsert(existing, 0)
-    customers.upsert(loaded.select(*schemas.CUSTOMERS.columns), 1)
+    save_table(existing.unionByName(loaded.select(*schemas.CUSTOMERS.columns)), f"{run}/customers", "id")
     append_batch(rejected, f"{run}/rejects", 1)
     return loaded.select("line_no", *schemas.CUSTOMERS.columns)
 

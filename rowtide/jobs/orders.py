@@ -11,7 +11,7 @@ from rowtide.plans import orders
 from rowtide.plans.capture import ShopCapture
 from rowtide.session import run_folder
 from rowtide.sinks.logs import AVRO_FORMAT, append_batch, read_log
-from rowtide.sinks.upsert import UpsertTable
+from rowtide.sinks.tables import save_table
 
 
 def order_product_asof(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,14 +39,11 @@ def enriched_order_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_enriched_orders(capture: ShopCapture, target: str, rejects: str,
-                            version: int = 1) -> UpsertTable:
+                            version: int = 1) -> DataFrame:
     """Write the undecodable records of all three tables as rejects and upsert the order detail table."""
-    spark = capture.change_log.sparkSession
     write_rejects(capture, rejects, schemas.ORDERS, schemas.PRODUCTS, schemas.CUSTOMERS,
                   version=version)
-    table = UpsertTable(spark, target, "order_number")
-    table.upsert(orders.enriched_orders(capture), version)
-    return table
+    return save_table(orders.enriched_orders(capture), target, "order_number")
 
 
 def enriched_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +51,7 @@ def enriched_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     run = run_folder(spark, "enriched_orders")
     table = publish_enriched_orders(ShopCapture.load(spark, data_dir).decode_once(), f"{run}/enriched_orders",
                                     f"{run}/rejects")
-    return table.read().select(*orders.ENRICHED_ORDER_COLUMNS)
+    return table.select(*orders.ENRICHED_ORDER_COLUMNS)
 
 
 _DIM_VERSIONS = """pv AS (

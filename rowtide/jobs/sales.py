@@ -10,7 +10,7 @@ from rowtide.plans import sales
 from rowtide.plans.capture import ShopCapture
 from rowtide.session import run_folder
 from rowtide.sinks.logs import append_batch
-from rowtide.sinks.upsert import UpsertTable
+from rowtide.sinks.tables import save_table
 
 
 def product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,19 +24,16 @@ def customer_spent(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_rollup(capture: ShopCapture, rollup: sales.Rollup, target: str, rejects: str,
-                   version: int = 1) -> UpsertTable:
+                   version: int = 1) -> DataFrame:
     """Write a report's rejects and upsert the report into its target table.
 
     Rejects are the undecodable records and the order records the report drops.
     Upserting the same rows again leaves the target unchanged.
     """
-    spark = capture.change_log.sparkSession
     dropped = (rejects_plan.decode_rejects(capture)
                .unionByName(rejects_plan.unmatched_rejects(capture, rollup)))
     append_batch(dropped, rejects, version)
-    table = UpsertTable(spark, target, rollup.out_key)
-    table.upsert(sales.enriched_rollup(capture, rollup), version)
-    return table
+    return save_table(sales.enriched_rollup(capture, rollup), target, rollup.out_key)
 
 
 def enriched_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +41,7 @@ def enriched_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     run = run_folder(spark, "enriched_sales")
     table = publish_rollup(ShopCapture.load(spark, data_dir).decode_once(), sales.PRODUCT_SALES,
                            f"{run}/enriched_sales", f"{run}/rejects")
-    return table.read().select("product_id", "name", "quantity", "total_sales")
+    return table.select("product_id", "name", "quantity", "total_sales")
 
 
 def enriched_customer_spent(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +49,7 @@ def enriched_customer_spent(spark: SparkSession, data_dir: str) -> DataFrame:
     run = run_folder(spark, "enriched_customer_spent")
     table = publish_rollup(ShopCapture.load(spark, data_dir).decode_once(), sales.CUSTOMER_SPENT,
                            f"{run}/enriched_customer_spent", f"{run}/rejects")
-    return table.read().select("id", "first_name", "last_name", "total_spent")
+    return table.select("id", "first_name", "last_name", "total_spent")
 
 
 def enriched_sales_changelog(spark: SparkSession, data_dir: str) -> DataFrame:

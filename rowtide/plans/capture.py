@@ -104,10 +104,13 @@ class ShopCapture:
                 "seq", "op", "after", "decodes", f"{entity.name}.*")
         return decode_entity(captured(self.change_log).select(*LOG_COLUMNS), entity)
 
-    def rejected(self, entity: schemas.Entity) -> DataFrame:
-        """Insert and update records of `entity` whose `after` does not decode, each once."""
-        return dedup_by_seq(self.decoded(entity).where(~F.col("decodes"))
-                            .select("seq", "op", "after"))
+    def rejected(self, entity: schemas.Entity, unique: bool = True) -> DataFrame:
+        """Insert and update records of `entity` whose `after` does not decode, each once.
+
+        With `unique=False` repeated deliveries stay in.
+        """
+        rows = self.decoded(entity).where(~F.col("decodes")).select("seq", "op", "after")
+        return dedup_by_seq(rows) if unique else rows
 
     # -- row states ------------------------------------------------------------
 

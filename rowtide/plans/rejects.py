@@ -22,9 +22,9 @@ from rowtide.plans.capture import ShopCapture
 from rowtide.plans.sales import CUSTOMER_SPENT, PRODUCT_SALES, Rollup, with_known_flag
 
 
-def decode_rejects(capture: ShopCapture) -> DataFrame:
+def decode_rejects(capture: ShopCapture, unique: bool = True) -> DataFrame:
     """Undecodable inserts and updates of the captured tables, one pass over the log."""
-    frames = [capture.rejected(e) for e in schemas.ENTITIES]
+    frames = [capture.rejected(e, unique) for e in schemas.ENTITIES]
     rejected = frames[0].unionByName(frames[1]).unionByName(frames[2])
     return rejected.select("seq", F.lit("decode").alias("stage"),
                            F.lit("malformed_json").alias("reason"), F.col("after").alias("payload"))

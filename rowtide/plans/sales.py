@@ -21,7 +21,7 @@ from rowtide.operators.scan import Agg, running_scan
 from rowtide.plans.capture import ShopCapture
 from rowtide.plans.current import latest_table, order_latest
 from rowtide.plans.orders import order_records
-from rowtide.sinks.upsert import sink_key_mapping
+from rowtide.sinks.tables import sink_key_mapping
 
 
 @dataclass(frozen=True)

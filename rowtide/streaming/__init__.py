@@ -1,5 +1,5 @@
-"""Continuous forms of the data products, on Structured Streaming with foreachBatch."""
+"""Continuous forms of the data products, on Structured Streaming."""
 
-from rowtide.streaming.runner import ShopStream, change_stream, land_changes
+from rowtide.streaming.runner import ShopStream, land_changes
 
-__all__ = ["ShopStream", "change_stream", "land_changes"]
+__all__ = ["ShopStream", "land_changes"]

@@ -11,36 +11,23 @@ from rowtide.operators.aggregates import leaderboard, number_rows, top_per_group
 from rowtide.operators.quality import (assign_keys, check_columns, check_unique,
                                        greedy_unique_accept)
 from rowtide.sinks.logs import append_batch, avro_reencode, read_log
-from rowtide.sinks.upsert import UpsertTable
-
-
-def test_upsert_replaces_whole_rows_and_repeats_are_no_ops(spark, scratch):
-    table = UpsertTable(spark, f"{scratch}/t", "id", buckets=4)
-    first = spark.createDataFrame([(1, "a", 10), (2, "b", None), (3, "c", 30)],
-                                  "id long, name string, price int")
-    table.upsert(first, 1)
-    change = spark.createDataFrame([(2, None, 22), (4, "d", 40)], "id long, name string, price int")
-    table.upsert(change, 2)
-    expected = [(1, "a", 10), (2, None, 22), (3, "c", 30), (4, "d", 40)]
-    assert rows(table.read()) == expected
-    table.upsert(change, 3)                       # repeating the load
-    assert rows(table.read()) == expected
-    table.upsert(change, 2)                       # retrying version 2
-    assert rows(table.read(below=3)) == expected
-    assert rows(table.read(below=2)) == [(1, "a", 10), (2, "b", None), (3, "c", 30)]
-    assert all(f.nullable for f in table.read().schema.fields if f.name != "id")
-
-
-def test_upsert_last_record_wins_and_deletes(spark, scratch):
-    table = UpsertTable(spark, f"{scratch}/t", "id", buckets=3)
-    records = spark.createDataFrame([(1, 5, "x"), (1, 9, None), (2, 1, "y")],
-                                    "id long, seq long, name string")
-    table.upsert(records, 1, order=["seq"])
-    assert rows(table.read()) == [(1, None), (2, "y")]
-    table.upsert(records.limit(0).drop("seq"), 2, deletes=spark.createDataFrame([(2,)], "id long"))
-    assert rows(table.read()) == [(1, None)]
-    keys = spark.createDataFrame([(1,), (5,)], "id long")
-    assert rows(table.read_keys(keys)) == [(1, None)]
+from rowtide.sinks.tables import newest_rows, save_table
+
+
+def test_saving_replaces_whole_rows_and_repeats_are_no_ops(spark, scratch):
+    columns = "id long, name string, price int"
+    first = spark.createDataFrame([(1, "a", 10), (2, "b", None), (3, "c", 30)], columns)
+    assert rows(save_table(first, f"{scratch}/t", "id")) == rows(first)
+    change = spark.createDataFrame([(2, None, 22), (4, "d", 40)], columns)
+    for _ in range(2):
+        table = save_table(change, f"{scratch}/t", "id")
+        assert rows(table) == [(1, "a", 10), (2, None, 22), (3, "c", 30), (4, "d", 40)]
+    assert all(f.nullable for f in table.schema.fields if f.name != "id")
+
+
+def test_newest_rows_of_a_change_log(spark):
+    log = spark.createDataFrame([(1, "x", 0), (1, None, 2), (2, "y", 1)], "id long, name string, batch int")
+    assert rows(newest_rows(log, "id")) == [(1, None), (2, "y")]
 
 
 def test_append_log_replaces_only_a_retried_batch(spark, scratch):
@@ -122,22 +109,3 @@ def test_greedy_unique_accept_matches_sequential_loading(spark):
     df = spark.createDataFrame(lines, "line long, id long, email string")
     got = {r["line"]: r["accepted"] for r in greedy_unique_accept(df, "line", ["id", "email"]).collect()}
     assert got == _greedy(lines)
-
-
-def test_compaction_keeps_the_newest_rows(spark, scratch):
-    table = UpsertTable(spark, f"{scratch}/t", "id", buckets=2, max_deltas=2)
-    expected = {}
-    for version in range(1, 8):
-        changed = [(k, f"v{version}") for k in range(version % 3, 12, 3)]
-        gone = (version * 5) % 12
-        expected.update(dict(changed))
-        if gone not in dict(changed):          # a key changed and deleted keeps its change
-            expected.pop(gone, None)
-        deletes = spark.createDataFrame([(gone,), (version + 20,)], "id long")
-        table.upsert(spark.createDataFrame(changed, "id long, name string"), version,
-                     deletes=deletes)
-        assert rows(table.read()) == sorted(expected.items())
-    folders = {len(f) for f in table._manifest(None)[1]["buckets"].values()}
-    assert max(folders) <= 2
-    keys = spark.createDataFrame([(k,) for k in range(14)], "id long")
-    assert rows(table.read_keys(keys)) == sorted(expected.items())
