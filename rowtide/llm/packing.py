@@ -32,9 +32,9 @@ from rowtide.llm.common import read_table, stored
 SEQUENCE_LENGTH = 4096
 END_ID = 1
 CACHED_WORDS = 1_000_000
-CACHED_STEMS = 1_000_000
-# A word of Latin letters with signs behind it: both parts are always tokens of their own.
-STEM_AND_SIGNS = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)").fullmatch
+LATIN_LETTERS = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]+").fullmatch
+# A sign behind a Latin letter. An apostrophe isn't one, as it may belong to the letters after it.
+SIGN_BEHIND_LETTER = re.compile(r"[!-&(-/:-@\[-`{-~](?<=[A-Za-zÀ-ÖØ-öø-ÿ].)")
 JOINED_WORDS = 2_000
 BORDER = "\x01"
 PLACED_ROWS = 1_000  # pieces that are placed at once
@@ -42,17 +42,21 @@ PIECES_SCHEMA = ("doc_id bigint, piece int, start bigint, length bigint, body bi
                  "task int, nth bigint")
 
 
-def lower_latin(text: str) -> str:
-    """The text in lower case, if that surely changes no token; else as it is.
+def plain_words(text: str) -> list[str]:
+    """The text's words between spaces, made alike where that surely changes no token.
 
-    The tokenizer ignores case. Beyond Latin-1, lower case may depend on neighbours, and the
-    names of special tokens count only in lower case.
+    Letters and the signs behind them are always tokens of their own, so they are parted. The
+    tokenizer ignores case, but beyond Latin-1 lower case may depend on neighbours. The names of
+    special tokens are left as they are.
     """
-    try:
-        text.encode("latin-1")
-    except UnicodeEncodeError:
-        return text
-    return text if "<|" in text else text.lower()
+    if "<|" not in text:
+        text = SIGN_BEHIND_LETTER.sub(r" \g<0>", text)
+        try:
+            text.encode("latin-1")
+            text = text.lower()
+        except UnicodeEncodeError:
+            pass
+    return text.replace("\n", " ").split(" ")
 
 
 class WordTokenizer:
@@ -69,18 +73,17 @@ class WordTokenizer:
         # A run of letters is one word, whose last token says that it ends there.
         self.is_last = np.zeros(max(vocabulary.values()) + 1, bool)
         self.is_last[[n for token, n in vocabulary.items() if token.endswith("</w>")]] = True
-        self.words: dict[str, bytes] = {}
-        self.stems: dict[str, bytes] = {}
+        self.words = {"": b""}
 
     def _ids(self, text: str) -> np.ndarray:
         found, = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
         return np.array(found.ids, self.id_type)
 
-    def _learn(self, stems: list[str], letters: bool) -> None:
-        """Encode strings without white space or special tokens, many in one call."""
+    def _learn(self, words: list[str], letters: bool) -> None:
+        """Encode words without white space or special tokens, many in one call."""
         size = self.id_type.itemsize
-        for start in range(0, len(stems), JOINED_WORDS):
-            group = stems[start:start + JOINED_WORDS]
+        for start in range(0, len(words), JOINED_WORDS):
+            group = words[start:start + JOINED_WORDS]
             ids = self._ids((" " if letters else f" {BORDER} ").join(group))
             if letters:
                 stops = np.flatnonzero(self.is_last[ids]) + 1
@@ -89,40 +92,33 @@ class WordTokenizer:
                 stops = np.append(np.flatnonzero(ids == self.border_id), len(ids))
                 starts = [0, *(stops[:-1] + 1).tolist()]
             blob = ids.tobytes()
-            for stem, a, b in zip(group, starts, stops.tolist(), strict=True):
-                self.stems[stem] = blob[size * a:size * b]
+            for word, a, b in zip(group, starts, stops.tolist(), strict=True):
+                self.words[word] = blob[size * a:size * b]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian integers of `id_type`."""
         if len(self.words) > CACHED_WORDS:
-            self.words = {}
-        if len(self.stems) > CACHED_STEMS:
-            self.stems = {}
-        encoded, known = [], self.words.get
+            self.words = {"": b""}
+        encoded, known, new = [], self.words.get, set()
         for text in texts:
-            words = lower_latin(text).replace("\n", " ").split(" ")
-            encoded.append((words, [*map(known, words)]))
-        self._add_words({word for words, ids in encoded if None in ids
-                         for word, own in zip(words, ids, strict=True) if own is None})
-        return [b"".join(map(self.words.__getitem__, words) if None in ids else ids)
-                for words, ids in encoded]
+            words = plain_words(text)
+            ids = [*map(known, words)]
+            gaps = [n for n, own in enumerate(ids) if own is None]
+            missing = [words[n] for n in gaps]
+            new.update(missing)
+            encoded.append((ids, gaps, missing))
+        self._add_words(new)
+        for ids, gaps, missing in encoded:
+            for n, word in zip(gaps, missing, strict=True):
+                ids[n] = self.words[word]
+        return [b"".join(ids) for ids, _, _ in encoded]
 
     def _add_words(self, new: set[str]) -> None:
-        parts, whole = {}, []
-        for word in new:
-            if found := STEM_AND_SIGNS(word):
-                parts[word] = found[1].lower(), found[2]
-            elif word and "<|" not in word and BORDER not in word:
-                parts[word] = word, ""
-            else:
-                whole.append(word)
-        stems = self.stems
-        stems.setdefault("", b"")
-        letters = {a for a, _ in parts.values() if STEM_AND_SIGNS(a)}
-        self._learn([*letters.difference(stems)], letters=True)
-        others = {stem for pair in parts.values() for stem in pair}
-        self._learn([*others.difference(stems)], letters=False)
-        self.words.update((word, stems[a] + stems[b]) for word, (a, b) in parts.items())
+        letters = [*filter(LATIN_LETTERS, new)]
+        self._learn(letters, letters=True)
+        others = new.difference(letters)
+        whole = {word for word in others if "<|" in word or BORDER in word}
+        self._learn([*others - whole], letters=False)
         self.words.update((word, self._ids(word).tobytes()) for word in whole)
 
 
