@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.operators.aggregates import number_rows
+from rowtide.operators.hot_keys import HotKeys
 from rowtide.session import work_root
 
 
@@ -41,18 +42,13 @@ def check_unique(rows: DataFrame, columns: list[str], flag: str) -> DataFrame:
             .select("column_name", "value", "rows"))
 
 
-# Tasks among which the rows of one key are dealt.
-SALTS = 16
-
-
 def check_foreign_key(child: DataFrame, parent_keys: DataFrame, column: str) -> DataFrame:
     """Child rows whose non-NULL `column` has no parent (parent_keys has that column)."""
-    # Rows that share a key are dealt to several tasks; each has its own copy of the parent key.
-    salt = F.pmod(F.xxhash64(*child.columns), F.lit(SALTS)).cast("int")
-    parents = parent_keys.distinct().withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return (child.where(F.col(column).isNotNull()).withColumn("_salt", salt)
-            .join(parents, [column, "_salt"], "left_anti").select(*child.columns))
+    child = child.where(F.col(column).isNotNull())
+    hot = HotKeys.find(child, column)
+    return (hot.deal(child, column, F.struct(*child.columns))
+            .join(hot.copy(parent_keys.distinct(), column), [column, "part"], "left_anti")
+            .select(*child.columns))
 
 
 def assign_keys(df: DataFrame, key: str, order: str, floor: DataFrame) -> DataFrame:

@@ -34,22 +34,37 @@ BUCKET_ROWS = 4_000_000
 
 @dataclass(frozen=True)
 class ScanLayout:
-    """How rows are cut into buckets: ranges of `width` log positions, and `start_parts`
-    parts of the snapshot position. The default is one bucket, for input that fits a task."""
+    """How rows are cut into buckets: at `bounds`, sorted log positions that begin a new one, and
+    into `start_parts` parts of the snapshot position. The default is one bucket, for input
+    that fits a task."""
 
-    width: int = 1 << 62
+    bounds: tuple[int, ...] = ()
     start_parts: int = 1
 
     @staticmethod
     def plan(log: DataFrame, start_rows: int, bucket_rows: int = BUCKET_ROWS,
              order: str = "seq") -> "ScanLayout":
-        """The layout for a log, from its length and range of positions.
+        """The layout for a log, from quantiles of its positions, so a busy time gets more buckets.
 
-        Reads only the position column; three numbers reach the driver.
+        Reads only the position column; one number for each bucket reaches the driver.
         """
-        n, low, high = log.agg(F.count(order), F.min(order), F.max(order)).first()
-        width = (high - low + 1) // -(-n // bucket_rows) if n else 1
-        return ScanLayout(max(1, width), max(1, -(-start_rows // bucket_rows)))
+        buckets = -(-log.count() // bucket_rows)
+        bounds = []
+        if buckets > 1:
+            shares = [k / buckets for k in range(1, buckets)]
+            bounds = log.agg(F.percentile_approx(order, shares, 20 * max(buckets, 500))).first()[0]
+        return ScanLayout(tuple(sorted(set(bounds))), max(1, -(-start_rows // bucket_rows)))
+
+    def bucket(self, position: Column) -> Column:
+        """How many bounds lie at or below a position, by binary search."""
+        if not self.bounds:
+            return F.lit(0).cast("long")
+        bounds = F.split(F.lit(",".join(map(str, self.bounds))), ",").cast("array<bigint>")
+        steps = [1 << k for k in reversed(range(len(self.bounds).bit_length()))]
+        return F.aggregate(
+            F.array(*map(F.lit, steps)), F.lit(0),
+            lambda at, step: F.when(F.get(bounds, at + step - 1) <= position, at + step).otherwise(at),
+        ).cast("long")
 
 
 _AGGS = ("sum", "last", "min", "max")
@@ -107,8 +122,7 @@ def running_scan(rows: DataFrame, keys: list[str], order: list[str], aggs: list[
     at_start = F.col(seq) == F.lit(SNAPSHOT_SEQ)
     zero = F.lit(0).cast("long")
     parts = {
-        "_rs_range": F.when(at_start, F.lit(-1).cast("long")).otherwise(
-            F.expr(f"{seq} div {layout.width}")),
+        "_rs_range": F.when(at_start, F.lit(-1).cast("long")).otherwise(layout.bucket(F.col(seq))),
         "_rs_rank": F.when(at_start, F.col(tie_rank).cast("long")).otherwise(zero) if tie_rank else zero,
         "_rs_part": F.when(at_start, F.pmod(F.xxhash64(spread), F.lit(layout.start_parts))).otherwise(zero)
         if spread else zero,

@@ -11,15 +11,16 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide import schemas
-from rowtide.operators.cdc import dedup_by_seq
+from rowtide.operators.cdc import captured
 from rowtide.plans.capture import ShopCapture
 from rowtide.plans.sales import CUSTOMER_SPENT, PRODUCT_SALES, Rollup, with_known_flag
+from rowtide.session import run_folder
 
 
 def decode_rejects(capture: ShopCapture, unique: bool = True) -> DataFrame:
@@ -30,28 +31,32 @@ def decode_rejects(capture: ShopCapture, unique: bool = True) -> DataFrame:
                            F.lit("malformed_json").alias("reason"), F.col("after").alias("payload"))
 
 
-def order_payloads(capture: ShopCapture) -> DataFrame:
-    """Decoded order records with their `after` text (repeated deliveries included)."""
-    snapshot = capture.snapshot_payload(schemas.ORDERS).select(
-        "seq", "product_id", "purchaser", "after")
-    log = replace(capture, typed=None).decoded(schemas.ORDERS).where("decodes").select(
-        "seq", "product_id", "purchaser", "after")
-    return snapshot.unionByName(log)
+def unmatched_orders(capture: ShopCapture, rollup: Rollup) -> DataFrame:
+    """seq, order_number and stage of the order records that `rollup` drops."""
+    orders = capture.states(schemas.ORDERS, unique=False).select("seq", "order_number", rollup.fact_key)
+    return with_known_flag(capture, orders, rollup).where(~F.col("known")).select(
+        "seq", "order_number", F.lit(rollup.stage).alias("stage"))
 
 
-def unmatched_rejects(capture: ShopCapture, rollup: Rollup,
-                      orders: DataFrame | None = None) -> DataFrame:
-    orders = order_payloads(capture) if orders is None else orders
-    flagged = with_known_flag(capture, orders, rollup)
-    # Flag before deduplicating: only the few rejected records carry their JSON
-    # through the dedup shuffle.
-    return dedup_by_seq(flagged.where(~F.col("known")).select(
-        "seq", F.lit(rollup.stage).alias("stage"), F.lit("null_group_key").alias("reason"),
-        F.col("after").alias("payload")))
+def unmatched_rejects(capture: ShopCapture, *rollups: Rollup) -> DataFrame:
+    """Order records that the rollups drop, with their `after` text.
+
+    The joins that find them see only ids. The few found are written down, so that Spark knows
+    how few they are when it fetches their text from the log.
+    """
+    spark = capture.change_log.sparkSession
+    found = reduce(DataFrame.unionByName, [unmatched_orders(capture, r) for r in rollups]).distinct()
+    path = f"{run_folder(spark, 'unmatched-orders')}/rows"
+    found.write.parquet(path)
+    found = spark.read.schema(found.schema).parquet(path)
+    at_start = F.col("seq") == schemas.SNAPSHOT_SEQ
+    log = captured(capture.change_log, [schemas.ORDERS.source_table]).where(F.col("op").isin("c", "u"))
+    texts = (log.select("seq", "after").join(found.where(~at_start), "seq")
+             .unionByName(capture.snapshot_payload(schemas.ORDERS).select("order_number", "after")
+                          .join(found.where(at_start), "order_number")))
+    return texts.select("seq", "stage", F.lit("null_group_key").alias("reason"),
+                        F.col("after").alias("payload"), "order_number").distinct().drop("order_number")
 
 
 def rejects_log(capture: ShopCapture) -> DataFrame:
-    orders = order_payloads(capture)
-    return (decode_rejects(capture)
-            .unionByName(unmatched_rejects(capture, PRODUCT_SALES, orders))
-            .unionByName(unmatched_rejects(capture, CUSTOMER_SPENT, orders)))
+    return decode_rejects(capture).unionByName(unmatched_rejects(capture, PRODUCT_SALES, CUSTOMER_SPENT))

@@ -4,7 +4,7 @@ An order record counts toward a total when its product (or purchaser) had at lea
 one insert or update before it; deleted dimension rows still count. Every insert and
 update record counts, so an updated order is counted again with its new values. The
 check needs only each key's first position, one row per key, so it is an equi-join
-rather than an as-of scan; a hot key's orders are dealt to several tasks by a salt.
+rather than an as-of scan; a hot key's orders are dealt to several tasks.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from rowtide import schemas
 from rowtide.operators.aggregates import leaderboard, sum_by_key
+from rowtide.operators.hot_keys import HotKeys
 from rowtide.operators.latest import first_position_by_key
 from rowtide.operators.scan import Agg, running_scan
 from rowtide.plans.capture import ShopCapture
@@ -36,9 +37,6 @@ class Rollup:
     stage: str
 
 
-# Tasks among which the orders of one key are dealt.
-SALTS = 16
-
 PRODUCT_SALES = Rollup(schemas.PRODUCTS, "product_id", "product_id",
                        {"quantity": "quantity", "total_sales": "total_price"}, ["name"],
                        "product_sales")
@@ -47,18 +45,16 @@ CUSTOMER_SPENT = Rollup(schemas.CUSTOMERS, "purchaser", "id", {"total_spent": "t
 
 
 def with_known_flag(capture: ShopCapture, facts: DataFrame, rollup: Rollup) -> DataFrame:
-    """Facts with `known`: whether the key had a dimension record at or before them."""
+    """Order records with `known`: whether the key had a dimension record at or before them."""
     first = first_position_by_key(capture.states(rollup.dimension, unique=False),
                                   rollup.dimension.key, out="_first_seq") \
         .withColumnRenamed(rollup.dimension.key, "_dim_key")
-    # A best seller's orders are dealt to several tasks, each with its own copy of the one
-    # narrow row that the key has on the other side.
-    first = first.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    facts = facts.withColumn("_fact_salt", F.pmod(F.col("seq"), F.lit(SALTS)).cast("int"))
-    joined = facts.join(first, (facts[rollup.fact_key] == first["_dim_key"])
-                        & (facts["_fact_salt"] == first["_salt"]), "left").drop("_fact_salt", "_salt")
+    hot = HotKeys.find(capture.states(schemas.ORDERS, unique=False), rollup.fact_key)
+    joined = hot.deal(facts, rollup.fact_key, F.struct("seq", "order_number")).join(
+        hot.copy(first, "_dim_key").withColumnRenamed("part", "_dim_part"),
+        (F.col(rollup.fact_key) == F.col("_dim_key")) & (F.col("part") == F.col("_dim_part")), "left")
     known = F.coalesce(F.col("seq") >= F.col("_first_seq"), F.lit(False))
-    return joined.select(*[c for c in facts.columns if c != "_fact_salt"], known.alias("known"))
+    return joined.select(*facts.columns, known.alias("known"))
 
 
 def counted_orders(capture: ShopCapture, rollup: Rollup) -> DataFrame:

@@ -1,0 +1,36 @@
+"""Records of a stream, each position once, with about a bit of state for a position."""
+
+from __future__ import annotations
+
+import zlib
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+RANGE = 1 << 16  # positions that share a bitmap
+
+
+def first_copies(records: DataFrame) -> DataFrame:
+    """Drop repeated deliveries: keep the first record of each `seq`.
+
+    State has one compressed bitmap for each range of positions. It is kept for good, so a copy
+    is dropped however late it comes.
+    """
+
+    def run(_key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        kept = zlib.decompress(state.get[0]) if state.exists else bytes(RANGE // 8)
+        seen = np.unpackbits(np.frombuffer(kept, np.uint8)).astype(bool)
+        for frame in frames:
+            at = frame["seq"].to_numpy() % RANGE
+            new = ~seen[at] & ~frame["seq"].duplicated().to_numpy()
+            seen[at] = True
+            yield frame[new][columns]
+        state.update((zlib.compress(np.packbits(seen).tobytes(), 1),))
+
+    columns = records.columns
+    return records.withColumn("_range", F.floor(F.col("seq") / RANGE)).groupBy("_range").applyInPandasWithState(
+        run, records.schema, "seen binary", "append", GroupStateTimeout.NoTimeout)

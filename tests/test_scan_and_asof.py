@@ -16,7 +16,7 @@ from rowtide.operators.asof import asof_lookup
 from rowtide.operators.scan import Agg, ScanLayout, running_scan
 from rowtide.operators.versions import version_ranges
 
-LAYOUTS = [ScanLayout(), ScanLayout(width=7, start_parts=4), ScanLayout(width=1)]
+LAYOUTS = [ScanLayout(), ScanLayout((1, 7, 11, 30), start_parts=4), ScanLayout(tuple(range(100)))]
 
 
 def _rows(seed=3, n=400):
@@ -121,14 +121,16 @@ def test_version_ranges(spark):
 def test_hot_key_is_spread_over_buckets(spark):
     data = [(1, s, s, 1) for s in range(1, 2001)] + [(2, s, 5000 + s, 1) for s in range(1, 50)]
     df = spark.createDataFrame(data, "k long, seq long, rid long, v long")
-    out = running_scan(df, ["k"], ["seq"], [Agg("s", "sum", "v")], layout=ScanLayout(width=100))
+    out = running_scan(df, ["k"], ["seq"], [Agg("s", "sum", "v")], layout=ScanLayout((100, 200)))
     assert out.where(F.col("k") == 1).agg(F.max("s")).first()[0] == 2000
     assert rows(out.where(F.col("seq") == 1500), "k", "s") == [(1, 1500)]
 
 
-def test_layout_fits_sparse_positions(spark):
-    log = spark.range(1000).select((F.col("id") * 10 ** 12 + 5).alias("seq"))
+def test_buckets_are_even_where_positions_are_not(spark):
+    """Sparse positions, then a burst that holds nine tenths of the records."""
+    log = spark.range(1000).select(F.when(F.col("id") < 100, F.col("id") * 10 ** 12)
+                                   .otherwise(10 ** 15 + F.col("id")).alias("seq"))
     layout = ScanLayout.plan(log, 250, bucket_rows=100)
-    sizes = log.groupBy(F.expr(f"seq div {layout.width}")).count().agg(F.max("count")).first()[0]
-    assert sizes <= 101 and layout.start_parts == 3
-    assert ScanLayout.plan(log.limit(0), 0) == ScanLayout(width=1)
+    sizes = [r["count"] for r in log.groupBy(layout.bucket(F.col("seq"))).count().collect()]
+    assert len(sizes) == 10 and max(sizes) <= 102 and layout.start_parts == 3
+    assert ScanLayout.plan(log.limit(0), 0) == ScanLayout()
