@@ -35,9 +35,17 @@ PHRASES = {
 # Opening or characteristic sentences of widely used licences.
 TEMPLATES = {
     "gpl": "This work is licensed under the GNU General Public License, version",
+    "lgpl": "This work is licensed under the GNU Lesser General Public License, version",
+    "agpl": "This work is licensed under the GNU Affero General Public License, version",
     "gpl-notice": "This program is free software: you can redistribute it and/or modify it under "
                   "the terms of the GNU General Public License as published by the Free Software "
                   "Foundation",
+    "lgpl-notice": "This program is free software: you can redistribute it and/or modify it under "
+                   "the terms of the GNU Lesser General Public License as published by the Free "
+                   "Software Foundation",
+    "agpl-notice": "This program is free software: you can redistribute it and/or modify it under "
+                   "the terms of the GNU Affero General Public License as published by the Free "
+                   "Software Foundation",
     "mit-text": "Permission is hereby granted, free of charge, to any person obtaining a copy of "
                 "this software and associated documentation files, to deal in the Software "
                 "without restriction",
@@ -47,6 +55,10 @@ TEMPLATES = {
                      "obtain a copy of the License at",
     "mpl-2-text": "This Source Code Form is subject to the terms of the Mozilla Public License",
     "cc-by-sa": "licensed under a Creative Commons Attribution-ShareAlike",
+    "cc-by-nd": "licensed under a Creative Commons Attribution-NoDerivatives",
+    "cc-by-nc": "licensed under a Creative Commons Attribution-NonCommercial",
+    "cc-by-nc-sa": "licensed under a Creative Commons Attribution-NonCommercial-ShareAlike",
+    "cc-by-nc-nd": "licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives",
     "cc-by": "licensed under a Creative Commons Attribution",
     "all-rights-reserved": "All rights reserved. No part of this publication may be reproduced",
 }
@@ -236,6 +248,16 @@ def scan(docs: DataFrame, phrases: dict[str, str] = PHRASES, templates: dict[str
                        docs[text_column].cast("string").alias("text")).mapInArrow(run, SCHEMA)
 
 
+def read_templates(spark: SparkSession, folder: str) -> dict[str, str]:
+    """Whole licence texts from a folder of files, to be used as templates under the files' names.
+
+    They are sent to every task, so the folder should hold licences, not the files to scan.
+    """
+    name = F.regexp_extract(F.input_file_name(), r"([^/]+?)(\.[^./]*)?$", 1)
+    return {r["name"]: r["value"] for r in
+            spark.read.text(folder, wholetext=True).select(name.alias("name"), "value").collect()}
+
+
 def document_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Scan every document of the table for licence notices."""
     return scan(read_table(spark, sf_dir, "documents")).select(
