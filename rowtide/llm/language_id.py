@@ -13,7 +13,6 @@ text if nothing is labelled. Repeated rows each get their own result.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from itertools import combinations
 
@@ -32,7 +31,6 @@ FAMILIES = {
     "slavic": ("ru", "uk", "pl", "cs", "sk", "bg", "sr", "hr"),
 }
 UNDETERMINED = "und"
-LETTER = re.compile(r"[^\W\d_]")
 # A-Z become lower case; other ASCII characters that aren't letters become spaces.
 _LETTERS = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256)).lower()
 
@@ -42,6 +40,11 @@ def family_of(language: str) -> str:
     return next((f for f, members in FAMILIES.items() if language in members), language)
 
 
+def has_letter(text: str) -> bool:
+    """Whether any character is a letter; numerals such as ½ or Ⅷ are none."""
+    return any(map(str.isalpha, text))
+
+
 def features(text: str) -> np.ndarray:
     """Square roots of the n-gram counts, scaled to length 1."""
     letters = np.frombuffer(f" {text} ".encode().translate(_LETTERS), np.uint8).astype(np.uint32)
@@ -86,7 +89,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The language of a text, and how sure the machines are, from 0 to 1."""
-        if not text or not self.families or not LETTER.search(text):
+        if not text or not self.families or not has_letter(text):
             return UNDETERMINED, 0.0
         x = np.append(features(text), np.float32(1))
         margins = self.by_family @ x
@@ -112,7 +115,7 @@ def labelled_sample(docs: DataFrame, per_language: int) -> tuple[np.ndarray, np.
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [(lang.as_py(), features(text.as_py()).astype("<f2")) for lang, text in
-                     zip(batch.column(0), batch.column(1), strict=True) if LETTER.search(text.as_py())]
+                     zip(batch.column(0), batch.column(1), strict=True) if has_letter(text.as_py())]
             yield pa.record_batch([pa.array([x[0] for x in found], pa.string()),
                                    pa.array([x[1].tobytes() for x in found], pa.binary())],
                                   names=["lang", "x"])
