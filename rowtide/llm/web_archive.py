@@ -11,8 +11,9 @@ nothing refers to, and no record twice.
 A payload of MIN_REVISIT bytes or more that an earlier page already has is stored as a
 `revisit` record without payload, which names the digest and the page that holds it.
 
-Defined results: null html is an empty payload; a null URL is written as `urn:page:ID`.
-Repeated rows of one page become revisits of that page, if long enough.
+Defined results: null html is an empty payload; a null URL is written as `urn:page:ID` and read
+as null. Line breaks in a URL are written as %0D and %0A. Repeated rows of one page are stored as
+often as they come, all in the same way. Pages without an id are left out.
 """
 
 from __future__ import annotations
@@ -35,7 +36,7 @@ MIN_REVISIT = 100
 MERGE_GAP = 64 << 10
 MAX_RANGE = 8 << 20
 INDEX_SCHEMA = "archive string, offset bigint, length bigint, url string, digest string, page_id bigint"
-RECORD_SCHEMA = ("page_id bigint, payload_bytes bigint, payload_digest string, record_type string, "
+RECORD_SCHEMA = ("page_id bigint, url string, digest string, body binary, record_type string, "
                  "refers_to bigint")
 
 
@@ -136,11 +137,15 @@ def merged_ranges(rows: list[tuple[int, int]]) -> Iterator[tuple[int, int, list[
 
 
 def read_records(index: DataFrame, folder: str) -> DataFrame:
-    """Read the records of the given index rows back from their archives."""
+    """Read the records of the given index rows back from their archives.
+
+    A response has its payload as `body` and the digest of what was read. A revisit has no body;
+    its digest and `refers_to` say which payload it stands for (see `resolve_revisits`).
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, path = fs.FileSystem.from_uri(folder)
-        types = (pa.int64(), pa.int64(), pa.string(), pa.string(), pa.int64())
+        types = (pa.int64(), pa.string(), pa.string(), pa.binary(), pa.string(), pa.int64())
         for batch in batches:
             by_archive: dict[str, list] = {}
             for name, offset, length in zip(*(c.to_pylist() for c in batch.columns), strict=True):
@@ -152,25 +157,48 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
                         rows = []
                         for offset, length in inside:
                             fields, body = parse_record(data[offset - start:offset - start + length])
+                            page, url = int(fields["Page-ID"]), fields["WARC-Target-URI"]
                             refers = fields.get("Refers-To-Page-ID")
-                            whole = fields["WARC-Type"] == "response"
-                            rows.append((
-                                int(fields["Page-ID"]),
-                                len(body) if whole else int(fields["Payload-Length"]),
-                                hashlib.sha256(body).hexdigest() if whole
-                                else fields["WARC-Payload-Digest"].partition(":")[2],
-                                fields["WARC-Type"], int(refers) if refers else None))
+                            digest = hashlib.sha256(body).hexdigest() if refers is None \
+                                else fields["WARC-Payload-Digest"].partition(":")[2]
+                            rows.append((page, None if url == f"urn:page:{page}" else url, digest,
+                                         body if refers is None else None, fields["WARC-Type"],
+                                         None if refers is None else int(refers)))
                         yield pa.record_batch(
                             [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)],
-                            names=["page_id", "payload_bytes", "payload_digest", "record_type",
-                                   "refers_to"])
+                            names=["page_id", "url", "digest", "body", "record_type", "refers_to"])
 
-    part = F.floor(F.col("offset") / (4 * MAX_RANGE))
-    return (index.select("archive", "offset", "length").repartition("archive", part)
+    # The index is small beside the archives, so the number of tasks follows from the bytes to read.
+    size = index.agg(F.sum("length")).first()[0] or 0
+    part = F.floor(F.col("offset") / MAX_RANGE)
+    return (index.select("archive", "offset", "length").repartition(size // MAX_RANGE + 1, "archive", part)
             .sortWithinPartitions("archive", "offset").mapInArrow(run, RECORD_SCHEMA))
 
 
+def resolve_revisits(records: DataFrame, column: str) -> DataFrame:
+    """Give each revisit the `column` of the response that holds its payload; null if that is missing."""
+    payload = ["refers_to", "digest"]
+    wanted = records.where("refers_to is not null").select(*payload).distinct()
+    held = stored(records.where("refers_to is null")
+                  .select(F.col("page_id").alias("refers_to"), "digest", F.col(column).alias("_held"))
+                  .join(wanted, payload, "left_semi").dropDuplicates(payload), "revisited-payloads")
+    own = F.when(F.col("refers_to").isNull(), F.col(column)).otherwise(F.col("_held"))
+    return records.join(held, payload, "left").select(
+        *[own.alias(c) if c == column else F.col(c) for c in records.columns])
+
+
+def read_pages(index: DataFrame, folder: str) -> DataFrame:
+    """page_id, url and html of the given index rows, which must include the pages they refer to."""
+    records = stored(read_records(index, folder), "archive-records")
+    return resolve_revisits(records, "body").select("page_id", "url", F.decode("body", "UTF-8").alias("html"))
+
+
 def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Archive every page of the table, then read all records back."""
     folder = f"{run_folder(spark, 'web-archive')}/archives"
-    return read_records(write_archives(read_table(spark, sf_dir, "pages"), folder), folder)
+    records = read_records(write_archives(read_table(spark, sf_dir, "pages"), folder), folder)
+    records = stored(records.select(
+        "page_id", "digest", "record_type", "refers_to",
+        F.octet_length("body").cast("bigint").alias("payload_bytes")), "archived-pages")
+    return resolve_revisits(records, "payload_bytes").select(
+        "page_id", "payload_bytes", F.col("digest").alias("payload_digest"), "record_type", "refers_to")

@@ -197,12 +197,28 @@ def test_licences_against_search():
 @pytest.mark.parametrize(("text", "labels"), [
     ("This work is licensed under a Creative Commons Attribution 4.0 licence", "cc-by"),
     ("Licensed under a Creative Commons Attribution-ShareAlike 4.0 licence", "cc-by-sa"),
+    ("Licensed under a Creative Commons Attribution-NonCommercial 4.0 licence", "cc-by-nc"),
+    ("Licensed under a Creative Commons Attribution-NoDerivatives 4.0 licence", "cc-by-nd"),
+    ("Licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 3.0 licence", "cc-by-nc-sa"),
+    ("Licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives", "cc-by-nc-nd"),
+    *((licenses.TEMPLATES[x], x) for x in licenses.TEMPLATES),
 ])
 def test_licences_with_a_common_beginning(text, labels):
     automaton = licenses.LicenceAutomaton(licenses.PHRASES, licenses.TEMPLATES)
     assert licenses.scan_text(automaton, text)[5] == labels
 
 
+def test_templates_from_a_folder(spark, tmp_path):
+    # Made-up licence texts.
+    texts = {"house-1.0": "Do as you like\nbut keep this notice in all copies", "other": "Ask us first by letter"}
+    for name, text in texts.items():
+        (tmp_path / f"{name}.txt").write_text(text)
+    templates = licenses.read_templates(spark, str(tmp_path))
+    assert templates == texts
+    docs = spark.createDataFrame([(1, "x " + texts["house-1.0"].upper()), (2, "do as you like")], "doc_id int, text string")
+    assert [r["labels"] for r in licenses.scan(docs, {}, templates).orderBy("doc_id").collect()] == ["house-1.0", ""]
+
+
 def test_every_template_gets_its_own_runs():
     templates = {"long": "x a b c d e f g h", "short": "b c d", "twice": "a b c q a b c d"}
     automaton = licenses.LicenceAutomaton({}, templates)
@@ -260,16 +276,32 @@ def test_packing(docs, vocabularies):
 
 def test_web_archive(spark, tmp_path):
     bodies = ["x" * 99, "x" * 99, "é" * 60, None, "é" * 60, "", "é" * 60]
-    pages = spark.createDataFrame([(i, None if i == 2 else f"http://host/{i}", b) for i, b in
-                                   enumerate(bodies)], "page_id bigint, url string, html string")
-    index = web_archive.write_archives(pages, str(tmp_path / "archives"))
-    found = {r["page_id"]: tuple(r)[1:] for r in
-             web_archive.read_records(index, str(tmp_path / "archives")).collect()}
-    for page, body in enumerate(bodies):
-        data = (body or "").encode()
-        revisit = page in (4, 6)
-        assert found[page] == (len(data), hashlib.sha256(data).hexdigest(),
-                               "revisit" if revisit else "response", 2 if revisit else None)
+    urls = [None if i == 2 else f"http://host/{i}" for i in range(len(bodies))]
+    table = [*zip(range(len(bodies)), urls, bodies, strict=True)]
+    pages = spark.createDataFrame([*table, table[2], table[4], (None, "http://lost", "x")],
+                                  "page_id bigint, url string, html string")
+    folder = str(tmp_path / "archives")
+    index = web_archive.write_archives(pages, folder)
+    records = sorted(tuple(r) for r in web_archive.read_records(index, folder).collect())
+    want = []
+    for page, url, body in [*table, table[2], table[4]]:
+        data, revisit = (body or "").encode(), page in (4, 6)
+        want.append((page, url, hashlib.sha256(data).hexdigest(), None if revisit else data,
+                     "revisit" if revisit else "response", 2 if revisit else None))
+    assert records == sorted(want)
+    back = sorted(tuple(r) for r in web_archive.read_pages(index, folder).collect())
+    assert back == sorted((page, url, body or "") for page, url, body in [*table, table[2], table[4]])
+    assert web_archive.read_pages(web_archive.write_archives(pages.limit(0), folder), folder).count() == 0
+
+
+def test_archived_pages_state_what_was_read(spark, tmp_path):
+    bodies = ["é" * 60, "short", "é" * 60, None]
+    spark.createDataFrame([*enumerate(bodies)], "page_id bigint, html string").selectExpr(
+        "page_id", "'u' as url", "html").write.parquet(str(tmp_path / "pages.parquet"))
+    found = sorted(map(tuple, web_archive.archived_pages(spark, str(tmp_path)).collect()))
+    digests = [hashlib.sha256((b or "").encode()).hexdigest() for b in bodies]
+    assert found == [(0, 120, digests[0], "response", None), (1, 5, digests[1], "response", None),
+                     (2, 120, digests[2], "revisit", 0), (3, 0, digests[3], "response", None)]
 
 
 def test_language_on_held_out_texts(spark):
@@ -278,12 +310,12 @@ def test_language_on_held_out_texts(spark):
     rng = random.Random(3)
     rows = [(i, " ".join(rng.choice(common[lang].split()) for _ in range(30)), lang)
             for i, lang in enumerate([*common] * 40)]
-    docs = spark.createDataFrame([*rows, (900, None, None), (901, "12 34", "en")],
+    docs = spark.createDataFrame([*rows, (900, None, None), (901, "12 34", "en"), (902, "½ ² ① Ⅷ _", None)],
                                  "doc_id bigint, text string, lang string")
     model = language_id.train(docs.where("doc_id % 4 < 4 and doc_id < 80"))
     found = {r["doc_id"]: r for r in language_id.identify(docs, model).collect()}
     assert all(found[i]["lang_pred"] == lang for i, _, lang in rows if i >= 80)
-    assert {found[i]["lang_pred"] for i in (900, 901)} == {"und"}
+    assert {found[i]["lang_pred"] for i in (900, 901, 902)} == {"und"}
     assert all(0 <= r["score"] <= 1 for r in found.values())
 
 
