@@ -44,8 +44,8 @@ CUSTOMER_SPENT = Rollup(schemas.CUSTOMERS, "purchaser", "id", {"total_spent": "t
                         ["first_name", "last_name"], "customer_spent")
 
 
-def with_known_flag(capture: ShopCapture, facts: DataFrame, rollup: Rollup) -> DataFrame:
-    """Order records with `known`: whether the key had a dimension record at or before them."""
+def with_first_position(capture: ShopCapture, facts: DataFrame, rollup: Rollup) -> DataFrame:
+    """Order records with `first_seq`, where their key's first dimension record stands, if any."""
     first = first_position_by_key(capture.states(rollup.dimension, unique=False),
                                   rollup.dimension.key, out="_first_seq") \
         .withColumnRenamed(rollup.dimension.key, "_dim_key")
@@ -53,8 +53,13 @@ def with_known_flag(capture: ShopCapture, facts: DataFrame, rollup: Rollup) -> D
     joined = hot.deal(facts, rollup.fact_key, F.struct("seq", "order_number")).join(
         hot.copy(first, "_dim_key").withColumnRenamed("part", "_dim_part"),
         (F.col(rollup.fact_key) == F.col("_dim_key")) & (F.col("part") == F.col("_dim_part")), "left")
-    known = F.coalesce(F.col("seq") >= F.col("_first_seq"), F.lit(False))
-    return joined.select(*facts.columns, known.alias("known"))
+    return joined.select(*facts.columns, F.col("_first_seq").alias("first_seq"))
+
+
+def with_known_flag(capture: ShopCapture, facts: DataFrame, rollup: Rollup) -> DataFrame:
+    """Order records with `known`: whether the key had a dimension record at or before them."""
+    known = F.coalesce(F.col("seq") >= F.col("first_seq"), F.lit(False))
+    return with_first_position(capture, facts, rollup).select(*facts.columns, known.alias("known"))
 
 
 def counted_orders(capture: ShopCapture, rollup: Rollup) -> DataFrame:
