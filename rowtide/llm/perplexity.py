@@ -7,14 +7,17 @@ joining the two sides shard by shard gives the probability of each n-gram in a d
 The sums over the shards give the document's perplexity per byte.
 
 A text is kept if its perplexity is at most its language's threshold: a high quantile of
-the perplexities of trusted texts in that language, times MARGIN. Where a language has
-fewer than MIN_TRUSTED trusted texts, those of all languages together set the threshold.
+the perplexities of trusted texts in that language. Where a language has fewer than
+MIN_TRUSTED trusted texts, those of all languages together set the threshold.
 
-The counts cover every trusted document, so the model grows with the corpus.
+The counts cover every trusted document. A text that the model has counted looks more likely
+than a new one as good, so trusted texts are counted in two halves, and each is scored by the
+half it isn't in. Their quantile then holds for new texts too. All other texts are scored by
+both halves together.
 
-Defined results: a null or empty text has no perplexity and isn't kept. Rows with one id
-are scored together. If nothing is trusted, every text that isn't empty is kept. Columns
-other than doc_id, text and lang are ignored.
+Defined results: a null or empty text has no perplexity and isn't kept, nor has a row without
+doc_id. Rows with one id are scored together. If nothing is trusted, every text that isn't
+empty is kept. Columns other than doc_id, text and lang are ignored.
 """
 
 from __future__ import annotations
@@ -24,14 +27,13 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.llm.byte_bpe import text_blocks
 from rowtide.llm.common import read_table, stored
 
 QUANTILE = 0.99
-MARGIN = 2.0
 MIN_TRUSTED = 30
 SHARDS = 32
 BLOCK_BYTES = 2 << 20
@@ -104,22 +106,36 @@ def sharded_counts(docs: DataFrame) -> DataFrame:
                         pa.int32(), pa.binary(), pa.binary()), strict=True)],
                     names=["shard", "ids", "body"])
 
-    return docs.select(docs["doc_id"].cast("bigint"), docs["text"].cast("string")) \
+    return docs.where(docs["doc_id"].isNotNull()) \
+        .select(docs["doc_id"].cast("bigint"), docs["text"].cast("string")) \
         .mapInArrow(run, "shard int, ids binary, body binary")
 
 
 def count_grams(docs: DataFrame) -> DataFrame:
-    """gram and n, the counts of all n-grams in the texts together."""
+    """gram and its counts in the two halves of the texts, `first` and `second`.
+
+    Documents are halved by a hash of their id.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [x or "" for x in batch.column(0).to_pylist()]
+            half = batch.column(1).to_numpy()
             for first, last in text_blocks(texts):
-                grams, n = np.unique(gram_keys(texts[first:last])[0], return_counts=True)
-                yield pa.record_batch([pa.array(grams), pa.array(n)], names=["gram", "n"])
+                keys, owner = gram_keys(texts[first:last])
+                found, n = np.unique(keys << 1 | half[first:last][owner], return_counts=True)
+                yield pa.record_batch([pa.array(found >> 1), pa.array(np.where(found & 1, 0, n)),
+                                       pa.array(np.where(found & 1, n, 0))],
+                                      names=["gram", "first", "second"])
 
-    return (docs.select(docs["text"].cast("string")).mapInArrow(run, "gram bigint, n bigint")
-            .groupBy("gram").agg(F.sum("n").alias("n")))
+    return (docs.select(docs["text"].cast("string"), half_of(docs["doc_id"]))
+            .mapInArrow(run, "gram bigint, first bigint, second bigint")
+            .groupBy("gram").agg(F.sum("first").alias("first"), F.sum("second").alias("second")))
+
+
+def half_of(doc_id: Column) -> Column:
+    """The half, 0 or 1, in which a trusted document is counted."""
+    return F.pmod(F.xxhash64(doc_id.cast("bigint")), F.lit(2)).cast("bigint")
 
 
 def discounts(counts_of_counts: dict[int, int]) -> np.ndarray:
@@ -150,8 +166,8 @@ class ShardModel:
     """The part of the model that scores one shard's n-grams."""
 
     def __init__(self, grams: np.ndarray, n: np.ndarray, pairs: np.ndarray, cuts: dict):
-        order = np.argsort(grams)
-        self.grams, n = grams[order], n[order]
+        """`grams` is sorted; those with a count of 0 aren't in the model."""
+        self.grams, n = grams[n > 0], n[n > 0]
         self.pairs = pairs
         self.high, self.contexts, self.rest = interpolate(self.grams >> 8, n, cuts[4])
         # Shorter n-grams count the different bytes seen before them.
@@ -183,9 +199,10 @@ def pair_probabilities(pairs: dict[int, int], cut: np.ndarray) -> np.ndarray:
     return ((seen - taken) / total + rest * single).ravel()
 
 
-def score(docs: DataFrame, grams: DataFrame) -> DataFrame:
-    """doc_id, log_p (of the whole text) and n_bytes, under the model of stored counts `grams`."""
+def shared_tables(grams: DataFrame) -> tuple[np.ndarray, dict]:
+    """What all shards of a model need: p(w4 | w3) and the discounts. `grams` has gram and n."""
     middle, last = F.shiftright("gram", 16), F.col("gram").bitwiseAND(0xFF)
+    grams = grams.where("n > 0")
     triples = grams.groupBy(middle.alias("middle"), last.alias("last")).agg(F.count("*").alias("n"))
     few = lambda df: {r["n"]: r["k"] for r in df.where("n <= 4").groupBy("n")
                       .agg(F.count("*").alias("k")).collect()}
@@ -194,8 +211,19 @@ def score(docs: DataFrame, grams: DataFrame) -> DataFrame:
         (F.col("middle").bitwiseAND(0xFF) * 256 + F.col("last")).alias("pair"))
         .agg(F.count("*").alias("n")).collect()}
     sizes = {k: sum(n == k for n in pairs.values()) for k in range(1, 5)}
-    cuts = {4: discounts(few(grams)), 3: discounts(few(triples))}
-    base = pair_probabilities(pairs, discounts(sizes))
+    return (pair_probabilities(pairs, discounts(sizes)),
+            {4: discounts(few(grams)), 3: discounts(few(triples))})
+
+
+def score(docs: DataFrame, grams: DataFrame) -> DataFrame:
+    """doc_id, n_bytes and the log-probability of the whole text under three models.
+
+    `log_p` comes from all of the stored counts `grams`, `log_p_0` from those without the first
+    half of the trusted texts, and `log_p_1` from those without the second.
+    """
+    weights = [(1, 1), (0, 1), (1, 0)]
+    tables = [shared_tables(grams.select("gram", (a * F.col("first") + b * F.col("second")).alias("n")))
+              for a, b in weights]
     # With more partitions than shards, several tasks share a shard's documents.
     parts = max(1, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) // SHARDS)
 
@@ -208,11 +236,13 @@ def score(docs: DataFrame, grams: DataFrame) -> DataFrame:
                     shard, model, parts = (own, part), None, []
                 body = memoryview(unpack(body))
                 if ids is None:  # the model's counts come first in each shard
-                    parts.append(np.frombuffer(body, "<i8").reshape(2, -1))
+                    parts.append(np.frombuffer(body, "<i8").reshape(3, -1))
                     continue
                 if model is None:
-                    both = np.concatenate([np.zeros((2, 0), np.int64), *parts], axis=1)
-                    model = ShardModel(both[0], both[1], base, cuts)
+                    counted = np.concatenate([np.zeros((3, 0), np.int64), *parts], axis=1)
+                    known, *halves = counted[:, np.argsort(counted[0])]
+                    model = [ShardModel(known, a * halves[0] + b * halves[1], *shared)
+                             for (a, b), shared in zip(weights, tables, strict=True)]
                 g, n = np.frombuffer(body[:16], "<i8").tolist()
                 ends = np.cumsum([16, 4 * g, 4 * g, 4 * n, 4 * n]).tolist()
                 steps, sizes, docs, counts = (_values(body[a:b], "<u4").astype(np.int64)
@@ -220,32 +250,33 @@ def score(docs: DataFrame, grams: DataFrame) -> DataFrame:
                 starts = np.cumsum(sizes) - sizes
                 docs = np.cumsum(docs)
                 docs -= np.repeat(np.where(starts > 0, docs[starts - 1], 0), sizes)
-                log_p = np.repeat(model.log_probability(np.cumsum(steps)), sizes)
-                ids = np.frombuffer(unpack(ids), "<i8")
-                total, n_bytes = (np.bincount(docs, w, len(ids)) for w in (counts * log_p, counts))
+                wanted, ids = np.cumsum(steps), np.frombuffer(unpack(ids), "<i8")
+                n_bytes = np.bincount(docs, counts, len(ids)).astype(np.int64)
                 some = n_bytes > 0
-                yield pa.record_batch([pa.array(ids[some]), pa.array(total[some]),
-                                       pa.array(n_bytes[some].astype(np.int64))],
-                                      names=["doc_id", "log_p", "n_bytes"])
+                sums = [np.bincount(docs, counts * np.repeat(m.log_probability(wanted), sizes), len(ids))
+                        for m in model]
+                yield pa.record_batch([pa.array(x[some]) for x in (ids, n_bytes, *sums)],
+                                      names=["doc_id", "n_bytes", "log_p", "log_p_0", "log_p_1"])
 
     def bodies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pack = zstandard.ZstdCompressor(level=1).compress
         for batch in batches:
-            gram, n = (batch.column(k).to_numpy() for k in range(2))
+            gram, *halves = (batch.column(k).to_numpy() for k in range(3))
             own = _SHARD_OF[gram >> 16]
             shards = np.unique(own)
             yield pa.record_batch([
                 pa.array(shards, pa.int32()), pa.nulls(len(shards), pa.binary()),
-                pa.array([pack(np.array([gram[own == s], n[own == s]], "<i8").tobytes())
+                pa.array([pack(np.array([x[own == s] for x in (gram, *halves)], "<i8").tobytes())
                           for s in shards], pa.binary())], names=["shard", "ids", "body"])
 
-    model = (grams.select("gram", "n").mapInArrow(bodies, "shard int, ids binary, body binary")
+    model = (grams.select("gram", "first", "second").mapInArrow(bodies, "shard int, ids binary, body binary")
              .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))))
     blocks = sharded_counts(docs).withColumn("part", F.pmod(F.xxhash64("ids"), F.lit(parts)).cast("int"))
     return (blocks.unionByName(model).repartition("shard", "part")
             .sortWithinPartitions("part", "shard", F.col("ids").isNotNull())
-            .select("shard", "ids", "body", "part").mapInArrow(run, "doc_id bigint, log_p double, n_bytes bigint")
-            .groupBy("doc_id").agg(F.sum("log_p").alias("log_p"), F.sum("n_bytes").alias("n_bytes")))
+            .select("shard", "ids", "body", "part")
+            .mapInArrow(run, "doc_id bigint, n_bytes bigint, log_p double, log_p_0 double, log_p_1 double")
+            .groupBy("doc_id").agg(*[F.sum(c).alias(c) for c in ("n_bytes", "log_p", "log_p_0", "log_p_1")]))
 
 
 def judge(docs: DataFrame, trusted: DataFrame) -> DataFrame:
@@ -257,18 +288,22 @@ def judge(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     # The texts are shuffled once, at every size.
     texts = docs.select("doc_id", "text").join(trusted.hint("merge"), "doc_id", "left_semi")
     grams = stored(count_grams(texts), "gram-counts")
-    perplexity = F.exp(-F.col("log_p") / F.col("n_bytes"))
-    scores = score(docs, grams).select("doc_id", perplexity.alias("perplexity"))
+    # No text is scored by a model that has counted it.
+    log_p = (F.when(~F.col("trusted"), F.col("log_p"))
+             .when(half_of(F.col("doc_id")) == 0, F.col("log_p_0")).otherwise(F.col("log_p_1")))
+    scores = (score(docs, grams).join(trusted.withColumn("trusted", F.lit(True)), "doc_id", "left")
+              .withColumn("trusted", F.coalesce("trusted", F.lit(False)))
+              .select("doc_id", "trusted", F.exp(-log_p / F.col("n_bytes")).alias("perplexity")))
     language = F.coalesce(F.col("lang").cast("string"), F.lit("und"))
     scored = stored(docs.select("doc_id", language.alias("lang")).join(scores, "doc_id", "left"),
                     "perplexities")
-    known = scored.join(trusted, "doc_id", "left_semi").where("perplexity is not null")
+    known = scored.where("trusted and perplexity is not null")
     quantile = F.percentile_approx("perplexity", F.lit(QUANTILE), F.lit(10_000))
     limits = stored(known.groupBy("lang").agg(quantile.alias("own"), F.count("*").alias("n")),
                     "language-limits")
     overall = F.lit(known.agg(quantile).first()[0]).cast("double")
     return (scored.join(limits, "lang", "left")
-            .withColumn("threshold", MARGIN * F.when(F.col("n") >= MIN_TRUSTED, F.col("own"))
+            .withColumn("threshold", F.when(F.col("n") >= MIN_TRUSTED, F.col("own"))
                         .otherwise(overall))
             .select("doc_id", "lang", "perplexity", "threshold",
                     (F.col("perplexity").isNotNull()
