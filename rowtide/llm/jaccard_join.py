@@ -1,4 +1,4 @@
-"""Near duplicates: an exact Jaccard self-join of word n-gram sets with prefix trees.
+"""Near duplicates: an exact Jaccard self-join of word n-gram sets.
 
 Every set is put in one global order, that of its n-grams' hashes.
 
@@ -8,15 +8,14 @@ Every set is put in one global order, that of its n-grams' hashes.
    more short segments than allowed for is also known by its first n-grams, of which two
    similar sets always share one.) Only hashes are shuffled.
 
-   Where less similarity is asked for than SEGMENTED, most segments would be short, so the
-   first n-grams alone are used. They then come in another order, the rarest first, so that
+   Where less similarity is asked for than SEGMENTED, most segments would be short, so pairs
+   of neighbouring n-grams are used. They come in another order, the rarest first, so that
    common phrases bring few sets together. A table of SLOTS hashed counts, one byte each,
    says how rare an n-gram is. It need not be exact: any order that is the same for all sets
    finds every similar pair. An n-gram that only one set has is no key at all.
-2. *Joining.* The sets of a family go into a prefix tree, where sets with the same first
-   n-grams share a path and so the overlap counted along it. A search leaves out subtrees
-   whose remaining lengths can't make up the overlap needed, and those whose sets are all
-   connected with the searching set already.
+2. *Joining.* Within a family, the n-grams that fewest of its sets have come first. Only sets
+   with one of their first n-grams in common are compared, unless they are connected already.
+   So the work grows with the texts that are really alike, not with the square of the family.
 3. *Connecting.* Linked sets form components.
 
 Copies with equal sets are one node throughout. A family too large for one task is cut into
@@ -30,7 +29,6 @@ repeat an id are treated as separate texts under that id. Only id and text are r
 
 from __future__ import annotations
 
-from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -47,8 +45,11 @@ from rowtide.llm.shingles import mix, shingle_sets
 WIDTH = 5
 PERCENT = 80
 SEGMENTED = 85  # least similarity in % for which sets are cut into segments
+PAIRED = 70  # least similarity in % for which n-grams are taken in pairs
 BLOCK_CHARS = 2 << 20
-FAMILY_BLOCK = 1_000_000  # n-grams in the sets of one tree
+FAMILY_BLOCK = 4_000_000  # n-grams in the sets that one task joins
+CELLS = 256  # a power of two
+PAIRS = 1 << 14  # compared at once
 SLOTS = 1 << 24  # counts of n-grams; more of them tell rare ones apart in a larger corpus
 SLOT_ROW = 1 << 16
 _U = np.uint64
@@ -103,12 +104,24 @@ def count_grams(docs: DataFrame, width: int) -> np.ndarray:
     return table.ravel()
 
 
-def rarest(grams: np.ndarray, n: int, counts: np.ndarray) -> np.ndarray:
-    """Those of the `n` rarest n-grams that other sets may have, too."""
-    scale = counts[slots_of(grams)]
-    place = scale.astype(np.uint64) << _U(56) | grams >> _U(8)
-    first = np.argpartition(place, n - 1)[:n] if n < len(grams) else np.arange(len(grams))
-    return grams[first[scale[first] > 0]]
+def rarest(grams: np.ndarray, percent: int, counts: np.ndarray) -> np.ndarray:
+    """Keys of a set: its rarest pairs of neighbours, without those that no other set can have.
+
+    Neighbours follow each other in the order of hashes, the last one being followed by the
+    first. An n-gram that only one of two sets has parts one pair of neighbours at most, so
+    similar sets have most pairs in common. Below PAIRED, single n-grams are the keys.
+    """
+    n, scale, keys = len(grams), counts[slots_of(grams)], mix(grams)
+    least = -(-n * percent // 100)
+    common = least
+    if percent >= PAIRED:
+        scale = np.minimum(scale, np.roll(scale, -1))
+        keys = mix(keys + np.roll(grams, -1))
+        common = -(-(n + least) * (2 * percent - 100) // (100 + percent))
+    first = n - common + 1
+    place = scale.astype(np.uint64) << _U(56) | keys >> _U(8)
+    chosen = np.argpartition(place, first - 1)[:first] if first < n else np.arange(n)
+    return keys[chosen[scale[chosen] > 0]]
 
 
 def meeting_keys(sets: list[np.ndarray], percent: int,
@@ -147,7 +160,7 @@ def meeting_keys(sets: list[np.ndarray], percent: int,
     for k in np.flatnonzero(sparse & (sizes > 0)).tolist():
         n = len(sets[k])
         first = n - -(-n * percent // 100) + 1
-        keys.append(mix(sets[k][:first] if counts is None else rarest(sets[k], first, counts)))
+        keys.append(mix(sets[k][:first]) if counts is None else rarest(sets[k], percent, counts))
         owners.append(np.full(len(keys[-1]), k))
     return np.concatenate(keys), np.concatenate(owners)
 
@@ -201,94 +214,79 @@ def link_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                           names=["node", "doc_id", "n", "other"])
 
 
-class Branch:
-    """A node of the prefix tree, with the n-grams that lead to it from the one above."""
-
-    __slots__ = ("below", "grams", "largest", "member", "mixed", "smallest", "some")
-
-    def __init__(self, grams: np.ndarray, size: int, member: int | None, some: int):
-        self.grams, self.smallest, self.largest = grams, size, size
-        self.member, self.some, self.mixed = member, some, False
-        self.below: dict[int, Branch] = {}
-
-
-class PrefixTree:
-    """Sets in the global order, and the components of those found similar."""
-
-    def __init__(self, percent: int):
-        self.percent, self.sets, self.unions = percent, [], Unions()
-        self.root = Branch(np.zeros(0, np.uint64), 1 << 60, None, 0)
-
-    def needed(self, a: int, b: int) -> int:
-        """The overlap that sets of these sizes need to be similar."""
-        return -(-self.percent * (a + b) // (100 + self.percent))
-
-    def add(self, grams: np.ndarray) -> int:
-        """Connect a set with the similar ones in the tree, then put it there too."""
-        number = len(self.sets)
-        self.sets.append(grams)
-        self.link(number)
-        self._insert(number)
-        return number
-
-    def link(self, number: int) -> None:
-        """Join the set's component with that of every similar set in the tree."""
-        own, find = self.sets[number], self.unions.find
-        order, size = own.tolist(), len(own)
-        least, most = -(-size * self.percent // 100), size * 100 // self.percent
-        stack = [(self.root, 0, 0)]
-        while stack:
-            branch, depth, overlap = stack.pop()
-            if branch.largest < least or branch.smallest > most or (
-                    not branch.mixed and branch is not self.root
-                    and find(branch.some) == find(number)):
-                continue
-            grams, passed = branch.grams, 0
-            needed = self.needed(size, max(branch.smallest, least)) if branch is not self.root else 0
-            if len(grams):
-                passed = bisect_left(order, int(grams[0]))
-                if overlap + min(size - passed, branch.largest - depth) < needed:
+class SimilarSets:
+    """Finds the similar ones among sets that fit into memory, and their components.
+
+    N-grams are taken in the order of how many of these sets have them. Two similar sets have
+    one of their first n-grams in common, and an n-gram that a single set has needs no look.
+    """
+
+    def __init__(self, sets: list[np.ndarray], percent: int):
+        self.sets, self.percent, self.unions = sets, percent, Unions()
+        self.sizes = np.fromiter(map(len, sets), np.int64, len(sets))
+        self.grams = np.concatenate(sets)
+        self.owner = np.repeat(np.arange(len(sets)), self.sizes)
+        # How many n-grams of a set fall into each cell: sets differ in no fewer than the cells do.
+        self.cells = np.zeros((len(sets), CELLS), np.uint8)
+        where, n = np.unique(self.owner * CELLS + (self.grams & _U(CELLS - 1)).astype(np.int64),
+                             return_counts=True)
+        self.cells.ravel()[where] = np.minimum(n, 255)
+
+    def _meetings(self) -> tuple[np.ndarray, np.ndarray]:
+        """The first n-grams of all sets, sorted, and the set that each belongs to."""
+        _, gram, often = np.unique(self.grams, return_inverse=True, return_counts=True)
+        order = np.lexsort((gram, often[gram], self.owner))
+        place = np.arange(len(order)) - np.repeat(np.cumsum(self.sizes) - self.sizes, self.sizes)
+        first = self.sizes + 1 + -self.sizes * self.percent // 100
+        gram = gram[order]
+        used = (place < first[self.owner]) & (often[gram] > 1)
+        gram, owner = gram[used], self.owner[used]
+        order = np.argsort(gram, kind="stable")
+        return gram[order], owner[order]
+
+    def _similar(self, a: np.ndarray, b: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Those of the pairs that are similar."""
+        both = self.sizes[a] + self.sizes[b]
+        needed = -(-self.percent * both // (100 + self.percent))
+        fits = np.minimum(self.sizes[a], self.sizes[b]) >= needed
+        a, b, both, needed = a[fits], b[fits], both[fits], needed[fits]
+        for low in range(0, len(a), PAIRS):
+            x, y = self.cells[a[low:low + PAIRS]], self.cells[b[low:low + PAIRS]]
+            differ = (np.maximum(x, y) - np.minimum(x, y)).sum(1, dtype=np.int64)
+            for k in (low + np.flatnonzero(differ <= (both - 2 * needed)[low:low + PAIRS])).tolist():
+                i, j = int(a[k]), int(b[k])
+                if self.unions.find(i) == self.unions.find(j):
                     continue
-                at = np.searchsorted(own, grams)
-                overlap += int(np.count_nonzero(own[np.minimum(at, size - 1)] == grams))
-                passed, depth = int(at[-1]), depth + len(grams)
-            if overlap + min(size - passed, branch.largest - depth) < needed:
-                continue
-            if branch.member is not None and overlap >= self.needed(size, depth):
-                self.unions.join(branch.member, number)
-            stack += [(x, depth, overlap) for x in branch.below.values()]
-
-    def _insert(self, number: int) -> None:
-        own, find = self.sets[number], self.unions.find
-        size, depth, branch = len(own), 0, self.root
-        while True:
-            branch.smallest = min(branch.smallest, size)
-            branch.largest = max(branch.largest if branch.largest < 1 << 60 else 0, size)
-            branch.mixed |= find(branch.some) != find(number)
-            if depth == size:
-                branch.member = number if branch.member is None else branch.member
-                return
-            nearest = branch.below.get(int(own[depth]))
-            if nearest is None:
-                branch.below[int(own[depth])] = Branch(own[depth:], size, number, number)
-                return
-            n = min(len(nearest.grams), size - depth)
-            apart = np.flatnonzero(nearest.grams[:n] != own[depth:depth + n])
-            same = int(apart[0]) if len(apart) else n
-            if same < len(nearest.grams):  # cut the branch where the set leaves it
-                upper = Branch(nearest.grams[:same], nearest.smallest, None, nearest.some)
-                upper.largest, upper.mixed = nearest.largest, nearest.mixed
-                nearest.grams = nearest.grams[same:]
-                upper.below[int(nearest.grams[0])] = nearest
-                branch.below[int(own[depth])] = nearest = upper
-            branch, depth = nearest, depth + same
+                one, other = self.sets[i], self.sets[j]
+                at = np.minimum(np.searchsorted(other, one), len(other) - 1)
+                if np.count_nonzero(other[at] == one) >= needed[k]:
+                    yield i, j
+
+    def connect(self) -> None:
+        """Join the components of all similar sets."""
+        gram, owner = self._meetings()
+        step, joined, root = 0, True, np.zeros(0, np.int64)
+        while len(gram):
+            if joined:
+                root = np.fromiter(map(self.unions.find, range(len(self.sets))), np.int64, len(self.sets))
+            # An n-gram is done with once its sets are one component or all were compared.
+            heads = np.flatnonzero(np.diff(gram, prepend=-1))
+            sizes = np.diff(heads, append=len(gram))
+            roots = root[owner]
+            open_ = (sizes > step + 1) & (np.minimum.reduceat(roots, heads) < np.maximum.reduceat(roots, heads))
+            left = np.repeat(open_, sizes)
+            gram, owner, step, joined = gram[left], owner[left], step + 1, False
+            a, b = owner[:-step], owner[step:]
+            met = (gram[:-step] == gram[step:]) & (root[a] != root[b])
+            pairs = np.unique(a[met] * len(self.sets) + b[met])
+            for i, j in self._similar(pairs // len(self.sets), pairs % len(self.sets)):
+                joined |= self.unions.join(i, j)
 
 
 def join_family(width: int, percent: int):
-    """A function that joins the texts of one tree and returns edges between similar sets."""
+    """A function that joins the texts of one block and returns edges between similar sets."""
 
     def run(table: pa.Table) -> pa.Table:
-        tree, numbers, seeds = PrefixTree(percent), {}, {}
         texts = [x or "" for x in table.column("text").to_pylist()]
         rows = zip(table.column("node").to_pylist(), table.column("root").to_pylist(), strict=True)
         sets: dict[int, tuple] = {}
@@ -297,14 +295,14 @@ def join_family(width: int, percent: int):
                 node, root = next(rows)
                 if int(signature(grams).view(np.int64)) == node:
                     sets[node] = grams, root
-        for node, (grams, root) in sorted(sets.items(), key=lambda x: (len(x[1][0]), x[0])):
-            number = len(numbers)
-            if root in seeds:
-                tree.unions.join(seeds[root], number)
-            seeds.setdefault(root, number)
-            numbers[node] = tree.add(grams)
-        nodes = [*numbers]
-        stars = [(nodes[a], nodes[b]) for a, b in tree.unions.stars().tolist()]
+        if not sets:
+            return pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
+        nodes, seeds = sorted(sets), {}
+        similar = SimilarSets([sets[x][0] for x in nodes], percent)
+        for number, node in enumerate(nodes):
+            similar.unions.join(seeds.setdefault(sets[node][1], number), number)
+        similar.connect()
+        stars = [(nodes[a], nodes[b]) for a, b in similar.unions.stars().tolist()]
         return pa.table({"a": pa.array([x[0] for x in stars], pa.int64()),
                          "b": pa.array([x[1] for x in stars], pa.int64())})
 

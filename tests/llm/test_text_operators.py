@@ -5,6 +5,7 @@ import os
 import random
 import re
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -22,6 +23,7 @@ from rowtide.llm import (
     quality_rules,
     web_archive,
 )
+from rowtide.llm.components import Unions
 
 WORDS = "the old river runs past nine quiet mills and under two stone bridges before it turns".split()
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -112,6 +114,39 @@ def test_near_duplicates(docs, monkeypatch, block, width, percent):
     assert found == {(i, len(s), least[i]) for i, s in sets.items()}
 
 
+def test_long_texts_with_a_common_phrase_do_not_meet():
+    rng = np.random.default_rng(5)
+    phrase = rng.integers(0, 1 << 63, 5, np.uint64)
+    sets = [np.unique(np.concatenate([phrase, rng.integers(0, 1 << 63, 300, np.uint64)]))
+            for _ in range(40)]
+    keys, owner = jaccard_join.meeting_keys(sets, 80, np.full(jaccard_join.SLOTS, 9, np.uint8))
+    own = [set(keys[owner == k].tolist()) for k in range(40)]
+    assert sum(bool(a & b) for a, b in combinations(own, 2)) < 0.1 * 40 * 39 / 2
+
+
+@pytest.mark.parametrize("percent", [60, 80, 85])
+def test_similar_sets_meet_and_are_connected(percent):
+    rng = np.random.default_rng(percent)
+    whole = [rng.integers(0, 1 << 63, n, np.uint64) for n in (1, 2, 5, 30, 30, 200)]
+    sets = []
+    for k in range(90):
+        grams = whole[k % 6].copy()
+        changed = rng.integers(0, len(grams), int(rng.integers(0, len(grams) // 5 + 1)))
+        grams[changed] = rng.integers(0, 1 << 63, len(changed), np.uint64)
+        sets.append(np.unique(grams[:len(grams) - int(rng.integers(0, len(grams) // 6 + 1))]))
+    counts = np.full(jaccard_join.SLOTS, 9, np.uint8) if percent < 85 else None
+    keys, owner = jaccard_join.meeting_keys(sets, percent, counts)
+    expected = Unions()
+    for a, b in combinations(range(90), 2):
+        common = len(np.intersect1d(sets[a], sets[b]))
+        if 100 * common >= percent * (len(sets[a]) + len(sets[b]) - common):
+            expected.join(a, b)
+            assert np.isin(keys[owner == a], keys[owner == b]).any()
+    similar = jaccard_join.SimilarSets(sets, percent)
+    similar.connect()
+    assert [similar.unions.find(k) for k in range(90)] == [expected.find(k) for k in range(90)]
+
+
 def test_a_text_with_two_changed_words_is_left_out(spark):
     words = [f"word{i}" for i in range(100)]
     changed = ["other" if i in (30, 60) else w for i, w in enumerate(words)]
