@@ -4,9 +4,11 @@ Every set is put in one global order, that of its n-grams' hashes.
 
 1. *Meeting.* The order is cut into so many segments that two similar sets must agree in a
    whole segment of two n-grams or more: similar sets differ in few n-grams, and there are
-   more segments than that. Sets that agree in a segment belong to one family. (A set with
-   more short segments than allowed for is also known by its first n-grams, of which two
-   similar sets always share one.) Only hashes are shuffled.
+   more segments than that. Sets that agree in a segment belong to one family. A segment
+   of common n-grams only is no key: a line that many texts have would make them one family,
+   which would grow faster than the corpus. (A set with more short or common segments than
+   allowed for is also known by its rarest pairs of n-grams, as below.) Only hashes are
+   shuffled.
 
    Where less similarity is asked for than SEGMENTED, most segments would be short, so pairs
    of neighbouring n-grams are used. They come in another order, the rarest first, so that
@@ -52,6 +54,7 @@ CELLS = 256  # a power of two
 PAIRS = 1 << 14  # compared at once
 SLOTS = 1 << 24  # counts of n-grams; more of them tell rare ones apart in a larger corpus
 SLOT_ROW = 1 << 16
+COMMON = 32  # steps above the median count, 8 of them for each doubling, from which n-grams are common
 _U = np.uint64
 
 
@@ -124,13 +127,14 @@ def rarest(grams: np.ndarray, percent: int, counts: np.ndarray) -> np.ndarray:
     return keys[chosen[scale[chosen] > 0]]
 
 
-def meeting_keys(sets: list[np.ndarray], percent: int,
-                 counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+def meeting_keys(sets: list[np.ndarray], percent: int, counts: np.ndarray | None = None,
+                 common: int = 255) -> tuple[np.ndarray, np.ndarray]:
     """Keys of the segments of each set, and for each key the number of its set.
 
     Two sets with at least `percent` % similarity have a key in common. `counts` tells how rare
-    n-grams are; without it, they are in the order of their hashes.
+    n-grams are; those above `common` there are common ones. Without it, all are equally rare.
     """
+    counts = np.ones(SLOTS, np.uint8) if counts is None else counts
     sizes = np.fromiter(map(len, sets), np.int64, len(sets))
     if not sizes.sum():
         return np.zeros(0, np.uint64), np.zeros(0, np.int64)
@@ -139,13 +143,14 @@ def meeting_keys(sets: list[np.ndarray], percent: int,
     band = np.searchsorted(limits, sizes)
     owner = np.repeat(np.arange(len(sets)), sizes)
     keys, owners, sparse = [], [], np.full(len(sets), percent < SEGMENTED)
+    scale = counts[slots_of(grams)] if percent >= SEGMENTED else None
     # Once with the band above its own, once with the band below.
     for shift in (1, 0) if percent >= SEGMENTED else ():
         # Similar sets, one of them in the lower band, differ in so many n-grams at most.
         limit = limits[band + shift]
         both = limit + limits[np.maximum(band + shift - 1, 0)]
         differ = both * (100 - percent) // (100 + percent)
-        spare = np.where(differ > 0, 1 + differ // 7, 0)
+        spare = np.where(differ > 0, 1 + differ // 4, 0)
         segments = differ + 1 + spare
         segment = (grams >> _U(32)) * segments[owner].astype(np.uint64) >> _U(32)
         new = np.ones(len(grams), bool)
@@ -153,23 +158,21 @@ def meeting_keys(sets: list[np.ndarray], percent: int,
         heads = np.flatnonzero(new)
         content = np.add.reduceat(grams, heads)
         place = segment[heads] + (limit[owner[heads]].astype(np.uint64) << _U(32))
-        long = np.diff(heads, append=len(grams)) > 1
-        keys.append(mix(content ^ mix(place))[long])
-        owners.append(owner[heads][long])
+        used = (np.diff(heads, append=len(grams)) > 1) & (np.minimum.reduceat(scale, heads) <= common)
+        keys.append(mix(content ^ mix(place))[used])
+        owners.append(owner[heads][used])
         sparse |= segments - np.bincount(owners[-1], minlength=len(sets)) > spare
     for k in np.flatnonzero(sparse & (sizes > 0)).tolist():
-        n = len(sets[k])
-        first = n - -(-n * percent // 100) + 1
-        keys.append(mix(sets[k][:first]) if counts is None else rarest(sets[k], percent, counts))
+        keys.append(rarest(sets[k], percent, counts))
         owners.append(np.full(len(keys[-1]), k))
     return np.concatenate(keys), np.concatenate(owners)
 
 
 def describe_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """A row for each document (doc_id, node, n) and for each of its keys (key, node)."""
-    counts = None
-    if percent < SEGMENTED:
-        counts = docs.sparkSession.sparkContext.broadcast(count_grams(docs, width))
+    table = count_grams(docs, width)
+    common = int(np.median(table)) + COMMON
+    counts = docs.sparkSession.sparkContext.broadcast(table)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -177,7 +180,7 @@ def describe_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
             for first, last in text_blocks(texts, BLOCK_CHARS):
                 sets = shingle_sets(texts[first:last], width)
                 nodes = np.array([signature(x) for x in sets], np.uint64).view(np.int64)
-                keys, owner = meeting_keys(sets, percent, counts and counts.value)
+                keys, owner = meeting_keys(sets, percent, counts.value, common)
                 n = last - first
                 ids = pa.concat_arrays([batch.column(0)[first:last].cast(pa.int64()),
                                         pa.nulls(len(keys), pa.int64())])

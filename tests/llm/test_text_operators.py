@@ -124,6 +124,17 @@ def test_long_texts_with_a_common_phrase_do_not_meet():
     assert sum(bool(a & b) for a, b in combinations(own, 2)) < 0.1 * 40 * 39 / 2
 
 
+def test_short_texts_with_a_common_line_do_not_meet():
+    rng = np.random.default_rng(6)
+    line = rng.integers(0, 1 << 63, 12, np.uint64)
+    sets = [np.unique(np.concatenate([line, rng.integers(0, 1 << 63, 12, np.uint64)])) for _ in range(60)]
+    counts = np.full(jaccard_join.SLOTS, 9, np.uint8)
+    counts[jaccard_join.slots_of(line)] = 60
+    keys, owner = jaccard_join.meeting_keys(sets, 85, counts, 41)
+    own = [set(keys[owner == k].tolist()) for k in range(60)]
+    assert not any(a & b for a, b in combinations(own, 2))
+
+
 @pytest.mark.parametrize("percent", [60, 80, 85])
 def test_similar_sets_meet_and_are_connected(percent):
     rng = np.random.default_rng(percent)
