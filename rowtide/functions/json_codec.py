@@ -15,16 +15,20 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CORRUPT_FIELD = "_corrupt_record"
+PARSED = "_parsed"
 
 
 def _with_corrupt_field(schema: T.StructType) -> T.StructType:
     return T.StructType(list(schema.fields) + [T.StructField(CORRUPT_FIELD, T.StringType())])
 
 
-def is_strict(value: Column, schema: T.StructType) -> Column:
-    """Whether the text is one JSON object whose declared fields have the declared types."""
-    variant = F.try_parse_json(value)
-    ok = variant.isNotNull() & value.rlike(r"^\s*\{[\s\S]*\}\s*$")
+def is_strict(value: Column, variant: Column, schema: T.StructType) -> Column:
+    """Whether the text is one JSON object whose declared fields have the declared types.
+
+    `variant` is the text parsed by `try_parse_json`.
+    """
+    # Start and end are matched apart: one pattern for both walks through all of a long text.
+    ok = variant.isNotNull() & value.rlike(r"^\s*\{") & value.rlike(r"\}\s*$")
     for field in schema.fields:
         kind = F.coalesce(F.schema_of_variant(F.try_variant_get(variant, f"$.{field.name}", "variant")),
                           F.lit("VOID"))
@@ -42,7 +46,7 @@ def decode_json(value: Column, schema: T.StructType) -> tuple[Column, Column]:
     parsed = F.from_json(value, _with_corrupt_field(schema),
                          {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD})
     ok = (value.isNotNull() & parsed.isNotNull() & parsed.getField(CORRUPT_FIELD).isNull()
-          & is_strict(value, schema))
+          & is_strict(value, F.try_parse_json(value), schema))
     return parsed, ok
 
 
@@ -50,16 +54,18 @@ def with_decoded(df: DataFrame, value: str, schema: T.StructType, out: str,
                  ok: str) -> DataFrame:
     """`df` plus the decoded struct `out` and its decodes flag `ok`, parsed once per row.
 
-    The struct comes out of a one-element explode: the optimizer cannot copy the
-    parser into later filters and projections through it, so filtering on `ok` and
-    reading several fields does not parse the same text again.
+    Struct and variant come out of a one-element explode: the optimizer cannot copy the
+    parsers into later filters and projections through it, so checking every field's type,
+    filtering on `ok` and reading several fields does not parse the same text again.
     """
     parsed = F.from_json(F.col(value), _with_corrupt_field(schema),
                          {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD})
-    exploded = df.select("*", F.explode(F.array(parsed)).alias(out))
-    flag = (F.col(value).isNotNull() & F.col(out).isNotNull()
-            & F.col(out).getField(CORRUPT_FIELD).isNull() & is_strict(F.col(value), schema))
-    return exploded.withColumn(ok, flag)
+    both = F.struct(parsed.alias("row"), F.try_parse_json(F.col(value)).alias("variant"))
+    exploded = df.select("*", F.explode(F.array(both)).alias(PARSED))
+    row, variant = F.col(PARSED).getField("row"), F.col(PARSED).getField("variant")
+    flag = (F.col(value).isNotNull() & row.isNotNull() & row.getField(CORRUPT_FIELD).isNull()
+            & is_strict(F.col(value), variant, schema))
+    return exploded.select("*", row.alias(out), flag.alias(ok)).drop(PARSED)
 
 
 def encode_json(*columns: Column | str) -> Column:
